@@ -1,0 +1,61 @@
+"""What one task does with its block of edges. ``graphs`` forms the blocks and joins the results."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+TOLERANCE = 1e-12
+
+_MAX_DENSE_NODES = 2500
+_MAX_SWEEPS = 100_000
+
+
+def settle_values(block: pd.DataFrame) -> pd.DataFrame:
+    """Solve a block's equations. A row without a ``source`` holds a constant of its ``node``."""
+    targets, nodes = pd.factorize(block["node"])
+    sources, weights, size = nodes.get_indexer(block["source"]), block["weight"].values, len(nodes)
+    is_link = sources >= 0
+    constants = np.bincount(targets[~is_link], weights[~is_link], size)
+    targets, sources, weights = targets[is_link], sources[is_link], weights[is_link]
+    if size <= _MAX_DENSE_NODES:
+        system = np.eye(size)
+        np.subtract.at(system, (targets, sources), weights)
+        return pd.DataFrame({"node": nodes, "value": np.linalg.solve(system, constants)})
+    values = constants
+    for _ in range(_MAX_SWEEPS):
+        before, values = values, constants + np.bincount(targets, weights * values[sources], size)
+        if np.allclose(values, before, rtol=TOLERANCE / 100, atol=0):
+            return pd.DataFrame({"node": nodes, "value": values})
+    raise ArithmeticError(f"The values did not settle in {_MAX_SWEEPS} sweeps.")
+
+
+def find_roots(block: pd.DataFrame) -> pd.DataFrame:
+    """For each node of a block, the node of the lowest rank that it is connected with there."""
+    ends, nodes = pd.factorize(pd.concat([block["node"], block["other"]]))
+    ranks = np.empty(len(nodes), dtype=np.int64)
+    ranks[ends] = np.concatenate([block["node_rank"], block["other_rank"]])
+    by_rank = np.argsort(ranks)
+    left, right = np.argsort(by_rank)[ends].reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    return pd.DataFrame({"node": nodes[by_rank], "root": nodes[by_rank[roots]]})
+
+
+def follow_in_time(block: pd.DataFrame) -> pd.DataFrame:
+    """The first usable contact into each node, given what is known of when sources are reached."""
+    known = block.dropna(subset="source_time").drop_duplicates("source")
+    reached = dict(zip(known["source"], zip(known["source_time"], known["source_hops"])))
+    found = {}
+    contacts = block.sort_values(["time", "source"])
+    for source, node, time in zip(contacts["source"], contacts["node"], contacts["time"]):
+        if node not in found and source in reached and reached[source][0] < time:
+            hops = int(reached[source][1]) + 1
+            found[node] = (node, time, source, hops)
+            if node not in reached or time < reached[node][0]:
+                reached[node] = (time, hops)
+    return pd.DataFrame(list(found.values()), columns=["node", "time", "source", "hops"])
