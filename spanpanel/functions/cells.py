@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from spanpanel.functions.clock import parse_iso_time
 from spanpanel.sources.xlsx import NUMBER, TEMPORAL, TEXT
 
+# A target type that every cell fits: a string with dates in ISO form and numbers as stored.
+ANY_TEXT = "any_text"
+
 # Days are counted from 1899-12-30. The 1904 system starts this many days later.
 _OFFSET_1904 = 1462
 # The 1900 system takes 1900 for a leap year, so serial numbers before this one are a day short.
@@ -40,14 +43,12 @@ def cell_as(target: str, kind: Column, text: Column, date_1904: Column) -> Colum
         return F.when(kind == NUMBER, whole_number(text).try_cast("bigint"))
     if target == "double":
         return F.when(kind == NUMBER, text.try_cast("double"))
+    if target == ANY_TEXT:
+        time = serial_to_time(text, date_1904)
+        return F.when(kind == TEMPORAL, time.cast("string")).otherwise(text)
     raise ValueError(f"Cells cannot be read as {target}.")
 
 
-def cell_as_text(kind: Column, text: Column, date_1904: Column) -> Column:
-    """Any cell as text, losing nothing: dates in ISO form and numbers as stored."""
-    return F.when(kind == TEMPORAL, serial_to_time(text, date_1904).cast("string")).otherwise(text)
-
-
 def whole_number(text: Column) -> Column:
     """The exact value of a number without a fraction, else null."""
     return F.when(text.try_cast("double") % 1 == 0, text.try_cast("decimal(38, 0)"))

@@ -6,12 +6,13 @@ table whatever the size of the extract.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +45,9 @@ def predict_stint_lengths(raw: DataFrame, facilities: DataFrame) -> DataFrame:
     cells = _with_features(cells, ["type_grouped", "type_detailed", "state", "quarter"])
 
     training = cells.where(F.col("weight") > 0)
-    if training.isEmpty():
-        cells = cells.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
-        cells = regression.fit(training).transform(cells)
+    regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
+    general = F.lit(0.0) if training.isEmpty() else _linear_score(regression.fit(training))
+    cells = cells.withColumn("prediction", general)
     residuals = F.sum(F.col("weight") * (F.col("label") - F.col("prediction")))
     offset = F.zeroifnull(residuals) / (F.sum("weight") + PRIOR_STINTS)
     cells = cells.join(cells.groupBy(c.FACILITY).agg(offset.alias("offset")), c.FACILITY)
@@ -71,13 +70,9 @@ def predict_removals(raw: DataFrame, facilities: DataFrame) -> DataFrame:
     removed, weight = F.col("label"), F.col("weight")
     outcomes = F.stack(F.lit(2), F.lit(1.0), weight * removed, F.lit(0.0), weight * (1 - removed))
     training = cells.select("features", outcomes.alias("label", "weight")).where(weight > 0)
-    if training.isEmpty():
-        chance = F.lit(0.5)
-    else:
-        regression = LogisticRegression(weightCol="weight", regParam=0.001, family="binomial")
-        cells = regression.fit(training).transform(cells)
-        chance = vector_to_array("probability")[1]
-    chances = cells.select(*cell, chance.alias("removal_probability"))
+    regression = LogisticRegression(weightCol="weight", regParam=0.001, family="binomial")
+    log_odds = F.lit(0.0) if training.isEmpty() else _linear_score(regression.fit(training))
+    chances = cells.select(*cell, (1 / (1 + F.exp(-log_odds))).alias("removal_probability"))
     return lookup(stays.where(F.col("held_out") | F.isnull("removed")), chances, cell).select(
         c.PERSON, c.STAY_START_DATE, "held_out", "removed", "removal_probability"
     )
@@ -109,3 +104,14 @@ def _with_features(cells: DataFrame, categories: Sequence[str]) -> DataFrame:
     )
     assembler = VectorAssembler(inputCols=["hashed", *INDICATORS], outputCol="features")
     return checkpoint(assembler.transform(hasher.transform(cells)))
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's linear predictor as a plain expression.
+
+    ``transform`` would ship the training summary and with it the session, which Spark 4.1 cannot
+    serialize once anything has used an ``Observation``.
+    """
+    weights = F.from_json(F.lit(json.dumps(list(model.coefficients.toArray()))), "array<double>")
+    products = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, w: x * w)
+    return F.aggregate(products, F.lit(model.intercept), lambda total, term: total + term)

@@ -11,7 +11,11 @@ from spanpanel.functions.names import ColumnOrName, column
 
 
 def top_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+    df: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    count: int,
+    rank: str,
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
@@ -22,7 +26,9 @@ def top_rows(
     return ranked.where(F.col(rank) <= count)
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def keep_first(
+    df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """The first row of each key."""
     return top_rows(df, keys, order, 1, "_rank").drop("_rank")
 

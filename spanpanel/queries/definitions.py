@@ -1,20 +1,27 @@
 """The results of the queries, stated in plain DuckDB SQL.
 
 The definitions say what a query returns in the most direct way, with self-joins, pairs and expanded
-days. They share no technique with the Spark code, which the tests compare with them. One that
-builds on others names them in a line ``-- uses: first, second``.
+days, and the tests compare the Spark code with them. One that builds on others names them in a
+line ``-- uses: first, second``. Corrections and the panel's bounds appear as ``$name``.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import asdict
 from graphlib import TopologicalSorter
 from pathlib import Path
+from string import Template
+
+from spanpanel.corrections import NO_CORRECTIONS, Corrections
+from spanpanel.plans.panel import Period
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
-def definition(name: str) -> str:
+def definition(
+    name: str, corrections: Corrections = NO_CORRECTIONS, period: Period | None = None
+) -> str:
     """The definition ``name`` as one statement over the input tables."""
     uses, pending = {}, [name]
     while pending:
@@ -22,8 +29,11 @@ def definition(name: str) -> str:
         line = re.search(r"^-- uses: (.+)$", _text(current), re.MULTILINE)
         uses[current] = line[1].split(", ") if line else []
         pending += uses[current]
-    steps = [f"{step} AS (\n{_text(step)})" for step in TopologicalSorter(uses).static_order()]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    in_order = TopologicalSorter(uses).static_order()
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in in_order)
+    bounds = asdict(period or Period(None, None))
+    dates = {bound: f"DATE '{day}'" if day else "NULL" for bound, day in bounds.items()}
+    return Template(f"WITH {steps}\nSELECT * FROM {name}").substitute(asdict(corrections) | dates)
 
 
 def _text(name: str) -> str:

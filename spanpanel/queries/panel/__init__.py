@@ -17,6 +17,7 @@ PANEL_COLUMNS = (
     *(name for name in CLEAN_COLUMNS if name not in panel.DROPPED_COLUMNS),
     *panel.ADDED_COLUMNS,
 )
+STUDY_PERIOD = panel.Period(date(2023, 10, 1), date(2024, 9, 30))
 
 
 def stint_day_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +61,8 @@ def panel_for_period(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    start: date = date(2023, 10, 1),
-    end: date = date(2024, 9, 30),
+    start: date = STUDY_PERIOD.start,
+    end: date = STUDY_PERIOD.end,
 ) -> DataFrame:
     """Write the panel of a stated period, whose bounds no stray date in the data can move."""
     out = inputs.output_folder(spark, out)

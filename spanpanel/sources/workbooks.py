@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spanpanel.functions.cells import cell_as, cell_as_text, whole_number
+from spanpanel.functions.cells import ANY_TEXT, cell_as, whole_number
 from spanpanel.functions.clock import parse_iso_time
+from spanpanel.functions.names import quoted
 from spanpanel.operators.schema import SchemaError
 from spanpanel.session import shuffle_partitions
 from spanpanel.sources import xlsx
@@ -110,17 +111,31 @@ class Workbooks:
         Columns are matched by name. One that a workbook lacks is null.
         """
         types = {**self.layout.types, **(extra_types or {})}
-        header_of = {new: old for old, new in self.layout.renames.items()}
-        headers = F.lit([header_of.get(name, name) for name in types])
-        places = F.transform(headers, lambda name: F.array_position("names", name).cast("int"))
-        located = self._accepted().select(*SHEET_KEY, places.alias("places"))
-        date_1904, values = F.col("date_1904"), []
-        for index, (name, target) in enumerate(types.items()):
-            cell = (*_cell_at(f"places[{index}]"), date_1904)
+        # All columns of a type share one conversion. One each would take long to compile.
+        by_type: dict[str, list[str]] = {}
+        for name, target in types.items():
             is_free_text = target == "string" and name not in self.layout.types
-            value = cell_as_text(*cell) if is_free_text else cell_as(target, *cell)
-            values.append(value.alias(name))
-        return self.rows.join(located, list(SHEET_KEY)).select(*ROW_KEY, *values)
+            by_type.setdefault(ANY_TEXT if is_free_text else target, []).append(name)
+
+        header_of = {new: old for old, new in self.layout.renames.items()}
+
+        def places(names: list[str]) -> Column:
+            return F.transform(F.lit([header_of.get(name, name) for name in names]), _place_of)
+
+        def values(target: str) -> Column:
+            return F.transform(target, lambda at: cell_as(target, *_cell_at(at), F.col("date_1904")))
+
+        located = self._accepted().withColumns({t: places(names) for t, names in by_type.items()})
+        picked = {
+            name: f"{target}[{index}] AS {quoted(name)}"
+            for target, names in by_type.items()
+            for index, name in enumerate(names)
+        }
+        return (
+            self.rows.join(located.select(*SHEET_KEY, *by_type), list(SHEET_KEY))
+            .withColumns({target: values(target) for target in by_type})
+            .selectExpr(*ROW_KEY, *(picked[name] for name in types))
+        )
 
     def extra_columns(self) -> list[str]:
         """The sorted headers of accepted workbooks that the layout does not declare."""
@@ -186,11 +201,10 @@ class Workbooks:
         """What the cells of each sheet are, for those of the columns ``names`` that have any."""
 
         def locate(name: Column) -> Column:
-            place = F.array_position("names", name).cast("int")
-            return F.struct(name.alias("column_name"), place.alias("place"))
+            return F.struct(name.alias("column_name"), _place_of(name).alias("place"))
 
         wanted = sheets.select(*SHEET_KEY, "sheet_count", F.transform(names, locate).alias("at"))
-        kind, text = _cell_at("place")
+        kind, text = _cell_at(F.col("place"))
         cells = self.rows.join(wanted, list(SHEET_KEY)).select("*", F.inline("at"))
         cells = cells.where(kind.isin(TEXT, NUMBER, TEMPORAL))
         sheet_type = (
@@ -206,9 +220,14 @@ class Workbooks:
         )
 
 
-def _cell_at(place: str) -> tuple[Column, Column]:
-    """Kind and text of a row's cell at the SQL expression ``place``, from 1. At 0 it is null."""
-    return F.expr(f"substr(kinds, {place}, 1)"), F.expr(f"get(cells, {place} - 1)")
+def _place_of(name: Column) -> Column:
+    """The position of a header in its sheet, from 1; 0 if the sheet lacks it."""
+    return F.array_position("names", name).cast("int")
+
+
+def _cell_at(place: Column) -> tuple[Column, Column]:
+    """Kind and text of a row's cell. The text is null where the row has no such cell."""
+    return F.substr("kinds", place, F.lit(1)), F.get("cells", place - 1)
 
 
 def _judge_sheets(decoded: DataFrame, layout: Layout) -> DataFrame:
