@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from spanpanel.functions.names import ColumnOrName, column
 
@@ -40,9 +41,8 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def by_values(df: DataFrame, skip: Sequence[str] = ()) -> list[Column]:
     """An order over the columns of ``df``, ascending with nulls last, to settle ties by."""
-    return [
-        F.asc_nulls_last(_sortable(name, kind)) for name, kind in df.dtypes if name not in skip
-    ]
+    fields = (field for field in df.schema if field.name not in skip)
+    return [F.asc_nulls_last(sortable(column(field.name), field.dataType)) for field in fields]
 
 
 def latest_end_first(df: DataFrame, end: str, skip: Sequence[str] = ()) -> list[Column]:
@@ -55,6 +55,7 @@ def count_values(value: ColumnOrName) -> Column:
     return F.count_distinct(F.struct(value))
 
 
-def _sortable(name: str, kind: str) -> Column:
-    has_no_order = "map<" in kind or "variant" in kind
-    return column(name).cast("string") if has_no_order else column(name)
+def sortable(value: Column, kind: DataType) -> Column:
+    """``value``, or its text if it holds a map or a variant, which have no order."""
+    has_no_order = any(part in kind.simpleString() for part in ("map<", "variant"))
+    return value.cast("string") if has_no_order else value

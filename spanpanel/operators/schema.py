@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from spanpanel.functions.clock import floor_to_minute, parse_iso_time
 from spanpanel.functions.names import column
@@ -65,12 +66,17 @@ def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(names))
 
 
-def normalize_values(df: DataFrame) -> DataFrame:
-    """Empty text as null in every string column, and every time floored to the minute."""
-    by_type = {"string": blank_to_null, "timestamp_ntz": floor_to_minute}
-    return df.withColumns(
-        {name: by_type[kind](name) for name, kind in df.dtypes if kind in by_type}
-    )
+def normalized(value: Column, kind: DataType) -> Column:
+    """Null for empty text, a time floored to the minute, and any other value as it is."""
+    if isinstance(kind, StringType):
+        return blank_to_null(value)
+    return floor_to_minute(value) if isinstance(kind, TimestampNTZType) else value
+
+
+def normalize_values(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+    """All columns ``normalized``, but for those to ``skip``."""
+    fields = (field for field in df.schema if field.name not in skip)
+    return df.withColumns({f.name: normalized(column(f.name), f.dataType) for f in fields})
 
 
 def harmonized_types(frames: Sequence[DataFrame]) -> dict[str, str]:

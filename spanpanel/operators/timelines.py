@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanpanel.functions.names import ColumnOrName
 from spanpanel.operators.measures import Measure, any_row
@@ -55,9 +56,9 @@ class Timelines:
         return cls(keys, (ordinary,), checkpoint(df.where(is_oversize)))
 
     @property
-    def columns(self) -> list[str]:
-        """The names of the columns."""
-        return self.ordinary[0].columns
+    def schema(self) -> StructType:
+        """The columns and their types."""
+        return self.ordinary[0].schema
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""

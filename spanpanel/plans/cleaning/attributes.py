@@ -9,17 +9,21 @@ from spanpanel.corrections import Corrections
 from spanpanel.functions.text import clean_religion, lower_charge, sentinel_to_null, yes_flag
 from spanpanel.operators.measures import last_value, varies
 from spanpanel.operators.timelines import Timelines
+from spanpanel.plans.cleaning import details
 from spanpanel.plans.cleaning.rules import Rule
 
 
 def reconcile(stints: Timelines, corrections: Corrections) -> Timelines:
     """Apply rule 14, and give every row the latest known answers of its person and stay."""
     per_person = ["ethnicity", "gender"] if corrections.reconcile_gender else ["ethnicity"]
-    latest = {name: last_value(name, skip_nulls=True) for name in per_person}
-    stints = stints.scan({"_years_differ": varies("birth_year"), **latest}, order=c.STINT_ORDER)
+    given = details.values(stints.schema, "birth_year", "marital_status", *per_person)
+    latest = {name: last_value(given[name], skip_nulls=True) for name in per_person}
+    stints = stints.scan(
+        {"_years_differ": varies(given["birth_year"]), **latest}, order=c.STINT_ORDER
+    )
     stints = stints.exclude(F.col("_years_differ"), Rule.SEVERAL_BIRTH_YEARS)
     return stints.scan(
-        {"marital_status": last_value(sentinel_to_null("marital_status"), skip_nulls=True)},
+        {"marital_status": last_value(sentinel_to_null(given["marital_status"]), skip_nulls=True)},
         within=[c.STAY_ID],
         order=c.STINT_ORDER,
     )

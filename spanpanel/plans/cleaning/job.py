@@ -14,7 +14,7 @@ from spanpanel.operators.joins import enrich
 from spanpanel.operators.profiling import drop_columns_matching, drop_redacted_columns
 from spanpanel.operators.schema import require_columns, require_types, select_columns
 from spanpanel.operators.timelines import Timelines
-from spanpanel.plans.cleaning import attributes, screening, sequencing, stays
+from spanpanel.plans.cleaning import attributes, details, screening, sequencing, stays
 from spanpanel.plans.cleaning.rules import Rule
 
 RULE_NUMBER = "rule_number"
@@ -59,19 +59,20 @@ def clean_histories(
     an added one is kept with the suffix ``_raw``.
     """
     raw = raw.withColumnsRenamed({n: f"{n}_raw" for n in raw.columns if n in ADDED_COLUMNS})
-    stints = attributes.tidy_text(apply_rules(raw_histories(raw), corrections), corrections)
+    stints = apply_rules(raw_histories(raw), corrections).transform(details.unpack)
+    stints = attributes.tidy_text(stints, corrections)
     if facilities is not None:
-        details = select_columns(facilities, c.FACILITY_TYPES)
-        stints = stints.transform(lambda df: enrich(df, details, [c.FACILITY]))
-    present = set(stints.columns)
+        directory = select_columns(facilities, c.FACILITY_TYPES)
+        stints = stints.transform(lambda df: enrich(df, directory, [c.FACILITY]))
+    present = stints.schema.names
     return stints.select(*(column(n) for n in (*raw.columns, *ADDED_COLUMNS) if n in present))
 
 
 def raw_histories(raw: DataFrame) -> Timelines:
-    """Check the columns of ``raw`` and group it by person, leaving out rows that name nobody."""
+    """Check ``raw``, pack its details and group it by person, less the rows that name nobody."""
     require_columns(raw, c.REQUIRED_COLUMNS)
     require_types(raw, _REQUIRED_TYPES)
-    return Timelines.of(raw.where(_has_person()), c.PERSON)
+    return Timelines.of(details.pack(raw.where(_has_person())), c.PERSON)
 
 
 def apply_rules(raw: Timelines, corrections: Corrections) -> Timelines:
@@ -95,7 +96,7 @@ def judge_rows(
     rows = raw.select(*compared, F.struct(*map(column, keep)).alias("_supplied"))
     judged = apply_rules(raw_histories(rows).recording_exclusions(RULE_NUMBER), corrections)
     nameless = rows.where(~_has_person()).select("_supplied.*", F.lit(Rule.NO_PERSON))
-    return judged.rows().select("_supplied.*", RULE_NUMBER).union(nameless)
+    return details.unpack(judged.rows()).select("_supplied.*", RULE_NUMBER).union(nameless)
 
 
 def _has_person() -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from spanpanel import columns as c
 from spanpanel.functions.clock import date_of
 from spanpanel.functions.keys import stay_id, stint_id
-from spanpanel.operators.dedupe import latest_end_first
 from spanpanel.operators.measures import next_value, position, varies
 from spanpanel.operators.schema import normalize_values
 from spanpanel.operators.timelines import Timelines
+from spanpanel.plans.cleaning import details
 from spanpanel.plans.cleaning.rules import Rule
 
 DATE_SOURCES = {
@@ -42,7 +42,9 @@ def screen(raw: Timelines) -> Timelines:
 
     The ids are long and no rule here needs them, so they are added last.
     """
-    rows = raw.transform(normalize_values).with_columns({c.STAY_START_DATE: date_of(c.STAY_START)})
+    # Rewriting the person, even to the same values, would make Spark shuffle again.
+    rows = raw.transform(lambda df: normalize_values(df, skip=[c.PERSON]))
+    rows = rows.with_columns({c.STAY_START_DATE: date_of(c.STAY_START)})
     rows = exclude_conflicting_stays(rows)
     rows = exclude_overlapping_stays(rows)
     stints = keep_latest_versions(rows)
@@ -77,6 +79,8 @@ def exclude_overlapping_stays(rows: Timelines) -> Timelines:
 def keep_latest_versions(rows: Timelines) -> Timelines:
     """Rules 6 and 7: one row per booking, an open one before the one that ends latest."""
     rows = rows.exclude(F.isnull(c.FACILITY) | F.isnull(c.BOOK_IN), Rule.NO_BOOKING_KEY)
-    preference = latest_end_first(rows.rows(), c.BOOK_OUT, skip=c.BOOKING_KEY)
+    others = [name for name in details.LEADING_COLUMNS if name not in (*c.BOOKING_KEY, c.BOOK_OUT)]
+    ties = (*others, *details.sort_keys(rows.schema))
+    preference = [F.desc_nulls_first(c.BOOK_OUT), *map(F.asc_nulls_last, ties)]
     rows = rows.scan({"_version": position()}, within=[c.BOOK_IN, c.FACILITY], order=preference)
     return rows.exclude(F.col("_version") > 1, Rule.SUPERSEDED_VERSION).drop("_version")

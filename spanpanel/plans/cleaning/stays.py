@@ -17,50 +17,71 @@ from spanpanel.operators import measures as m
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.cleaning.rules import Rule
 
+_OUTCOME = "_outcome"
 
-def number(stints: Timelines, corrections: Corrections) -> Timelines:
-    """Repair and number the stays of screened stints, and apply rules 9 and 10."""
-    stints = repair_stay_reasons(stints, corrections)
-    stints = exclude_ambiguous_histories(stints)
-    return place_stays(stints, c.STAY_START_DATE, corrections)
 
+def number(stints: Timelines, corrections: Corrections) -> Timelines:
+    """Repair and number the stays of screened stints, and apply rules 9 and 10.
 
-def repair_stay_reasons(stints: Timelines, corrections: Corrections) -> Timelines:
-    """Replace a null or ``Transferred`` stay reason by the reason that its stints end with."""
+    A null or ``Transferred`` stay reason is replaced by the reason that the stay's stints end with.
+    A person may then have one open stay and one that still ends in a transfer, but no more.
+    """
     closing = m.last_value(_real_reason(c.STINT_REASON), corrections.search_stay_for_reason)
-    stints = stints.scan({"_closing": closing}, within=[c.STAY_START_DATE], order=c.STINT_ORDER)
-    repaired = F.coalesce(_real_reason(c.STAY_REASON), "_closing", c.STAY_REASON)
-    return stints.with_columns({c.STAY_REASON: repaired})
-
-
-def exclude_ambiguous_histories(stints: Timelines) -> Timelines:
-    """Rules 9 and 10: a person has at most one open stay and one that ends in a transfer."""
-    stints = stints.scan(
-        {
-            "_several_open": m.varies(c.STAY_START_DATE, among=F.isnull(c.STAY_END_DATE)),
-            "_several_transferred": m.varies(c.STAY_START_DATE, among=_is_transferred()),
-        }
+    stints = _mark_stays(stints, c.STAY_START_DATE, _closing=closing).with_columns(
+        {name: F.coalesce(_real_reason(name), "_closing", name) for name in (c.STAY_REASON, _OUTCOME)}
+    )
+    stints = _place_stays(
+        stints,
+        c.STAY_START_DATE,
+        corrections,
+        _several_open=m.varies(c.STAY_START_DATE, among=F.isnull(c.STAY_END_DATE)),
+        _several_transferred=m.varies(c.STAY_START_DATE, among=_is_transferred()),
     )
     stints = stints.exclude(F.col("_several_open"), Rule.SEVERAL_OPEN_STAYS)
     return stints.exclude(F.col("_several_transferred"), Rule.SEVERAL_TRANSFERRED_STAYS)
 
 
-def place_stays(stints: Timelines, start: str, corrections: Corrections) -> Timelines:
-    """Say where each stay, known by its ``start``, lies in the person's history.
+def merge(stints: Timelines, corrections: Corrections) -> Timelines:
+    """Move rows whose stay ended in a transfer into the person's next stay, and renumber.
 
-    Adds ``stay_number``, ``total_num_stays``, ``first_stay``, ``previously_removed`` and
-    ``next_stay_id``. A stay's outcome is the stay reason on its first stint.
+    The merged stay has the earlier start, and the later stay's id, end and reason. A transfer
+    out of the last stay leads nowhere, so that reason becomes null.
     """
-    stints = stints.scan(
-        {
-            "_place": m.position(),
-            "_stints": m.count_rows(),
-            "_outcome": m.first_value(c.STAY_REASON),
-        },
-        within=[start],
-        order=c.STINT_ORDER,
+    new_stay = F.when(_is_transferred(), F.col("next_stay_id"))
+    stints = stints.with_columns(
+        {c.STAY_ID: F.coalesce(new_stay, c.STAY_ID), c.STAY_REASON: _real_reason(c.STAY_REASON)}
     )
-    began, outcome, place = F.col(start), F.col("_outcome"), F.col("_place")
+    ending = {name: m.last_value(name) for name in (c.STAY_END, c.STAY_END_DATE, c.STAY_REASON)}
+    stints = stints.scan(
+        {c.STAY_START: m.overall(F.min, c.STAY_START), **ending},
+        within=[c.STAY_ID],
+        order=[c.STAY_NUMBER, *c.STINT_ORDER],
+    ).with_columns({c.STAY_START_DATE: date_of(c.STAY_START)})
+    if corrections.recount_merged_stays:
+        return _place_stays(_mark_stays(stints, c.STAY_START), c.STAY_START, corrections)
+    stints = stints.scan({"_number": m.dense_rank(c.STAY_START)}, order=[c.STAY_START])
+    return stints.with_columns({c.STAY_NUMBER: F.col("_number").cast("int")})
+
+
+def _mark_stays(stints: Timelines, start: str, **also: m.Measure) -> Timelines:
+    """Note where each stay, known by its ``start``, opens and closes, and what its outcome is.
+
+    The outcome is the stay reason on its first stint. Measures in ``also`` share the same pass.
+    """
+    marks = {"_place": m.position(), "_stints": m.count_rows()}
+    marks[_OUTCOME] = m.first_value(c.STAY_REASON)
+    return stints.scan({**marks, **also}, within=[start], order=c.STINT_ORDER)
+
+
+def _place_stays(
+    stints: Timelines, start: str, corrections: Corrections, **also: m.Measure
+) -> Timelines:
+    """Say where each marked stay lies in its person's history.
+
+    Adds ``stay_number``, ``total_num_stays``, ``first_stay``, ``previously_removed`` and
+    ``next_stay_id``. Measures in ``also`` share the same pass over the person.
+    """
+    began, outcome, place = F.col(start), F.col(_OUTCOME), F.col("_place")
     opens, closes = place == 1, place == F.col("_stints")
     stints = stints.scan(
         {
@@ -70,6 +91,7 @@ def place_stays(stints: Timelines, start: str, corrections: Corrections) -> Time
             "_stay_before": m.preceding(F.max, F.when(closes, began)),
             "_last_unknown": m.preceding(F.max, F.when(closes & outcome.isNull(), began)),
             "next_stay_id": m.next_known(F.when(opens, F.col(c.STAY_ID))),
+            **also,
         },
         order=[start, *c.STINT_ORDER],
     )
@@ -86,28 +108,6 @@ def place_stays(stints: Timelines, start: str, corrections: Corrections) -> Time
     )
 
 
-def merge(stints: Timelines, corrections: Corrections) -> Timelines:
-    """Move rows whose stay ended in a transfer into the person's next stay, and renumber.
-
-    The merged stay has the earlier start, and the later stay's id, end and reason. A transfer
-    out of the last stay leads nowhere, so that reason becomes null.
-    """
-    new_stay = F.when(_is_transferred(), F.col("next_stay_id"))
-    stints = stints.with_columns(
-        {c.STAY_ID: F.coalesce(new_stay, c.STAY_ID), c.STAY_REASON: _real_reason(c.STAY_REASON)}
-    )
-    ending = {name: m.last_value(name) for name in (c.STAY_END, c.STAY_END_DATE, c.STAY_REASON)}
-    stints = stints.scan(
-        {c.STAY_START: m.overall(F.min, c.STAY_START), **ending},
-        within=[c.STAY_ID],
-        order=[c.STAY_NUMBER, *c.STINT_ORDER],
-    ).with_columns({c.STAY_START_DATE: date_of(c.STAY_START)})
-    if corrections.recount_merged_stays:
-        return place_stays(stints, c.STAY_START, corrections)
-    stints = stints.scan({"_number": m.dense_rank(c.STAY_START)}, order=[c.STAY_START])
-    return stints.with_columns({c.STAY_NUMBER: F.col("_number").cast("int")})
-
-
 def _is_transferred() -> Column:
     return F.col(c.STAY_REASON) == c.TRANSFERRED
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanpanel import columns as c
 from spanpanel.corrections import ALL_CORRECTIONS, NO_CORRECTIONS, Corrections
 from spanpanel.operators.timelines import Timelines
-from spanpanel.plans.cleaning import job, screening, sequencing, stays
+from spanpanel.plans.cleaning import details, job, screening, sequencing, stays
 from spanpanel.queries.inputs import output_folder, raw_stints, written_clean_stints
 
 CLEAN_COLUMNS = (*c.STANDARD_COLUMNS, *job.ADDED_COLUMNS)
@@ -24,22 +24,22 @@ def prepared_stints(spark: SparkSession, folder: str) -> DataFrame:
 
 def screened_stints(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stint, without keyless rows, contradictory stays and stints of no length."""
-    return _screened(spark, folder).rows().select(*_PREPARED)
+    return details.unpack(_screened(spark, folder).rows()).select(*_PREPARED)
 
 
 def numbered_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Screened stints with numbered stays, repaired reasons and earlier removals flagged."""
-    return _numbered(spark, folder).rows().select(*_NUMBERED)
+    return details.unpack(_numbered(spark, folder).rows()).select(*_NUMBERED)
 
 
 def merged_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered stints after a stay that ended in a transfer is joined to the next one."""
-    return _merged(spark, folder).rows().select(*_NUMBERED)
+    return details.unpack(_merged(spark, folder).rows()).select(*_NUMBERED)
 
 
 def sequenced_stints(spark: SparkSession, folder: str) -> DataFrame:
     """Merged stays with their stints in order and clipped, less the histories that still clash."""
-    return sequencing.sequence(_merged(spark, folder)).rows().select(*_SEQUENCED)
+    return details.unpack(sequencing.sequence(_merged(spark, folder)).rows()).select(*_SEQUENCED)
 
 
 def clean_stints(
