@@ -24,7 +24,7 @@ def workbooks_to_panel(
     out: str,
     corrections: Corrections = NO_CORRECTIONS,
 ) -> DataFrame:
-    """Write ``raw_stints``, ``facilities``, ``clean_stints`` and ``daily_panel`` to ``out``.
+    """Write ``raw_stints``, ``facility_list``, ``clean_stints`` and ``daily_panel`` to ``out``.
 
     Each stage reads what the earlier ones wrote, and the first failure ends the run. A finished
     table is stamped with a digest of the workbooks and with the corrections behind it. Another
@@ -49,7 +49,7 @@ def workbooks_to_panel(
         return write_table(daily_panel(stints, corrections=corrections), out, "daily_panel")
 
     raw = _reuse_or_build(spark, out, "raw_stints", from_stints, load_stints)
-    facilities = _reuse_or_build(spark, out, "facilities", from_facilities, load_facilities)
+    facilities = _reuse_or_build(spark, out, "facility_list", from_facilities, load_facilities)
     stints = _reuse_or_build(spark, out, "clean_stints", from_both, clean)
     return _reuse_or_build(spark, out, "daily_panel", from_both, expand)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 from spanpanel import columns as c
 from spanpanel.operators.dedupe import dedupe_by_key
 from spanpanel.operators.joins import lookup
-from spanpanel.operators.schema import select_columns
+from spanpanel.operators.schema import (
+    normalize_names,
+    rename_columns,
+    select_columns,
+    union_harmonized,
+)
 from spanpanel.sources.tables import table_path, write_table
 from spanpanel.sources.workbooks import ACCEPTED, ROW_KEY, Layout, Workbooks
 
@@ -44,13 +50,19 @@ def ingest_stints(files: DataFrame, out: str) -> DataFrame:
 
 
 def ingest_facilities(files: DataFrame, out: str) -> DataFrame:
-    """Write the first sheets of the facility workbooks to ``facilities``, one row per code.
+    """Write the first sheets of the facility workbooks to ``facility_list``, one row per code.
 
     Workbooks that give no rows are listed with the reason in ``rejected_facility_workbooks``.
     """
     workbooks = Workbooks.decode(files, FACILITY_LAYOUT)
     _report(rejections(files, workbooks), out, "rejected_facility_workbooks")
-    return write_table(facility_directory(workbooks.table()), out, "facilities")
+    return write_table(facility_directory(workbooks.table()), out, "facility_list")
+
+
+def stack_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """Raw stints from named sheets that are already DataFrames, with headers as delivered."""
+    stacked = normalize_names(union_harmonized(sheets, source="sheet"))
+    return rename_columns(stacked, RENAMED_HEADERS)
 
 
 def facility_directory(facility_list: DataFrame) -> DataFrame:

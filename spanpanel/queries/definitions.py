@@ -19,6 +19,11 @@ from spanpanel.plans.panel import Period
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def defined_names() -> list[str]:
+    """The names of all definitions, those that only serve others included."""
+    return sorted(_FILES)
+
+
 def definition(
     name: str, corrections: Corrections = NO_CORRECTIONS, period: Period | None = None
 ) -> str:
