@@ -9,7 +9,7 @@ from spanpanel import columns as c
 from spanpanel.functions.clock import date_of
 from spanpanel.functions.names import column
 from spanpanel.functions.text import blank_to_null, or_missing
-from spanpanel.operators.intervals import days_in
+from spanpanel.operators.intervals import daily_counts, days_in
 from spanpanel.operators.measures import next_value
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.cleaning.job import RULE_NUMBER
@@ -168,3 +168,10 @@ def stints_missing_from_panel(stints: Timelines, period: Period) -> DataFrame:
         )
         .withColumn("missing_share", F.col("missing") / F.col("stints"))
     )
+
+
+def double_counted_days(ranges: DataFrame) -> DataFrame:
+    """The persons and dates that several day ``ranges`` cover, which sums of panel rows overstate."""
+    tangled = ranges.where(F.col("shares_days"))
+    days = daily_counts(tangled, [c.PERSON], {"panel_rows": (c.FIRST_DAY, c.LAST_DAY)}, c.DAY)
+    return days.where(F.col("panel_rows") > 1)

@@ -43,15 +43,18 @@ def conflicting_stays(raw: DataFrame) -> DataFrame:
         "reasons": c.STAY_REASON,
     }
     rows = bookings.stay_rows(raw, c.STAY_END, c.STAY_END_DATE, c.STAY_REASON)
+    stays = Timelines.of(rows, c.PERSON, c.STAY_START_DATE)
+    variants = stays.transform(lambda df: df.groupBy(*df.columns).count())
+    # Distinct counts are costly, so they are left to the few stays whose rows differ at all.
     return (
-        rows.groupBy(*rows.columns)
-        .count()
+        variants.scan({"variants": m.count_rows()})
+        .rows()
+        .where(F.col("variants") > 1)
         .groupBy(c.PERSON, c.STAY_START_DATE)
         .agg(
             F.sum("count").alias("row_count"),
             *(count_values(source).alias(name) for name, source in counted.items()),
         )
-        .where(F.greatest(*counted) > 1)
     )
 
 

@@ -68,6 +68,15 @@ class Timelines:
             (*self.ordinary, *oversize, *self.set_aside),
         )
 
+    def scalar(self, aggregate: Column) -> Column:
+        """An ``aggregate`` over the rows of all groups, for use in expressions on these rows.
+
+        As a subquery it shares the shuffle of the ordinary groups. Sliced scans run as separate
+        jobs, each of which would repeat it, so for them it is computed beforehand.
+        """
+        total = self.rows().agg(aggregate)
+        return (total if self.oversize is None else checkpoint(total)).scalar()
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
         """Apply a ``step`` that keeps the keys and does not mix or much enlarge the groups."""
         oversize = None if self.oversize is None else step(self.oversize)

@@ -60,8 +60,8 @@ def stints_by(raw: DataFrame, key: str) -> Timelines:
 
 
 def latest_book_out(stints: Timelines) -> Column:
-    """The latest book-out of all ``stints``, as a scalar subquery."""
-    return stints.rows().agg(F.max(c.BOOK_OUT)).scalar()
+    """The latest book-out of all ``stints``."""
+    return stints.scalar(F.max(c.BOOK_OUT))
 
 
 def completed(stints: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
-from spanpanel.analytics import audit
+from spanpanel.analytics import audit, repairs
 from spanpanel.corrections import ALL_CORRECTIONS
 from spanpanel.plans.cleaning.job import RULE_NUMBER, clean_histories, judge_rows
 from spanpanel.plans.panel import owned_days
@@ -50,3 +50,18 @@ def panel_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def stints_missing_from_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Per facility, how many clean stints own no panel day, and why."""
     return audit.stints_missing_from_panel(*stints_and_period(spark, folder, c.BOOK_OUT))
+
+
+def double_counted_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates on which the panel has several rows for one person."""
+    return audit.double_counted_days(owned_days(*stints_and_period(spark, folder)).rows())
+
+
+def cleaning_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each column cleaning fills in, erases or replaces."""
+    return repairs.cleaning_repairs(raw_stints(spark, folder, c.REQUIRED_COLUMNS[-1]))
+
+
+def merged_stay_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stays that were merged across a transfer, and the days that this adds to them."""
+    return repairs.merged_stay_gaps(raw_stints(spark, folder, c.REQUIRED_COLUMNS[-1]))

@@ -43,3 +43,8 @@ def religion_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 def charge_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Each charge text, its lowercased forms and the codes that lowercasing would merge."""
     return vocabulary.charge_crosswalk(raw_stints(spark, folder))
+
+
+def identifier_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of one identifier that split a person's history in several."""
+    return vocabulary.identifier_variants(raw_stints(spark, folder))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanpanel import columns as c
 from spanpanel.analytics import moves, routes
 from spanpanel.plans.panel import day_ranges
-from spanpanel.queries.inputs import ONWARD_INPUTS, raw_stints, stints_and_period
+from spanpanel.queries.inputs import ONWARD_INPUTS, clean_columns, raw_stints, stints_and_period
 
 
 def transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,9 @@ def frequent_moves(spark: SparkSession, folder: str) -> DataFrame:
 def group_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Shared transports, inferred from people who arrive together over one route."""
     return moves.group_transfers(raw_stints(spark, folder))
+
+
+def implausible_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers faster than an aircraft, which point to a wrong time, code or coordinate."""
+    names = (c.STAY_ID, c.FACILITY, *c.STINT_ORDER, c.BOOK_OUT, "latitude", "longitude")
+    return moves.implausible_transfers(clean_columns(spark, folder, *names))

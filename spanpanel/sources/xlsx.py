@@ -15,6 +15,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from string import ascii_uppercase, digits
 from typing import IO, Any
 from xml.etree import ElementTree
 
@@ -41,7 +42,7 @@ _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _SHEET_DATA = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
 _ROW_START = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["'](\d+))?""")
-_WHOLE_VALUE = re.compile(rb">\s*(\d{1,9})\s*</")
+_WHOLE_VALUE = re.compile(rb"v(?:\s[^<>]*)?>\s*(\d{1,9})\s*<")
 
 
 def unpack(workbook: Record, max_sheets: int | None, block_bytes: int) -> Iterator[Record]:
@@ -62,15 +63,16 @@ def unpack(workbook: Record, max_sheets: int | None, block_bytes: int) -> Iterat
         if not sheets:
             raise ValueError("the workbook has no sheet")
         for sheet_number, sheet in enumerate(sheets, 1):
-            link = {_local_name(name): value for name, value in sheet.attrib.items()}["id"]
-            row = 0
+            link = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
+            row, earlier = 0, b""
             for xml in _blocks(package.open(links[link]), block_bytes):
+                for number in _ROW_START.findall(earlier):
+                    row = int(number or row + 1)
                 used = set(map(int, _WHOLE_VALUE.findall(xml)))
                 shared = [(index, strings[index]) for index in used if index < len(strings)]
                 place = {"sheet_number": sheet_number, "rows_before": row}
                 yield {**key, **place, **settings, "xml": xml, "strings": shared}
-                for number in _ROW_START.findall(xml):
-                    row = int(number or row + 1)
+                earlier = xml
     except _DAMAGE as error:
         yield {**key, "error": f"{type(error).__name__}: {error}"}
 
@@ -89,16 +91,16 @@ def parse(block: Record) -> Iterator[Record]:
 
 def _rows(block: Record) -> Iterator[Record]:
     sheet = ElementTree.fromstring(block["xml"])
-    namespace = sheet.tag.removesuffix(_local_name(sheet.tag))
+    namespace = _namespace(sheet)
     block = {**block, "strings": dict(block["strings"]), "date_styles": set(block["date_styles"])}
-    number = block["rows_before"]
+    number, columns = block["rows_before"], _ColumnNumbers({"": 0})
     for row in sheet.iterfind("{*}sheetData/{*}row"):
         number = int(row.get("r") or number + 1)
         if not 0 < number < 2**31:
             raise ValueError(f"impossible row number {number}")
         cells, at = {}, 0
         for cell in row.findall(namespace + "c"):
-            at = _column_number(cell.get("r", "")) or at + 1
+            at = columns[cell.get("r", "").rstrip(digits)] or at + 1
             kind, value = _cell(cell, namespace, block)
             if value is not None:
                 cells[at] = kind, value
@@ -127,19 +129,22 @@ def _cell(cell: ElementTree.Element, namespace: str, block: Record) -> tuple[str
     return TEMPORAL if int(cell.get("s", 0)) in block["date_styles"] else NUMBER, value
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not 0 <= number <= 2**14:
-        raise ValueError(f"impossible cell address {address}")
-    return number
+class _ColumnNumbers(dict):
+    """The number of each column that is asked for by its letters, worked out once."""
+
+    def __missing__(self, letters: str) -> int:
+        if len(letters) > 3:
+            raise ValueError(f"impossible column {letters}")
+        self[letters] = 26 * self[letters[:-1]] + ascii_uppercase.index(letters[-1]) + 1
+        return self[letters]
 
 
 def _text(item: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints."""
-    runs = [item, *(child for child in item if _local_name(child.tag) == "r")]
-    text = "".join(part.text or "" for run in runs for part in run if _local_name(part.tag) == "t")
+    namespace = _namespace(item)
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
 
 
@@ -180,5 +185,5 @@ def _part(package: zipfile.ZipFile, name: str | None) -> ElementTree.Element:
     return ElementTree.fromstring(package.read(name)) if name else ElementTree.Element("absent")
 
 
-def _local_name(name: str) -> str:
-    return name.rpartition("}")[2]
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]

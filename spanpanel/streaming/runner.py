@@ -14,8 +14,14 @@ from spanpanel.functions.names import ddl
 from spanpanel.sources.tables import Stamp, table_path, write_table
 from spanpanel.sources.versioned import VersionedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it is kept on disk, and a batch uploads only what it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_table(
@@ -69,7 +75,7 @@ class StreamJob:
         """Start the stream, with a trigger such as ``processingTime="1 hour"``."""
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._take_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.changes.sparkSession):
+        with _state_defaults(self.changes.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -90,13 +96,13 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started here keep state in RocksDB, not the heap, unless a store was chosen."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts here those ``STATE_DEFAULTS`` that the session does not set."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

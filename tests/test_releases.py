@@ -35,9 +35,9 @@ def test_releases_may_come_in_pieces_out_of_order_and_again(spark, messy, tmp_pa
     assert_same_rows(upsert_releases(raw, updates, out), expected)
 
     keyless = f"({c.PERSON} <> '' AND {c.FACILITY} <> '' AND {c.BOOK_IN} IS NOT NULL) IS NOT TRUE"
-    assert_same_rows(read_table(spark, f"{out}/quarantine", "base"), raw.where(keyless))
-    set_aside = read_table(spark, f"{out}/quarantine", "2025-*").select(*updates.columns)
-    assert_same_rows(set_aside.distinct(), updates.where(keyless).distinct())
+    assert_same_rows(read_table(spark, out, "keyless_stints"), raw.where(keyless))
+    set_aside = KeyedTable(spark, f"{out}/keyless_updates", ["update_id"]).read()
+    assert_same_rows(set_aside.select(*updates.columns), updates.where(keyless).distinct())
 
 
 def test_a_refreshed_panel_equals_one_built_anew(spark, messy, tmp_path, monkeypatch):
