@@ -171,7 +171,7 @@ def stints_missing_from_panel(stints: Timelines, period: Period) -> DataFrame:
 
 
 def double_counted_days(ranges: DataFrame) -> DataFrame:
-    """The persons and dates that several day ``ranges`` cover, which sums of panel rows overstate."""
+    """The persons and dates that several day ``ranges`` cover, and so the panel counts twice."""
     tangled = ranges.where(F.col("shares_days"))
     days = daily_counts(tangled, [c.PERSON], {"panel_rows": (c.FIRST_DAY, c.LAST_DAY)}, c.DAY)
     return days.where(F.col("panel_rows") > 1)

@@ -80,7 +80,8 @@ def average_daily_population(ranges: DataFrame) -> DataFrame:
     persons = per_area(months, "report_month", F.count_distinct(c.PERSON).alias("persons"))
 
     span = ranges.agg(F.array(F.min(c.FIRST_DAY), F.max(c.LAST_DAY))).scalar()
-    dates = days_in(F.greatest("report_month", span[0]), F.least(F.last_day("report_month"), span[1]))
+    month = F.col("report_month")
+    dates = days_in(F.greatest(month, span[0]), F.least(F.last_day(month), span[1]))
     key = ["report_month", "area_level", *area]
     return (
         beds.withColumn("report_month", month_of(c.DAY))

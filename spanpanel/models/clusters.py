@@ -49,7 +49,7 @@ def _standardized(usage: DataFrame) -> Column:
 
 
 def _assign(points: DataFrame, clusters: int) -> DataFrame:
-    """Add each point's cluster as ``prediction``, restarting until half the variance is explained."""
+    """Add each point's cluster as ``prediction``. Restart until half the variance is explained."""
     squared_norm = F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x)
     distinct, variance = points.agg(F.count_distinct("point"), F.sum(squared_norm)).first()
     if min(distinct, clusters) < 2:

@@ -120,7 +120,8 @@ def _period_effects(cells: DataFrame, variables: list[str], unit: str, periods:
         entries = np.flatnonzero(equations)
         yield pa.record_batch({"entry": entries, "value": equations.flat[entries]})
 
-    by_unit = cells.groupBy(unit).agg(F.collect_list(F.array("place", "rows", *variables)).alias("cells"))
+    own_cells = F.collect_list(F.array("place", "rows", *variables))
+    by_unit = cells.groupBy(unit).agg(own_cells.alias("cells"))
     shares = by_unit.mapInArrow(add_up, "entry bigint, value double")
     entries, values = shares.groupBy("entry").sum("value").toArrow().columns
     equations = np.zeros(shape)

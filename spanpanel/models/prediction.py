@@ -38,7 +38,10 @@ def predict_stint_lengths(raw: DataFrame, facilities: DataFrame) -> DataFrame:
     """
     cell = [c.FACILITY, "quarter", *INDICATORS]
     stints = completed_stints(raw).withColumns(
-        {"quarter": F.trunc(date_of(c.BOOK_IN), "quarter").cast("string"), "held_out": is_held_out()}
+        {
+            "quarter": F.trunc(date_of(c.BOOK_IN), "quarter").cast("string"),
+            "held_out": is_held_out(),
+        }
     )
     stints = checkpoint(stints.drop(c.BOOK_OUT, "minutes"))
     cells = lookup(_cells(stints, cell, "log_hours"), facilities, [c.FACILITY])

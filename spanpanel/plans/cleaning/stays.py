@@ -28,7 +28,7 @@ def number(stints: Timelines, corrections: Corrections) -> Timelines:
     """
     closing = m.last_value(_real_reason(c.STINT_REASON), corrections.search_stay_for_reason)
     stints = _mark_stays(stints, c.STAY_START_DATE, _closing=closing).with_columns(
-        {name: F.coalesce(_real_reason(name), "_closing", name) for name in (c.STAY_REASON, _OUTCOME)}
+        {n: F.coalesce(_real_reason(n), "_closing", n) for n in (c.STAY_REASON, _OUTCOME)}
     )
     stints = _place_stays(
         stints,

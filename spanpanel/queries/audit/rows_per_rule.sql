@@ -1,5 +1,5 @@
 -- How many rows of each person reach each rule, and how many pass it.
--- uses: prepared_stints, screening_survivors, numbering_survivors, sequencing_survivors, clean_stints
+-- uses: screening_survivors, numbering_survivors, sequencing_survivors, clean_stints
 WITH remaining AS (
     SELECT rule_number, unique_identifier, count(*) AS row_count
     FROM (

@@ -2,7 +2,8 @@
 -- uses: recounted_stays
 WITH ranked AS (
     SELECT *, row_number() OVER (
-        PARTITION BY stay_id ORDER BY detention_book_in_date_time DESC, detention_id DESC)::INT AS rn
+        PARTITION BY stay_id ORDER BY detention_book_in_date_time DESC, detention_id DESC
+    )::INT AS rn
     FROM recounted_stays
 ), clipped AS (
     SELECT stint.* REPLACE (

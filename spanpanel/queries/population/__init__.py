@@ -39,7 +39,7 @@ def time_held_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    """Each facility's highest occupancy to the minute, short stints and excluded persons included."""
+    """Each facility's highest occupancy to the minute, with the stints that the panel misses."""
     return occupancy.peak_occupancy(raw_stints(spark, folder))
 
 

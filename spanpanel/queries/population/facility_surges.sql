@@ -11,7 +11,8 @@ WITH surging AS (
     GROUP BY ALL
     HAVING today.persons * 28 >= 2 * total AND (today.persons - 3) * 28 >= total
 ), runs AS (
-    SELECT *, day - row_number() OVER (PARTITION BY detention_facility_code ORDER BY day)::INT AS run
+    SELECT *,
+        day - row_number() OVER (PARTITION BY detention_facility_code ORDER BY day)::INT AS run
     FROM surging
 )
 SELECT detention_facility_code, min(day) AS surge_start, max(day) AS surge_end,

@@ -4,7 +4,8 @@ WITH stretches AS (
     SELECT facility, since,
         date_diff('minute', since, lead(since) OVER (PARTITION BY facility ORDER BY since))
             AS minutes
-    FROM (SELECT facility, began AS since FROM presences UNION SELECT facility, ended FROM presences)
+    FROM (
+        SELECT facility, began AS since FROM presences UNION SELECT facility, ended FROM presences)
 ), levels AS (
     SELECT facility, since, minutes, count(*) AS present,
         max(count(*)) OVER (PARTITION BY facility) AS peak

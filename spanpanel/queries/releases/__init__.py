@@ -14,7 +14,8 @@ from spanpanel.sources.tables import read_table, write_table
 
 def upsert_releases(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge each release into a stored table of current bookings, and return that table."""
-    current = releases.upsert_releases(*_extract_and_updates(spark, folder), output_folder(spark, out))
+    raw, updates = _extract_and_updates(spark, folder)
+    current = releases.upsert_releases(raw, updates, output_folder(spark, out))
     return current.select(*c.RAW_STINT_COLUMNS, "update_id")
 
 

@@ -32,7 +32,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_block_edges(spark: SparkSession) -> int:
     """The number of graph edges that one task is meant to hold in memory."""
-    return int(spark.conf.get(MAX_BLOCK_EDGES, "500000"))
+    return int(spark.conf.get(MAX_BLOCK_EDGES, "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

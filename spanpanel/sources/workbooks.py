@@ -98,7 +98,7 @@ class Workbooks:
         return cls(layout, rows, checkpoint(_judge_sheets(decoded, layout)))
 
     def verdicts(self) -> DataFrame:
-        """One row per workbook: its ``status``, the ``reason`` for it and, if readable, its size."""
+        """One row per workbook: its ``status`` with the ``reason`` and, if readable, its size."""
         readable = F.col("status") != "unreadable"
         return self.sheets.groupBy("workbook_id", "status", "reason").agg(
             F.when(readable, F.count("*")).cast("int").alias("sheets"),
@@ -123,7 +123,8 @@ class Workbooks:
             return F.transform(F.lit([header_of.get(name, name) for name in names]), _place_of)
 
         def values(target: str) -> Column:
-            return F.transform(target, lambda at: cell_as(target, *_cell_at(at), F.col("date_1904")))
+            date_1904 = F.col("date_1904")
+            return F.transform(target, lambda at: cell_as(target, *_cell_at(at), date_1904))
 
         located = self._accepted().withColumns({t: places(names) for t, names in by_type.items()})
         picked = {

@@ -12,7 +12,7 @@ from spanpanel.streaming.runner import StreamJob
 
 
 def workbook_ingest(files: DataFrame, out: str) -> StreamJob:
-    """Append each workbook's rows to ``raw_stints``, with the workbook, sheet and row they are from.
+    """Append each workbook's rows to ``raw_stints``, with their workbook, sheet and row number.
 
     Undeclared columns are kept as text, so that no type depends on which files share a batch.
     Workbooks that give no rows are appended to ``rejected_workbooks`` with the reason.

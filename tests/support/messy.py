@@ -17,12 +17,12 @@ from tests.support.rows import FACILITIES, add_file, arrow
 SHARED_PERSON = "(b)(6)"
 
 # Histories begin shortly before a year's end, a skipped hour or a bound of the study period.
-ORIGINS = [datetime(2023, 9, 27), datetime(2023, 12, 29), datetime(2024, 3, 9), datetime(2024, 9, 26)]
+ORIGINS = [datetime(*day) for day in [(2023, 9, 27), (2023, 12, 29), (2024, 3, 9), (2024, 9, 26)]]
 STINT_HOURS = [0, 0.5, 1, 2, 12, 24, 24, 48, 72, 84, 168, 400, 2400]
 CODES = ["FA", "FA", "FA", "FB", "FB", "FC", "FD", "FE", "FÉ", "FZ", "fa", "FB "]
 REASONS = ["Transferred", "Removed", "Removed", "Released", "Released", "removed", "", None]
 ATTRIBUTES = {
-    "final_charge": ["STAY 12(A)(ii)", "stay 12(a)(II)", "A (B (C) D) É", "OPEN (X", ")(", "", None],
+    "final_charge": ["LATE 1(A)(ii)", "late 1(a)(II)", "A (B (C) D) É", "OPEN (X", ")(", "", None],
     "ethnicity": ["Hill", "Coast", "Unknown", "", None],
     "gender": ["Female", "Male", "", None],
     "marital_status": ["Single", "Married", "Unknown", "unknown", "", None],
@@ -126,7 +126,8 @@ def _updates(random: Random, raw: list[dict]) -> list[dict]:
         row = _damaged(random, row) if random.random() < 0.7 else row
         values = {name: row[name] for name in c.BOOKING_KEY} if withdrawn else row
         release_date = date(2025, 1, 7 * random.randint(1, 3))
-        updates.append(dict(values, update_id=update_id, release_date=release_date, withdrawn=withdrawn))
+        marks = {"update_id": update_id, "release_date": release_date, "withdrawn": withdrawn}
+        updates.append(values | marks)
     updates += updates[::15]
     random.shuffle(updates)
     return updates

@@ -95,7 +95,7 @@ def _links(targets: Sequence[tuple[str, str]]) -> str:
 def _sheet(rows: Sheet, strings: list[str] | None, epoch: datetime) -> str:
     xml = []
     for number, row in enumerate(rows, 1):
-        cells = {i: _cell(value, strings, epoch) for i, value in enumerate(row) if value is not None}
+        cells = {i: _cell(v, strings, epoch) for i, v in enumerate(row) if v is not None}
         if cells:
             xml.append(f'<row r="{number}">')
             for index, cell in cells.items():

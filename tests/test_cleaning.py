@@ -1,7 +1,5 @@
 """The cleaning rules and corrections, on histories worked out by hand."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ def ending(stay_reason, stint_reason=None):
 
 def row(*arguments, **others):
     """A stint at one facility whose person is filled in later."""
-    return partial(stint, facility="FA", **dict(zip(("book_in", "book_out", "stay"), arguments)), **others)
+    return lambda person: stint(person, "FA", *arguments, **others)
 
 
 # For each history, its rows and the rules that remove them, None standing for a row that is kept.
@@ -101,7 +99,11 @@ SWITCHES = {
         (c.STAY_REASON, [None, None], ["Paroled", "Paroled"]),
     ),
     "unknown_is_not_removed": (
-        [row(*WEEK, **ending("Removed")), row("02-01", "02-02", **ending(None)), row("03-01", None)],
+        [
+            row(*WEEK, **ending("Removed")),
+            row("02-01", "02-02", **ending(None)),
+            row("03-01", None),
+        ],
         ("previously_removed", [False, True, None], [False, True, True]),
     ),
     "recount_merged_stays": (

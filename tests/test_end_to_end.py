@@ -20,7 +20,7 @@ def fail(*_, **__):
 
 def test_a_stopped_run_resumes_and_other_input_is_never_reused(spark, tmp_path, monkeypatch):
     def run(person):
-        contents = (stint_sheet([stint(person, "FA", "01-01", "01-02")]), facility_sheet(FACILITIES))
+        contents = stint_sheet([stint(person, "FA", "01-01", "01-02")]), facility_sheet(FACILITIES)
         files = (frame(spark, delivery(workbook(sheet)), c.WORKBOOK_TYPES) for sheet in contents)
         return tuples(end_to_end.workbooks_to_panel(*files, str(tmp_path)), c.PERSON, "date_id")
 

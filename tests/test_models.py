@@ -21,7 +21,8 @@ COMPLETED = f"""
         max({c.BOOK_OUT_DATE}) = book_in::DATE AS same_day,
         ln(date_diff('minute', book_in, max({c.BOOK_OUT})) / 60) AS log_hours,
         count(*) FILTER ({c.FINAL_ORDER} = 'YES') > 0 AS final_order,
-        count({c.CONVICTION}) > 0 AS conviction, sha256(person)[1] IN ('0', '1', '2', '3') AS held_out
+        count({c.CONVICTION}) > 0 AS conviction,
+        sha256(person)[1] IN ('0', '1', '2', '3') AS held_out
     FROM ({definition("prepared_stints")}) WHERE detention_id IS NOT NULL
     GROUP BY person, facility, book_in
     HAVING count({c.BOOK_OUT}) = count(*) AND max({c.BOOK_OUT}) > book_in"""
@@ -38,7 +39,8 @@ def as_pandas(df):
 
 def test_the_hazard_fit_maximizes_the_likelihood_of_the_panel(spark, folder):
     person_days = f"""
-        SELECT 1 AS intercept, ln(row_number() OVER stay) AS log_day, {c.FINAL_ORDER} AS final_order,
+        SELECT 1 AS intercept, ln(row_number() OVER stay) AS log_day,
+            {c.FINAL_ORDER} AS final_order,
             previously_removed IS TRUE AS previously_removed,
             lead(detention_date) OVER stay IS NULL AND NOT in_detention AS released
         FROM ({definition("daily_panel")})
@@ -70,7 +72,7 @@ def test_collinear_or_separating_terms_have_no_fit(values, events):
 
 def test_effects_equal_a_regression_on_dummies(spark, folder):
     stints = run_sql(folder, COMPLETED).to_pandas()
-    effects = [pd.get_dummies(stints["facility"]), pd.get_dummies(stints["book_in"].dt.to_period("M"))]
+    effects = map(pd.get_dummies, (stints["facility"], stints["book_in"].dt.to_period("M")))
     design = pd.concat([stints[["conviction", "final_order"]], *effects], axis=1).to_numpy(float)
     solver = np.linalg.pinv(design.T @ design, rcond=1e-11, hermitian=True) @ design.T
     coefficients = solver @ stints["log_hours"].to_numpy()

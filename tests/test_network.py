@@ -54,9 +54,10 @@ def test_transfer_rank_solves_its_equation(spark, folder):
         into[destination] += moves
     for (origin, destination), moves in flows.items():
         received[destination] += scores[origin] * moves / out[origin]
-    spread = 0.15 + 0.85 * sum(score for code, score in scores.items() if not out[code])
+    stranded = sum(score for code, score in scores.items() if not out[code])
+    even_share = (0.15 + 0.85 * stranded) / len(rows)
     assert rows == [
-        (code, into[code], out[code], pytest.approx(spread / len(rows) + 0.85 * received[code], 1e-9))
+        (code, into[code], out[code], pytest.approx(even_share + 0.85 * received[code], 1e-9))
         for code in sorted(out | into)
     ]
 
@@ -70,7 +71,8 @@ def test_expected_moves_solve_their_equation(spark, folder):
         out[origin] += moves
         onward[origin] += moves / visits[origin] * (1 + expected[destination])
     assert rows == [
-        (code, visits[code], out[code], pytest.approx(onward[code], 1e-9)) for code in sorted(visits)
+        (code, count, out[code], pytest.approx(onward[code], 1e-9))
+        for code, count in sorted(visits.items())
     ]
 
 

@@ -25,7 +25,7 @@ def test_names_are_normalized_and_renamed_strictly(spark):
 def test_any_number_of_frames_is_harmonized(spark, caplog):
     frames = {
         "one": spark.sql("SELECT DATE '2024-01-02' AS at, 1 AS amount, 7 AS code"),
-        "two": spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30' AS at, 1.5D AS amount, 8 AS code"),
+        "two": spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30' at, 1.5D amount, 8 code"),
         "three": spark.sql("SELECT '2024' AS at, 2L AS amount, 'x' AS code"),
     }
     with caplog.at_level(logging.WARNING):
@@ -44,7 +44,9 @@ def test_any_number_of_frames_is_harmonized(spark, caplog):
 )
 def test_frames_that_cannot_be_harmonized(spark, other, message):
     with pytest.raises(SchemaError, match=message):
-        schema.union_harmonized({"one": spark.sql("SELECT 1 AS a, 1 AS b"), "two": spark.sql(other)})
+        schema.union_harmonized(
+            {"one": spark.sql("SELECT 1 AS a, 1 AS b"), "two": spark.sql(other)}
+        )
 
 
 def test_only_wholly_withheld_text_columns_are_dropped(spark):
@@ -83,7 +85,8 @@ def test_null_keys_are_never_excluded(spark):
 @pytest.fixture
 def ranges(spark):
     bounds = [("02-28", "03-01"), ("03-01", "03-01"), ("03-03", "03-03"), ("03-09", "03-08")]
-    return spark.createDataFrame([tuple(map(day, pair)) for pair in bounds], "first date, last date")
+    rows = [(day(first), day(last)) for first, last in bounds]
+    return spark.createDataFrame(rows, "first date, last date")
 
 
 def test_empty_ranges_give_a_row_only_on_request(ranges):

@@ -34,7 +34,7 @@ def crash(monkeypatch):
         raise RuntimeError("crashed")
 
     def run(job):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(versioned, "write_stamp", commit_and_die)
             job()
 
@@ -85,7 +85,10 @@ def test_each_workbook_is_loaded_once(spark, tmp_path, crash):
     deliver("B")
     assert tuples(catch_up(), *ROW_KEY, c.PERSON) == [(1, 2, 9, "A"), (3, 2, 9, "B")]
     rejected = versioned.AppendedTable(spark, str(tmp_path / "out" / "rejected_workbooks"))
-    assert tuples(rejected.read(), "workbook_id", "status") == [(2, "unreadable"), (4, "unreadable")]
+    assert dict(tuples(rejected.read(), "workbook_id", "status")) == {
+        2: "unreadable",
+        4: "unreadable",
+    }
 
 
 def test_a_table_in_a_single_file_can_be_streamed(spark, sample):

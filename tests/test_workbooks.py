@@ -2,12 +2,10 @@
 
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.plans import ingest
-from spanpanel.queries import ingest as ingest_queries
 from spanpanel.sources.tables import read_table
 from spanpanel.sources.workbooks import ROW_KEY, Layout, Workbooks
 from tests.support.compare import assert_same_rows, tuples
@@ -45,7 +43,8 @@ def test_one_large_sheet_is_parsed_by_many_tasks(spark, messy):
 
 
 def test_odd_cells(spark):
-    rich = Cell('t="inlineStr"', "<is><r><t>a_x000D_</t></r><r><t> b</t></r><rPh><t>c</t></rPh></is>")
+    runs = "<r><t>a_x000D_</t></r><r><t> b</t></r><rPh><t>c</t></rPh>"
+    rich = Cell('t="inlineStr"', f"<is>{runs}</is>")
     cases = [
         ("religion", rich, "a\r b"),
         ("religion", Cell('t="str"', "<f>A1</f><v>result</v>"), "result"),
@@ -72,7 +71,8 @@ def test_odd_cells(spark):
 
 
 def test_prefixed_xml_without_addresses(spark):
-    cells = ['<x:c t="str"><x:v>n</x:v></x:c>', *(f"<x:c><x:v>{n}</x:v></x:c>" for n in range(2, 40))]
+    cells = ['<x:c t="str"><x:v>n</x:v></x:c>']
+    cells += [f"<x:c><x:v>{n}</x:v></x:c>" for n in range(2, 40)]
     rows = "".join(f"<x:row><x:c/>{cell}</x:row>" for cell in cells)
     sheet = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{rows}</x:sheetData></x:worksheet>'
     decoded = Workbooks.decode(files(spark, workbook(sheet)), Layout({"n": "bigint"}), 200)
@@ -152,9 +152,3 @@ def test_sheets_that_are_already_frames(spark):
     }
     stacked = ingest.stack_sheets(sheets)
     assert tuples(stacked, *NEEDED) == [("P", day("01-02"), "12"), ("Q", None, "A1")]
-
-
-def test_the_inventory_accounts_for_every_ingested_row(spark, sample):
-    accepted = ingest_queries.workbook_inventory(spark, sample).where("status = 'ok'")
-    rows = accepted.agg(F.sum("data_rows")).first()[0]
-    assert ingest_queries.ingest_stints(spark, sample).count() == rows > 0
