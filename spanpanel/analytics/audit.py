@@ -15,13 +15,22 @@ from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.cleaning.job import RULE_NUMBER
 from spanpanel.plans.cleaning.rules import Rule
 from spanpanel.plans.panel import Period, assign_days
+from spanpanel.sources.checkpoints import checkpoint
+from spanpanel.sources.tables import write_table
 
 # Rows that no rule removes are counted as if they reached one more.
 _PAST_ALL_RULES = len(Rule) + 1
 
 
-def exclusion_ledger(judged: DataFrame) -> DataFrame:
-    """Per person and rule, the rows removed, and whether any of the person's rows remain."""
+def exclusion_ledger(judged: DataFrame, out: str) -> DataFrame:
+    """Per person and rule, the rows removed, and whether any of the person's rows remain.
+
+    The removed rows themselves are written to the table ``excluded_stints`` in ``out``.
+    """
+    is_removed = F.isnotnull(RULE_NUMBER)
+    row = F.when(is_removed, F.struct(*map(column, judged.columns)))
+    judged = checkpoint(judged.select(c.PERSON, RULE_NUMBER, row.alias("row")))
+    write_table(judged.where(is_removed).select("row.*"), out, "excluded_stints")
     return _losses(judged).where(F.col(RULE_NUMBER) < _PAST_ALL_RULES).select(
         c.PERSON,
         RULE_NUMBER,

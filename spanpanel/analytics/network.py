@@ -69,12 +69,20 @@ def feeder_systems(raw: DataFrame) -> DataFrame:
 
 def earliest_transfer_reach(raw: DataFrame, start: datetime) -> DataFrame:
     """How soon after ``start`` a chain of moves links the busiest facility with each other one."""
-    bookings = stay_bookings(raw)
     begins = minute_number(F.lit(start.isoformat()).cast("timestamp_ntz"))
-    busiest = bookings.rows().groupBy(c.FACILITY).count().orderBy(F.desc("count"), c.FACILITY)
-    source = busiest.limit(1).select(c.FACILITY, begins).toDF("node", "time")
-    contacts = moves(bookings).select(ORIGIN, DESTINATION, minute_number("moved_at"))
-    contacts = contacts.toDF("source", "node", "time").where(F.col("time") > begins)
+    minute = minute_number(c.BOOK_IN)
+    is_contact = (F.col(ORIGIN) != F.col(c.FACILITY)) & (minute > begins)
+    # One aggregate gives both the distinct contacts and the bookings per facility.
+    bookings = checkpoint(
+        stay_bookings(raw)
+        .rows()
+        .groupBy(c.FACILITY, F.when(is_contact, minute), F.when(is_contact, F.col(ORIGIN)))
+        .count()
+        .toDF("node", "time", "source", "count")
+    )
+    busiest = bookings.groupBy("node").agg(F.sum("count").alias("count"))
+    source = busiest.orderBy(F.desc("count"), "node").limit(1).withColumn("time", begins)
+    contacts = bookings.where(F.isnotnull("source"))
     return (
         earliest_arrivals(contacts, source)
         .select("node", time_of_minute("time"), "source", "hops")
@@ -86,13 +94,21 @@ def travel_cohorts(raw: DataFrame) -> DataFrame:
     """Persons connected, directly or through others, by arriving over one route in one hour.
 
     Everyone on such a transport is linked with its smallest person only, not with all the others.
+    Those who always travelled alone stay out of the graph.
     """
     transport = [ORIGIN, DESTINATION, "hour"]
     seats = moves(stay_bookings(raw)).withColumn("hour", F.floor(minute_number("moved_at") / 60))
     seats = checkpoint(seats.select(*transport, c.PERSON))
     anchors = seats.groupBy(*transport).agg(F.min(c.PERSON).alias("anchor"))
-    links = lookup(seats, anchors, transport).select(c.PERSON, "anchor").distinct()
-    return connected_components(links).toDF(c.PERSON, "cohort_id", "cohort_size")
+    links = lookup(seats, anchors, transport).where(F.col(c.PERSON) != F.col("anchor"))
+    cohorts = connected_components(links.select(c.PERSON, "anchor").distinct())
+    return (
+        seats.select(F.col(c.PERSON).alias("node"))
+        .distinct()
+        .join(cohorts, "node", "left")
+        .select("node", F.coalesce("component", "node"), F.coalesce("size", F.lit(1)))
+        .toDF(c.PERSON, "cohort_id", "cohort_size")
+    )
 
 
 def _flows(raw: DataFrame) -> DataFrame:

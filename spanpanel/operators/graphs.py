@@ -94,14 +94,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def earliest_arrivals(contacts: DataFrame, starts: DataFrame) -> DataFrame:
     """When each node is first reached from ``starts`` along contacts in strict order of time.
 
-    ``contacts`` lead from a ``source`` to a ``node`` at an integer ``time``, and ``starts`` has a
-    ``node`` and a ``time``. Returns ``node``, ``time``, the ``source`` it is reached from (the
-    smallest on a tie) and the number of ``hops``. Each pass first discards the contacts that come
-    after their node is known to be reached, beginning with what the starts reach directly.
+    ``contacts`` lead from a ``source`` to a ``node`` at an integer ``time``; they are read twice.
+    ``starts`` has a ``node`` and a ``time``. Returns ``node``, ``time``, the ``source`` that it is
+    reached from (the smallest on a tie) and the number of ``hops``.
+
+    Each pass first discards the contacts that come after their node is known to be reached,
+    beginning with what the starts reach directly.
     """
     no_source = F.lit(None).cast("string").alias("source")
     starts = checkpoint(starts.select("node", "time", no_source, F.lit(0).alias("hops")))
-    contacts = checkpoint(contacts.select("node", "time", "source").distinct())
+    contacts = contacts.select("node", "time", "source")
 
     def beside_sources(rows: DataFrame, known: DataFrame) -> DataFrame:
         sources = known.drop("source").toDF("source", "source_time", "source_hops")

@@ -21,15 +21,22 @@ _DETAILS = "_details"
 
 
 def pack(raw: DataFrame) -> DataFrame:
-    """The leading columns, and all others in one struct."""
-    others = [column(name) for name in raw.columns if name not in LEADING_COLUMNS]
+    """The leading columns, and in one struct the other known ones in order, then any extras."""
+    present = raw.columns
+    in_order = dict.fromkeys([*c.RAW_STINT_COLUMNS, *present])
+    others = [column(name) for name in in_order if name in present and name not in LEADING_COLUMNS]
     return raw.select(*LEADING_COLUMNS, F.struct(*others).alias(_DETAILS))
 
 
+def as_supplied(name: str) -> Column:
+    """The packed column ``name``, untouched."""
+    return F.expr(f"{_DETAILS}.{quoted(name)}")
+
+
 def values(schema: StructType, *names: str) -> dict[str, Column]:
     """The normalized values of the packed columns, or of just the named ones."""
     return {
-        field.name: normalized(F.expr(f"{_DETAILS}.{quoted(field.name)}"), field.dataType)
+        field.name: normalized(as_supplied(field.name), field.dataType)
         for field in schema[_DETAILS].dataType
         if field.name in names or not names
     }

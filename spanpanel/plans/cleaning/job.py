@@ -58,7 +58,8 @@ def clean_histories(
     Facility details are added if ``facilities`` is given. An input column that has the name of
     an added one is kept with the suffix ``_raw``.
     """
-    raw = raw.withColumnsRenamed({n: f"{n}_raw" for n in raw.columns if n in ADDED_COLUMNS})
+    taken = (*ADDED_COLUMNS, "total_num_stays", "next_stay_id")
+    raw = raw.withColumnsRenamed({n: f"{n}_raw" for n in raw.columns if n.lower() in taken})
     stints = apply_rules(raw_histories(raw), corrections).transform(details.unpack)
     stints = attributes.tidy_text(stints, corrections)
     if facilities is not None:
@@ -92,11 +93,13 @@ def judge_rows(
     The columns ``keep`` come along as they were supplied.
     """
     require_columns(raw, c.REQUIRED_COLUMNS)
-    compared = [name for name in raw.columns if name in c.STANDARD_COLUMNS]
-    rows = raw.select(*compared, F.struct(*map(column, keep)).alias("_supplied"))
-    judged = apply_rules(raw_histories(rows).recording_exclusions(RULE_NUMBER), corrections)
-    nameless = rows.where(~_has_person()).select("_supplied.*", F.lit(Rule.NO_PERSON))
-    return details.unpack(judged.rows()).select("_supplied.*", RULE_NUMBER).union(nameless)
+    # The rules rewrite the leading columns, so the wanted ones are copied in among the details.
+    copies = {name: f"_supplied_{name}" for name in keep if name in details.LEADING_COLUMNS}
+    rows = raw_histories(raw.withColumns({copy: F.col(name) for name, copy in copies.items()}))
+    judged = apply_rules(rows.recording_exclusions(RULE_NUMBER), corrections).rows()
+    supplied = [details.as_supplied(copies.get(name, name)).alias(name) for name in keep]
+    nameless = raw.where(~_has_person()).select(*map(column, keep), F.lit(Rule.NO_PERSON))
+    return judged.select(*supplied, RULE_NUMBER).union(nameless)
 
 
 def _has_person() -> Column:

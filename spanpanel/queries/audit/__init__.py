@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.analytics import audit, repairs
 from spanpanel.corrections import ALL_CORRECTIONS
-from spanpanel.plans.cleaning.job import RULE_NUMBER, clean_histories, judge_rows
+from spanpanel.plans.cleaning.job import clean_histories, judge_rows
 from spanpanel.plans.panel import owned_days
 from spanpanel.queries.inputs import clean_columns, output_folder, raw_stints, stints_and_period
-from spanpanel.sources.checkpoints import checkpoint
-from spanpanel.sources.tables import write_table
 
 
 def cleaning_attrition(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,10 +21,7 @@ def cleaning_attrition(spark: SparkSession, folder: str) -> DataFrame:
 def exclusion_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Which rule removed whose rows. The rows themselves are written to ``excluded_stints``."""
     raw = raw_stints(spark, folder)
-    judged = checkpoint(judge_rows(raw, keep=raw.columns))
-    excluded = judged.where(F.isnotnull(RULE_NUMBER))
-    write_table(excluded, output_folder(spark, out), "excluded_stints")
-    return audit.exclusion_ledger(judged)
+    return audit.exclusion_ledger(judge_rows(raw, keep=raw.columns), output_folder(spark, out))
 
 
 def exclusion_bias(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +31,8 @@ def exclusion_bias(spark: SparkSession, folder: str) -> DataFrame:
 
 def correction_differences(spark: SparkSession, folder: str) -> DataFrame:
     """The stints that the corrections add, remove or change."""
-    raw = raw_stints(spark, folder, c.STANDARD_COLUMNS[-1])
+    # No correction touches the optional columns or the facility details.
+    raw = raw_stints(spark, folder, c.REQUIRED_COLUMNS[-1])
     corrected = clean_histories(raw, corrections=ALL_CORRECTIONS)
     return audit.correction_differences(clean_histories(raw).rows(), corrected.rows())
 

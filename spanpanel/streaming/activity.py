@@ -30,7 +30,7 @@ def daily_bookings(raw: DataFrame, out: str) -> StreamJob:
         counts = events.select(c.FACILITY, date_of("at"), arrived, 1 - arrived)
         counts = counts.toDF(*key, "arrivals", "departures")
         if table.version():
-            counts = counts.unionByName(keep_groups(table.read(), counts, key))
+            counts = counts.unionByName(table.read(only=counts.select(*key)))
         totals = (F.sum(name).alias(name) for name in ("arrivals", "departures"))
         table.merge(counts.groupBy(*key).agg(*totals), progress)
 

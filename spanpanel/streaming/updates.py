@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.functions.clock import minute_number
-from spanpanel.operators.joins import keep_groups
 from spanpanel.plans.bookings import booking_rows, collapse_versions
 from spanpanel.plans.releases import UPDATE_ORDER
 from spanpanel.sources.tables import Stamp
@@ -42,8 +41,7 @@ def custody_roster(raw: DataFrame, updates: DataFrame, out: str) -> StreamJob:
         if bookings.progress() != progress:
             _upsert(bookings, batch, [c.BOOK_OUT], progress)
         touched = batch.select(c.PERSON).distinct()
-        held = _held(keep_groups(bookings.read(), touched, [c.PERSON]))
-        roster.merge(held, progress, clear=touched)
+        roster.merge(_held(bookings.read(only=touched)), progress, clear=touched)
 
     return StreamJob(_deciding_updates(updates, c.BOOK_OUT), roster, store, out)
 
