@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spanpanel.functions.names import ColumnOrName
 from spanpanel.operators import graph_blocks
 from spanpanel.operators.dedupe import keep_first
+from spanpanel.operators.joins import lookup
 from spanpanel.session import max_block_edges
 from spanpanel.sources.checkpoints import checkpoint, counted_checkpoint
 
@@ -88,7 +89,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rooted = merged.join(stars.toDF("into", "root"), "into", "left")
         stars = checkpoint(rooted.select("node", F.coalesce("root", "into").alias("root")))
     names = stars.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return stars.join(checkpoint(names), "root").drop("root")
+    return lookup(stars, names, ["root"]).drop("root")
 
 
 def earliest_arrivals(contacts: DataFrame, starts: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def earliest_arrivals(contacts: DataFrame, starts: DataFrame) -> DataFrame:
 
     def beside_sources(rows: DataFrame, known: DataFrame) -> DataFrame:
         sources = known.drop("source").toDF("source", "source_time", "source_hops")
-        return rows.join(sources, "source", "left")
+        return lookup(rows, sources, ["source"])
 
     def earliest(offers: DataFrame) -> DataFrame:
         return checkpoint(keep_first(starts.union(offers), ["node"], ["time", "source", "hops"]))
@@ -118,7 +119,7 @@ def earliest_arrivals(contacts: DataFrame, starts: DataFrame) -> DataFrame:
         deadlines = reached.select("node", F.col("time").alias("deadline"))
         in_time = F.isnull("deadline") | (F.col("time") <= F.col("deadline"))
         contacts, count = counted_checkpoint(
-            contacts.join(deadlines, "node", "left").where(in_time).drop("deadline")
+            lookup(contacts, deadlines, ["node"]).where(in_time).drop("deadline")
         )
         blocks = _block_count(contacts, count)
         by_block = beside_sources(contacts, starts if blocks == 1 else reached).groupBy(

@@ -13,18 +13,14 @@ from spanpanel.sources.checkpoints import checkpoint
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, among which any key may be hot, with a ``table`` that is unique in ``on``.
 
-    The table is broadcast if its size is within the session's broadcast threshold. Beyond that it
-    is checkpointed and shuffled: adaptive execution splits a hot key only if both sides of the
-    join come straight from a shuffle, which a freshly aggregated table does not.
+    The table is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Where the
+    size of its input does not show that, it is checkpointed and measured, so ``rows`` are never
+    shuffled for an aggregate that turns out small. A large table gets a shuffle join, in which
+    adaptive execution splits hot keys. It could not do that next to a fresh aggregate.
     """
-    side = F.broadcast(table) if fits_broadcast(table) else checkpoint(table)
-    return rows.join(side, list(on), how)
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size for ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = df._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    if not _fits_broadcast(table):
+        table = checkpoint(table)
+    return rows.join(F.broadcast(table) if _fits_broadcast(table) else table, list(on), how)
 
 
 def enrich(
@@ -43,3 +39,8 @@ def keep_groups(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
 def exclude_groups(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``. A null key never occurs."""
     return lookup(rows, unwanted.select(*on).distinct(), on, "left_anti")
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

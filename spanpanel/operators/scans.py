@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spanpanel.functions.names import ColumnOrName
+from spanpanel.operators.joins import lookup
 from spanpanel.operators.measures import SLICE_POSITION, SLICE_ROWS, Measure
-from spanpanel.session import max_group_rows, shuffle_partitions
-from spanpanel.sources.checkpoints import counted_checkpoint
+from spanpanel.session import shuffle_partitions
+from spanpanel.sources.checkpoints import checkpoint, counted_checkpoint
 
 _GROUP = "_group"
 _SLICE = "_slice"
@@ -34,13 +35,10 @@ class Scan:
         """Add measures that need no order to groups of any size: aggregate, then join back."""
         keyed = self._keyed(df)
         summaries = keyed.groupBy(_GROUP).agg(*self._folds(F.lit(0)))
-        totals, groups = counted_checkpoint(
-            summaries.withColumns(self._carries(Window.partitionBy(_GROUP).orderBy(_GROUP)))
-        )
-        if groups <= max_group_rows(df.sparkSession):
-            totals = F.broadcast(totals)
+        totals = summaries.withColumns(self._carries(Window.partitionBy(_GROUP).orderBy(_GROUP)))
         results = {name: F.col(_summary(name)) for name in self.measures}
-        return keyed.join(totals, _GROUP).withColumns(results).drop(*self._helpers())
+        joined = lookup(keyed, checkpoint(totals), [_GROUP], "inner")
+        return joined.withColumns(results).drop(*self._helpers())
 
     def over_slices(self, df: DataFrame) -> tuple[DataFrame, int]:
         """Add the measures to groups of any size, and count the rows on the way.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
@@ -89,7 +89,5 @@ def workbook_inventory(files: DataFrame) -> DataFrame:
 
 
 def _report(rejected: DataFrame, out: str, name: str) -> None:
-    seen = Observation()
-    write_table(rejected.observe(seen, F.count("*").alias("workbooks")), out, name)
-    if count := seen.get["workbooks"]:
+    if count := write_table(rejected, out, name).count():
         log.warning("Rejected %d workbooks; the reasons are in %s", count, table_path(out, name))

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from spanpanel.sources.tables import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("checkpoint_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -31,13 +37,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, now, and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` now into a Parquet table that lasts until the application or its scope ends.
+
+    ``DataFrame.checkpoint`` would keep the size estimate of the plan that it replaces. Joins
+    multiply such estimates, so in a loop they grow without bound. A table has its true size, and
+    can be read column by column.
+    """
+    spark, scope = df.sparkSession, _scope.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "checkpoint")
+    df.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    if not scope:
+        system, path = locate(spark, folder)
+        system.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
-    """A checkpoint of ``df`` and its number of rows, from a single job."""
-    seen = Observation()
-    saved = checkpoint(df.observe(seen, F.count("*").alias("rows")))
-    return saved, seen.get["rows"]
+    """A checkpoint of ``df`` and its number of rows."""
+    saved = checkpoint(df)
+    return saved, saved.count()
+
+
+@contextmanager
+def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the checkpoints of a block in a new folder, and remove that when the block ends."""
+    folder = new_folder(spark, "checkpoints")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        system, path = locate(spark, folder)
+        system.delete(path, True)

@@ -35,7 +35,7 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 def list_tables(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the tables in ``folder``, finished or not."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     entries = (status.getPath().getName() for status in system.listStatus(path))
@@ -44,7 +44,7 @@ def list_tables(spark: SparkSession, folder: str) -> list[str]:
 
 def write_stamp(spark: SparkSession, folder: str, name: str, stamp: Stamp | None) -> None:
     """Mark a written table as complete, or withdraw that mark with ``None``."""
-    system, path = _locate(spark, f"{table_path(folder, name)}/{STAMP_FILE}")
+    system, path = locate(spark, f"{table_path(folder, name)}/{STAMP_FILE}")
     stream = system.create(path, True)
     try:
         stream.write(json.dumps(stamp).encode())
@@ -54,7 +54,7 @@ def write_stamp(spark: SparkSession, folder: str, name: str, stamp: Stamp | None
 
 def read_stamp(spark: SparkSession, folder: str, name: str) -> Stamp | None:
     """A table's stamp; ``None`` if it has none or its writer stopped in the middle of it."""
-    system, path = _locate(spark, f"{table_path(folder, name)}/{STAMP_FILE}")
+    system, path = locate(spark, f"{table_path(folder, name)}/{STAMP_FILE}")
     if not system.exists(path):
         return None
     stream = system.open(path)
@@ -66,7 +66,7 @@ def read_stamp(spark: SparkSession, folder: str, name: str) -> Stamp | None:
         stream.close()
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path for ``location``, so that any store Spark reads will do."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from spanpanel.functions.cells import ANY_TEXT, cell_as, whole_number
 from spanpanel.functions.clock import parse_iso_time
 from spanpanel.functions.names import quoted
+from spanpanel.operators.joins import lookup
 from spanpanel.operators.schema import SchemaError
 from spanpanel.session import shuffle_partitions
 from spanpanel.sources import xlsx
@@ -133,7 +134,7 @@ class Workbooks:
             for index, name in enumerate(names)
         }
         return (
-            self.rows.join(located.select(*SHEET_KEY, *by_type), list(SHEET_KEY))
+            lookup(self.rows, located.select(*SHEET_KEY, *by_type), SHEET_KEY, "inner")
             .withColumns({target: values(target) for target in by_type})
             .selectExpr(*ROW_KEY, *(picked[name] for name in types))
         )
@@ -206,7 +207,7 @@ class Workbooks:
 
         wanted = sheets.select(*SHEET_KEY, "sheet_count", F.transform(names, locate).alias("at"))
         kind, text = _cell_at(F.col("place"))
-        cells = self.rows.join(wanted, list(SHEET_KEY)).select("*", F.inline("at"))
+        cells = lookup(self.rows, wanted, SHEET_KEY, "inner").select("*", F.inline("at"))
         cells = cells.where(kind.isin(TEXT, NUMBER, TEMPORAL))
         sheet_type = (
             F.when(F.bool_and(kind == TEMPORAL), "temporal")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanpanel.functions.names import ddl
+from spanpanel.sources.checkpoints import checkpoint_scope
 from spanpanel.sources.tables import Stamp, table_path, write_table
 from spanpanel.sources.versioned import VersionedTable
 
@@ -92,7 +93,8 @@ class StreamJob:
         write_table(batch, self.folder, "batch")
         if self.table.progress().get("batch", -1) < batch_id:
             reader = self.changes.sparkSession.read.schema(batch.schema)
-            self.apply(reader.parquet(table_path(self.folder, "batch")), {"batch": batch_id})
+            with checkpoint_scope(self.changes.sparkSession):
+                self.apply(reader.parquet(table_path(self.folder, "batch")), {"batch": batch_id})
 
 
 @contextmanager

@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 from spanpanel.session import session_builder
 from tests.support.messy import write_messy_tables
 
-# Tests run many short plans, on which the optimizing compiler costs more than it saves.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Hundreds of plans generate more code than the JVM keeps compiled by default.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

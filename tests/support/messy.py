@@ -62,7 +62,7 @@ def write_messy_tables(folder: Path, seed: int, persons: int = 500) -> None:
     """Write an extract, a retyped one, updates and a facility list to ``folder``."""
     random = Random(seed)
     names = [SHARED_PERSON if n % 20 == 0 else f"P{n}" for n in range(persons)]
-    raw = [row for name in names for row in _history(random, name)]
+    raw = [row for name in [*names, "p1", "P2 "] for row in _history(random, name)]
     random.shuffle(raw)
     add_file(folder, "raw_stints", arrow(raw, c.RAW_STINT_TYPES))
     add_file(folder, "stint_updates", arrow(_updates(random, raw), c.UPDATE_TYPES))

@@ -76,6 +76,14 @@ def test_lookups_broadcast_only_what_is_small(spark, setting, tmp_path):
     assert tuples(enriched, "id", "v", "v_right") == [(2, "own", "new"), (3, "own", None)]
 
 
+def test_an_aggregate_is_measured_before_it_is_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 3)
+    counts = rows.groupBy("key").count()
+    assert "Broadcast" in plan_of(joins.lookup(rows, counts, ["key"]))
+    assert "Broadcast" not in plan_of(joins.lookup(rows, rows.groupBy("id").count(), ["id"]))
+
+
 def test_null_keys_are_never_excluded(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
     unwanted = rows.where("k IS DISTINCT FROM 'b'")

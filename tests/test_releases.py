@@ -59,7 +59,14 @@ def test_a_refreshed_panel_equals_one_built_anew(spark, messy, tmp_path, monkeyp
         PanelStore(raw, facilities, str(tmp_path / "store"), ALL_CORRECTIONS)
 
 
-def test_moved_bounds_reach_untouched_persons_without_cleaning_them(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("max_patched", "expanded"),
+    [(3, {"new", "early", "open"}), (2, {"new", "early", "open", "inside"})],
+)
+def test_moved_bounds_reach_untouched_persons_without_cleaning_them(
+    spark, tmp_path, monkeypatch, max_patched, expanded
+):
+    monkeypatch.setattr(refresh, "MAX_PATCHED_PERSONS", max_patched)
     rows = [
         stint("early", "FA", "01-01", "01-05"),
         stint("inside", "FA", "01-06", "01-07"),
@@ -82,4 +89,4 @@ def test_moved_bounds_reach_untouched_persons_without_cleaning_them(spark, tmp_p
         return set(load(tmp_path / table, "version-000000002")[c.PERSON].to_pylist())
 
     assert rewritten("clean_stints") == {"new"}
-    assert rewritten("daily_panel") == {"new", "early", "open"}
+    assert rewritten("daily_panel") == expanded

@@ -1,12 +1,14 @@
 """Checkpoint folders, stamps and versioned tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spanpanel.sources.checkpoints import new_folder, shared_folder
+from spanpanel.sources.checkpoints import checkpoint, checkpoint_scope, new_folder, shared_folder
 from spanpanel.sources.tables import STAMP_FILE, read_stamp, write_stamp, write_table
 from spanpanel.sources.versioned import AppendedTable, KeyedTable
 from tests.support.compare import tuples
@@ -22,6 +24,15 @@ def test_new_folders_lie_on_shared_storage(spark):
     assert new_folder(spark, "x") != new_folder(spark, "x")
 
 
+def test_a_scope_removes_only_its_own_checkpoints(spark):
+    outside = checkpoint(spark.range(3))
+    with checkpoint_scope(spark):
+        inside = Path(urlparse(checkpoint(spark.range(3)).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -48,6 +59,8 @@ def test_batches_replace_and_clear_keys(spark, pairs, tmp_path, max_batches):
     table.merge(pairs(), {"step": 4}, clear=pairs(("c", 0)))
     reopened = KeyedTable(spark, str(tmp_path), ["k"])
     assert tuples(reopened.read()) == [("b", 4), ("d", 1), ("e", 3), ("e", 3)]
+    wanted = pairs(("a", 0), ("b", 0), ("d", 0)).select("k")
+    assert tuples(reopened.read(only=wanted)) == [("b", 4), ("d", 1)]
     assert reopened.progress() == {"step": 4}
 
 
