@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from spanpanel.functions.names import ColumnOrName
 from spanpanel.operators.joins import lookup
 from spanpanel.operators.measures import SLICE_POSITION, SLICE_ROWS, Measure
-from spanpanel.session import shuffle_partitions
 from spanpanel.sources.checkpoints import checkpoint, counted_checkpoint
 
 _GROUP = "_group"
@@ -40,17 +39,16 @@ class Scan:
         joined = lookup(keyed, checkpoint(totals), [_GROUP], "inner")
         return joined.withColumns(results).drop(*self._helpers())
 
-    def over_slices(self, df: DataFrame) -> tuple[DataFrame, int]:
-        """Add the measures to groups of any size, and count the rows on the way.
+    def over_slices(self, df: DataFrame, width: int) -> tuple[DataFrame, int]:
+        """Add the measures to groups of any size, cut into ``width`` slices, and count the rows.
 
         Every slice is windowed on its own. Only a group that crosses a cut needs mending, and a
-        slice has at most two of those, so what is broadcast is bounded by the shuffle width.
+        slice has at most two of those, so what is broadcast is bounded by twice the width.
         """
         window = self._window(_SLICE)
         local = {_local(name): m.over(m.value, window) for name, m in self.measures.items()}
-        rows, count = counted_checkpoint(
-            self._cut(df).withColumns({SLICE_POSITION: F.row_number().over(window), **local})
-        )
+        local[SLICE_POSITION] = F.row_number().over(window)
+        rows, count = counted_checkpoint(self._cut(df, width).withColumns(local))
         rows = self._keyed(rows)
         slices = Window.partitionBy(_GROUP)
         crossings = (
@@ -73,25 +71,24 @@ class Scan:
         """One row per group. Each group must fit a task."""
         return self._fold_rows(df).withColumnsRenamed({_summary(n): n for n in self.measures})
 
-    def reduce_slices(self, df: DataFrame) -> DataFrame:
+    def reduce_slices(self, df: DataFrame, width: int) -> DataFrame:
         """One row per group of any size: fold each slice, then fold the slices."""
         again = [
             measure.fold(F.col(_summary(name)), F.col(_SLICE)).alias(name)
             for name, measure in self.measures.items()
         ]
-        return self._fold_rows(self._cut(df), _SLICE).groupBy(*self.group).agg(*again)
+        return self._fold_rows(self._cut(df, width), _SLICE).groupBy(*self.group).agg(*again)
 
     def _fold_rows(self, df: DataFrame, *outer: str) -> DataFrame:
         numbered = df.withColumn(SLICE_POSITION, F.row_number().over(self._window(*outer)))
         return numbered.groupBy(*outer, *self.group).agg(*self._folds(F.col(SLICE_POSITION)))
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def _cut(self, df: DataFrame, width: int) -> DataFrame:
         """Number consecutive slices of about equal size, and give each its own partition.
 
         The input partition breaks ties, so that a mass of equal rows is spread out too. Unlike a
         random salt it is the same when a lost task runs again.
         """
-        width = shuffle_partitions(df.sparkSession)
         return (
             df.withColumn(_SLICE, F.spark_partition_id())
             .repartitionByRange(width, *self.group, *self.order, _SLICE)

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from spanpanel.functions.names import ColumnOrName
 from spanpanel.operators.measures import Measure, any_row
 from spanpanel.operators.scans import Scan
-from spanpanel.session import max_group_rows
-from spanpanel.sources.checkpoints import checkpoint
+from spanpanel.session import max_group_rows, shuffle_partitions
+from spanpanel.sources.checkpoints import checkpoint, counted_checkpoint
 
 # With more oversize groups than this, none is singled out and all rows are scanned in slices.
 MAX_SINGLED_OUT = 2000
@@ -34,6 +34,7 @@ class Timelines:
         keys: the columns that identify a group.
         ordinary: frames whose groups each fit a task.
         oversize: the rows of all other groups, if there are any.
+        oversize_rows: how many those were when last counted.
         verdict: if set, ``exclude`` writes its label to this column instead of dropping rows.
         set_aside: labelled rows of oversize groups, which later scans no longer carry along.
         partitioned: whether Spark knows the ordinary frames to be partitioned by ``keys``.
@@ -42,6 +43,7 @@ class Timelines:
     keys: tuple[str, ...]
     ordinary: tuple[DataFrame, ...]
     oversize: DataFrame | None = None
+    oversize_rows: int = 0
     verdict: str | None = None
     set_aside: tuple[DataFrame, ...] = ()
     partitioned: bool = True
@@ -53,7 +55,7 @@ class Timelines:
         if is_oversize is None:
             return cls(keys, (df.repartition(*keys),))
         ordinary = df.where(~is_oversize).repartition(*keys)
-        return cls(keys, (ordinary,), checkpoint(df.where(is_oversize)))
+        return cls(keys, (ordinary,), *counted_checkpoint(df.where(is_oversize)))
 
     @property
     def schema(self) -> StructType:
@@ -128,7 +130,7 @@ class Timelines:
         scan = self._scan(measures, within, order)
         parts = [scan.reduce_whole_groups(df) for df in self._by_keys()]
         if self.oversize is not None:
-            parts.append(scan.reduce_slices(self.oversize))
+            parts.append(scan.reduce_slices(self.oversize, self._slices()))
         return reduce(lambda left, right: left.unionByName(right), parts)
 
     def recording_exclusions(self, verdict: str) -> Timelines:
@@ -149,6 +151,11 @@ class Timelines:
     def _by_keys(self) -> list[DataFrame]:
         return [df if self.partitioned else df.repartition(*self.keys) for df in self.ordinary]
 
+    def _slices(self) -> int:
+        """Enough slices to stay well under the group limit, as far as the shuffle width allows."""
+        spark = self.oversize.sparkSession
+        return min(shuffle_partitions(spark), 4 * self.oversize_rows // max_group_rows(spark))
+
     def _scan(
         self, measures: Mapping[str, Measure], within: Sequence[str], order: Sequence[ColumnOrName]
     ) -> Scan:
@@ -161,9 +168,9 @@ class Timelines:
         if self.verdict is not None:
             set_aside += (live.where(F.isnotnull(self.verdict)),)
             live = live.where(F.isnull(self.verdict))
-        scanned, count = scan.over_slices(live)
+        scanned, count = scan.over_slices(live, self._slices())
         if count > max_group_rows(scanned.sparkSession):
-            return replace(self, oversize=scanned, set_aside=set_aside)
+            return replace(self, oversize=scanned, oversize_rows=count, set_aside=set_aside)
         rest = (scanned.repartition(*self.keys),) if count else ()
         return replace(self, ordinary=self.ordinary + rest, oversize=None, set_aside=set_aside)
 

@@ -9,13 +9,18 @@ from spanpanel.analytics import audit, repairs
 from spanpanel.corrections import ALL_CORRECTIONS
 from spanpanel.plans.cleaning.job import clean_histories, judge_rows
 from spanpanel.plans.panel import owned_days
-from spanpanel.queries.inputs import clean_columns, output_folder, raw_stints, stints_and_period
+from spanpanel.queries.inputs import (
+    clean_columns,
+    cleaning_input,
+    output_folder,
+    raw_stints,
+    stints_and_period,
+)
 
 
 def cleaning_attrition(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and persons that each of the fourteen cleaning rules removes."""
-    raw = raw_stints(spark, folder, c.REQUIRED_COLUMNS[-1])
-    return audit.cleaning_attrition(judge_rows(raw, keep=[c.PERSON]))
+    return audit.cleaning_attrition(judge_rows(cleaning_input(spark, folder), keep=[c.PERSON]))
 
 
 def exclusion_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -32,7 +37,7 @@ def exclusion_bias(spark: SparkSession, folder: str) -> DataFrame:
 def correction_differences(spark: SparkSession, folder: str) -> DataFrame:
     """The stints that the corrections add, remove or change."""
     # No correction touches the optional columns or the facility details.
-    raw = raw_stints(spark, folder, c.REQUIRED_COLUMNS[-1])
+    raw = cleaning_input(spark, folder, *c.REQUIRED_COLUMNS)
     corrected = clean_histories(raw, corrections=ALL_CORRECTIONS)
     return audit.correction_differences(clean_histories(raw).rows(), corrected.rows())
 
@@ -54,9 +59,9 @@ def double_counted_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """How many values of each column cleaning fills in, erases or replaces."""
-    return repairs.cleaning_repairs(raw_stints(spark, folder, c.REQUIRED_COLUMNS[-1]))
+    return repairs.cleaning_repairs(cleaning_input(spark, folder, *repairs.REPAIRED_COLUMNS))
 
 
 def merged_stay_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stays that were merged across a transfer, and the days that this adds to them."""
-    return repairs.merged_stay_gaps(raw_stints(spark, folder, c.REQUIRED_COLUMNS[-1]))
+    return repairs.merged_stay_gaps(cleaning_input(spark, folder))

@@ -8,7 +8,7 @@ from spanpanel import columns as c
 from spanpanel.corrections import ALL_CORRECTIONS, NO_CORRECTIONS, Corrections
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.cleaning import details, job, screening, sequencing, stays
-from spanpanel.queries.inputs import output_folder, raw_stints, written_clean_stints
+from spanpanel.queries.inputs import cleaning_input, output_folder, raw_stints, written_clean_stints
 
 CLEAN_COLUMNS = (*c.STANDARD_COLUMNS, *job.ADDED_COLUMNS)
 
@@ -59,7 +59,7 @@ def clean_stints_corrected(spark: SparkSession, folder: str, out: str | None = N
 
 
 def _screened(spark: SparkSession, folder: str) -> Timelines:
-    return screening.screen(job.raw_histories(raw_stints(spark, folder, c.STANDARD_COLUMNS[-1])))
+    return screening.screen(job.raw_histories(cleaning_input(spark, folder, *c.STANDARD_COLUMNS)))
 
 
 def _numbered(spark: SparkSession, folder: str) -> Timelines:

@@ -41,5 +41,12 @@ def definition(
     return Template(f"WITH {steps}\nSELECT * FROM {name}").substitute(asdict(corrections) | dates)
 
 
+def over_updated_extract(sql: str) -> str:
+    """The statement ``sql`` with all updates applied to the raw stints that it reads."""
+    return f"""
+        WITH updated AS ({definition("updated_extract")})
+        FROM (WITH raw_stints AS (FROM updated) FROM ({sql}))"""
+
+
 def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.corrections import NO_CORRECTIONS, Corrections
@@ -24,14 +25,21 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
     return out or new_folder(spark, "output")
 
 
-def raw_stints(spark: SparkSession, folder: str, through: str | None = None) -> DataFrame:
-    """The base extract, or only its leading columns ``through`` the one named.
+def raw_stints(spark: SparkSession, folder: str) -> DataFrame:
+    """The base extract."""
+    return read_table(spark, folder, "raw_stints")
 
-    Cleaning settles ties between versions of a booking column by column, so leaving out trailing
-    columns saves reading and shuffling them without changing any value of the others.
+
+def cleaning_input(spark: SparkSession, folder: str, *wanted: str) -> DataFrame:
+    """As much of the base extract as it takes to clean the ``wanted`` columns.
+
+    No rule reads beyond the birth year, and ties between versions of a booking are settled column
+    by column. So trailing columns that nobody asks for need not be read or shuffled.
     """
-    raw = read_table(spark, folder, "raw_stints")
-    return select_columns(raw, c.raw_columns_through(through)) if through else raw
+    last = [name for name in c.STANDARD_COLUMNS if name in ("birth_year", *wanted)][-1]
+    raw = select_columns(raw_stints(spark, folder), c.raw_columns_through(last))
+    unread = c.REQUIRED_COLUMNS[len(raw.columns) :]
+    return raw.withColumns({name: F.lit(None).cast(c.RAW_STINT_TYPES[name]) for name in unread})
 
 
 def facilities(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +49,8 @@ def facilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_columns(spark: SparkSession, folder: str, *names: str) -> Timelines:
     """The person and the named columns of clean stints, cleaning no more than these need."""
-    last = [name for name in c.STANDARD_COLUMNS if name in (*c.REQUIRED_COLUMNS, *names)][-1]
     directory = facilities(spark, folder) if set(names) & set(c.FACILITY_DETAILS) else None
-    stints = clean_histories(raw_stints(spark, folder, last), directory)
+    stints = clean_histories(cleaning_input(spark, folder, *names), directory)
     return stints.select(*dict.fromkeys((c.PERSON, *names)))
 
 

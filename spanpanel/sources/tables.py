@@ -15,7 +15,7 @@ STAMP_FILE = "_STAMP"
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in ``folder``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

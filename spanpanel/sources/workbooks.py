@@ -24,7 +24,6 @@ from spanpanel.functions.clock import parse_iso_time
 from spanpanel.functions.names import quoted
 from spanpanel.operators.joins import lookup
 from spanpanel.operators.schema import SchemaError
-from spanpanel.session import shuffle_partitions
 from spanpanel.sources import xlsx
 from spanpanel.sources.checkpoints import checkpoint
 from spanpanel.sources.xlsx import NUMBER, TEMPORAL, TEXT
@@ -92,8 +91,7 @@ class Workbooks:
         """Decode a table of workbooks. The blocks of a large file are parsed by many tasks."""
         unpack = partial(xlsx.unpack, max_sheets=layout.max_sheets, block_bytes=block_bytes)
         blocks = _flat_map(files.select("workbook_id", "content"), unpack, _BLOCK_FIELDS, 16)
-        width = shuffle_partitions(files.sparkSession)
-        blocks = blocks.repartition(width, *SHEET_KEY, "rows_before")
+        blocks = blocks.repartition(*SHEET_KEY, "rows_before")
         decoded = checkpoint(_flat_map(blocks, xlsx.parse, _ROW_FIELDS, 2000))
         rows = decoded.where(F.col("sheet_row") > layout.header_row).drop("error")
         return cls(layout, rows, checkpoint(_judge_sheets(decoded, layout)))
@@ -168,15 +166,11 @@ class Workbooks:
     def type_clashes(self) -> DataFrame:
         """The columns whose type differs between the sheets of one congruent workbook."""
         congruent = self.sheets.where(F.col("status").isin(ACCEPTED, "missing_header"))
+        by_sheet = F.map_from_entries(F.collect_list(F.struct("sheet_number", "sheet_type")))
         columns = (
             self._sheet_types(congruent, F.array_distinct(F.array_compact("names")))
             .groupBy("workbook_id", "column_name", "sheet_count")
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("sheet_number", "sheet_type"))).alias(
-                    "by_sheet"
-                ),
-                F.sum("undatable").alias("undatable"),
-            )
+            .agg(by_sheet.alias("by_sheet"), F.sum("undatable").alias("undatable"))
         )
         seen = F.array_distinct(F.map_values("by_sheet"))
         in_order = F.transform(

@@ -14,7 +14,7 @@ from spanpanel.models.hazard import TERMS, fit_logistic
 from spanpanel.queries import inputs, models
 from spanpanel.queries.definitions import definition
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.rows import frame, stint
+from tests.support.rows import FACILITIES, at, frame, stint
 
 COMPLETED = f"""
     SELECT {c.PERSON} AS person, {c.FACILITY} AS facility, {c.BOOK_IN} AS book_in,
@@ -131,6 +131,23 @@ def test_predictions_are_finite_on_odd_rows(spark, messy, model):
     assert len(predictions) and np.isfinite(predictions).all()
 
 
+def test_a_planted_signal_is_found_for_held_out_persons(spark):
+    kinds = [("FA", "01-20", "Removed"), ("FB", "01-01 02:00", "Released")]
+    rows = [
+        stint(f"{code}{n}", code, "01-01", end, stay_release_reason=reason if n % 9 else None)
+        for code, end, reason in kinds
+        for n in range(100)
+    ]
+    rows += [stint(None, "FB", "01-01", "09-01"), stint("no start", "FA", None, None)]
+    raw, facilities = frame(spark, rows), frame(spark, FACILITIES, c.FACILITY_TYPES)
+    lengths = as_pandas(prediction.predict_stint_lengths(raw, facilities))
+    assert len(lengths) > 20
+    np.testing.assert_allclose(lengths["predicted_log_hours"], lengths["log_hours"], atol=0.05)
+    stays = as_pandas(prediction.predict_removals(raw, facilities))
+    assert stays["removed"].isna().sum() == 24
+    assert ((stays["removal_probability"] > 0.5) == stays[c.PERSON].str.startswith("FA")).all()
+
+
 def test_clusters_are_tight_and_stable(spark, folder):
     found = as_pandas(models.facility_clusters(spark, folder)).set_index(c.FACILITY).sort_index()
     exact = f"""
@@ -154,6 +171,15 @@ def test_there_are_no_more_clusters_than_distinct_facilities(spark):
     assert tuples(found, c.FACILITY, "cluster_id") == [("FA", 1), ("FB", 2), ("FC", 1)]
 
 
+def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
+    mondays = [at("01-01") + timedelta(weeks=week) for week in range(12)]
+    arrivals = [("A", "FA"), ("A", "FA"), ("B", "FA"), ("C", "FB"), (None, "FB"), ("D", "")]
+    rows = [dict(zip(c.BOOKING_KEY, (*who, monday))) for monday in mondays for who in arrivals]
+    found = as_pandas(forecast.arrival_forecast(frame(spark, rows)))
+    assert (len(found), found["arrivals"].sum()) == (2 * 28, 4 * 3)
+    np.testing.assert_allclose(found["forecast_arrivals"], found["arrivals"])
+
+
 def test_the_forecast_beats_repeating_last_week_and_is_blind(spark, sample):
     daily = f"""
         SELECT facility, book_in::DATE AS day, count(*) AS n

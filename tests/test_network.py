@@ -83,13 +83,13 @@ def test_large_blocks_are_solved_by_sweeps(monkeypatch):
     assert list(values["value"]) == pytest.approx([2, 2], 1e-12)
 
 
-def test_feeder_systems(spark, sample):
-    flows, mains = flows_in(sample), {}
+def test_feeder_systems(spark, folder):
+    flows, mains = flows_in(folder), {}
     for origin, destination in sorted(flows, key=lambda pair: (-flows[pair], pair)):
         mains.setdefault(origin, destination)
     systems = components([*mains.items(), *([destination] for _, destination in flows)])
     expected = [(code, mains.get(code), *systems[code]) for code in sorted(systems)]
-    assert tuples(network.feeder_systems(spark, sample)) == expected
+    assert tuples(network.feeder_systems(spark, folder)) == expected
 
 
 @pytest.mark.parametrize("edges_per_block", [1_000_000, 40])

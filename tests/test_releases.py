@@ -11,11 +11,11 @@ from spanpanel.plans import refresh
 from spanpanel.plans.refresh import PanelStore
 from spanpanel.plans.releases import upsert_releases
 from spanpanel.queries import inputs
-from spanpanel.queries.definitions import definition
+from spanpanel.queries.definitions import definition, over_updated_extract
 from spanpanel.sources.tables import read_table
 from spanpanel.sources.versioned import KeyedTable
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.rows import FACILITIES, add_file, frame, load, stint
+from tests.support.rows import FACILITIES, frame, load, stint
 
 
 def fail(*_, **__):
@@ -41,8 +41,6 @@ def test_releases_may_come_in_pieces_out_of_order_and_again(spark, messy, tmp_pa
 
 
 def test_a_refreshed_panel_equals_one_built_anew(spark, messy, tmp_path, monkeypatch):
-    add_file(tmp_path, "raw_stints", run_sql(messy, definition("updated_extract")))
-    add_file(tmp_path, "facility_list", load(messy, "facility_list"))
     updates = read_table(spark, messy, "stint_updates")
     raw, facilities = inputs.raw_stints(spark, messy), inputs.facilities(spark, messy)
     store = PanelStore(raw, facilities, str(tmp_path / "store"))
@@ -53,8 +51,9 @@ def test_a_refreshed_panel_equals_one_built_anew(spark, messy, tmp_path, monkeyp
     store.refresh(updates.where("update_id % 2 = 1"))
 
     monkeypatch.setattr(refresh, "clean_stints", fail)
-    assert_same_rows(store.refresh(updates), run_sql(tmp_path, definition("daily_panel")))
-    assert_same_rows(store.clean.read(), run_sql(tmp_path, definition("clean_stints")))
+    stored = {"daily_panel": store.refresh(updates), "clean_stints": store.clean.read()}
+    for name, table in stored.items():
+        assert_same_rows(table, run_sql(messy, over_updated_extract(definition(name))))
     with pytest.raises(ValueError, match="other corrections"):
         PanelStore(raw, facilities, str(tmp_path / "store"), ALL_CORRECTIONS)
 

@@ -32,7 +32,8 @@ def test_rows_come_back_exactly_however_they_were_stored(spark, messy, tmp_path)
     assert_same_rows(ingest.ingest_stints(delivered, str(tmp_path)), raw)
 
 
-def test_one_large_sheet_is_parsed_by_many_tasks(spark, messy):
+def test_one_large_sheet_is_parsed_by_many_tasks(spark, messy, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     raw = load(messy, "raw_stints")
     delivered = files(spark, workbook(stint_sheet(raw.to_pylist())))
     decoded = Workbooks.decode(delivered, ingest.STINT_LAYOUT, block_bytes=10_000)
