@@ -42,13 +42,13 @@ def exclusion_ledger(judged: DataFrame, out: str) -> DataFrame:
 def cleaning_attrition(judged: DataFrame) -> DataFrame:
     """Per rule, the rows that reach it, and the rows and persons that it removes."""
     every_rule = judged.sparkSession.range(1, _PAST_ALL_RULES + 1, numPartitions=1)
+    is_last_loss = F.col(RULE_NUMBER) == F.col("furthest_rule")
     per_rule = _losses(judged).groupBy(RULE_NUMBER).agg(
         F.sum("rows_removed").alias("rows_removed"),
         F.count(c.PERSON).alias("persons_affected"),
-        F.count(F.when(F.col(RULE_NUMBER) == F.col("furthest_rule"), F.col(c.PERSON))).alias(
-            "persons_lost"
-        ),
+        F.count(F.when(is_last_loss, F.col(c.PERSON))).alias("persons_lost"),
     )
+    # This window has no partitions, but sees only one row per rule.
     rows_in = F.sum("rows_removed").over(Window.orderBy(F.desc(RULE_NUMBER)))
     return (
         every_rule.select(F.col("id").cast("int").alias(RULE_NUMBER))

@@ -70,6 +70,7 @@ def co_detention_exposure(raw: DataFrame) -> DataFrame:
 def hold_room_overstays(clean: DataFrame, limits_in_hours: Sequence[int] = (12, 72)) -> DataFrame:
     """Per hold room and month, the stints longer than each limit, ranked by the first limit."""
     over = {f"over_{hours}_hours": hours * 60 for hours in limits_in_hours}
+    # Ranking follows the aggregate, so it sees one row per room and month.
     rooms_of_month = Window.partitionBy("book_in_month").orderBy(F.desc(next(iter(over))))
     return (
         bookings.completed(clean.where(F.col("type_grouped") == "Hold Room"))

@@ -103,6 +103,7 @@ def rebooking_rates(clean: DataFrame, horizons: Sequence[int] = (30, 90, 365)) -
     stays, _, last_date = _stays_and_span(clean)
     # Each stay's start and end go on one line per person, where an end looks ahead to the next
     # start. An end is never placed before its own start, so only later stays lie ahead of it.
+    # A person has at most one stay id per date, so the line is bounded by the calendar.
     end_place = F.greatest(c.STAY_START_DATE, c.STAY_END_DATE)
     marks = F.stack(F.lit(2), c.STAY_START_DATE, F.lit(False), end_place, F.lit(True))
     ahead = Window.partitionBy(c.PERSON).orderBy(*map(F.desc, ("place", c.STAY_NUMBER, "is_end")))

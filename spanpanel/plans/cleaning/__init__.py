@@ -1,6 +1,7 @@
 """From raw bookings to consistent histories.
 
 The stages run in a fixed order, because each rule sees only the survivors of earlier ones:
-``screening``, ``stays``, ``sequencing`` and ``attributes``. ``job`` puts them together. No rule
-looks beyond one person, so the whole job shuffles the bookings once.
+``screening``, ``stays``, ``sequencing`` and ``attributes``. ``job`` puts them together, and
+``rules`` names the exclusions. No rule looks beyond one person, so the whole job shuffles the
+bookings once. Columns that begin with an underscore are working values and never leave the job.
 """
