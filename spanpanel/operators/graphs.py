@@ -1,139 +1,169 @@
-"""Iterative algorithms on graphs whose nodes are strings.
+"""Iterative graph algorithms, as joins and partial aggregates over tables of nodes and edges.
 
-All three work alike. A pass hashes the edges into as many blocks as their count calls for, solves
-each block in a task, and combines the blocks with joins and aggregates. So the number of passes
-depends on what crosses between blocks, not on the length of paths. Every pass is checkpointed.
+Each runs the same way at every size, until it is done. A pass ends in a checkpoint, and one that a
+later pass has superseded is removed.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
-from pyspark import cloudpickle
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanpanel.functions.names import ColumnOrName
-from spanpanel.operators import graph_blocks
-from spanpanel.operators.dedupe import keep_first
 from spanpanel.operators.joins import lookup
-from spanpanel.session import max_block_edges
-from spanpanel.sources.checkpoints import checkpoint, counted_checkpoint
+from spanpanel.sources.checkpoints import checkpoint, checkpoint_scope, release
 
-# The helpers travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(graph_blocks)
+TOLERANCE = 1e-11
 
-_VALUES = "node string, value double"
-_ROOTS = "node string, root string"
-_ARRIVALS = "node string, time bigint, source string, hops int"
+_STEPS_PER_PASS = 8
 
 
-def solve_linear(constants: DataFrame, links: DataFrame, max_passes: int = 2000) -> DataFrame:
+def solve_linear(constants: DataFrame, links: DataFrame) -> DataFrame:
     """The ``value`` of each ``node`` that equals its ``constant`` plus what its links bring in.
 
     A link brings ``weight`` times the value of its ``source`` to its ``node``. Weights must not be
-    negative, and must leak enough for a solution to exist. This is the block Jacobi method.
+    negative, and must leak enough for a solution to exist.
+
+    A pass pushes the error of the values along the links several times. Adding up those terms
+    is plain iteration. Weighing them by least squares (reduced rank extrapolation) needs far fewer
+    passes, and is used for as long as every pass at least halves the error.
+    """
+    own = constants.select("node", "node", F.lit(0.0), F.col("constant").cast("double"))
+    terms = [F.col(f"term_{step}") for step in range(_STEPS_PER_PASS)]
+    with checkpoint_scope(links.sparkSession) as keep:
+        # Every node also links to itself, which carries its constant and its earlier terms along.
+        links = links.select("node", "source", "weight", F.lit(None).alias("constant"))
+        links = checkpoint(links.union(own))
+        state = values = checkpoint(constants.select("node", F.col("constant").alias("value")))
+        error, extrapolates = math.inf, True
+        while True:
+            state, superseded = checkpoint(_push_error(values, links)), state
+            release(superseded)
+            unsettled, products = _summarize_terms(state, terms)
+            error, before = math.sqrt(products[0, 0]), error
+            if not math.isfinite(error):
+                raise ArithmeticError("The values grow without bound: the weights do not leak.")
+            extrapolates = extrapolates and unsettled > 0 and error <= before / 2
+            shares = _least_squares_shares(products) if extrapolates else np.ones(len(terms))
+            gain = sum(term * float(share) for term, share in zip(terms, shares))
+            values = state.select("node", (F.col("value") + gain).alias("value"))
+            if not unsettled:
+                return keep(values)
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a two-column table of edges with a ``label`` that its component shares.
+
+    In a pass every node merges into the node of the lowest rank within two steps of it, so a star
+    of any size contracts at once. Ranks are hashed anew each time, so a constant share of the nodes
+    is expected to disappear per pass, whatever the shape of the graph.
     """
-    links, count = counted_checkpoint(links.select("node", "source", "weight"))
-    blocks = _block_count(links, count)
-    no_source = F.lit(None).cast("string").alias("source")
-    is_inner = _block(blocks, "node") == _block(blocks, "source")
-    fixed = links.where(is_inner).union(constants.select("node", no_source, "constant"))
-
-    def settle(terms: DataFrame) -> DataFrame:
-        by_block = terms.groupBy(_block(blocks, "node"))
-        return checkpoint(by_block.applyInPandas(graph_blocks.settle_values, _VALUES))
-
-    values = settle(fixed)
-    if blocks == 1:
-        return values
-    for _ in range(max_passes):
-        before = values.toDF("source", "before")
-        crossing = links.where(~is_inner).join(before, "source")
-        inflow = crossing.groupBy("node").agg(no_source, F.sum(F.col("weight") * F.col("before")))
-        values = settle(fixed.union(inflow))
-        change = F.abs(F.col("value") - F.col("before"))
-        moving = change > F.abs("value") * graph_blocks.TOLERANCE
-        if values.join(before.toDF("node", "before"), "node").where(moving).isEmpty():
-            return values
-    raise ArithmeticError(f"The values did not settle in {max_passes} passes.")
+    with checkpoint_scope(edges.sparkSession) as keep:
+        edges, merges = checkpoint(edges.toDF("node", "other")), []
+        while not merges or not edges.isEmpty():
+            merges.append(_lowest_within_two_steps(edges, salt=len(merges)))
+            ends = lookup(edges, merges[-1].toDF("node", "one"), ["node"], "inner")
+            ends = lookup(ends, merges[-1].toDF("other", "two"), ["other"], "inner")
+            crossing = ends.where("one != two").selectExpr("least(one, two)", "greatest(one, two)")
+            edges, superseded = checkpoint(crossing.toDF("node", "other").distinct()), edges
+            release(superseded)
+        labels = merges.pop()
+        for merged in reversed(merges):
+            onward = lookup(merged, labels.toDF("label", "final"), ["label"])
+            labels = onward.select("node", F.coalesce("final", "label").alias("label"))
+        return keep(labels)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column table of edges with its ``component`` and ``size``.
+    """Each ``node`` of a two-column table of edges with its ``component`` and that one's ``size``.
 
-    A component is named by its smallest node. In a pass every node merges into the node of the
-    lowest rank that a block connects it with. Ranks are hashed anew each time, so a constant share
-    of the nodes is expected to disappear per pass, whatever the shape of the graph.
+    A component is named by its smallest node.
     """
-    edges, count = counted_checkpoint(edges.toDF("node", "other"))
-    merges = []
-    for salt in map(F.lit, itertools.count()):
-        blocks = _block_count(edges, count)
-        ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, salt) for end in edges.columns})
-        by_block = ranked.groupBy(_block(blocks, "node", "other", salt))
-        stars = checkpoint(by_block.applyInPandas(graph_blocks.find_roots, _ROOTS))
-        if blocks == 1:
-            break
-        lowest = F.min_by("root", F.xxhash64("root", salt))
-        merges.append(checkpoint(stars.groupBy("node").agg(lowest.alias("into"))))
-        edges, count = counted_checkpoint(
-            stars.join(merges[-1], "node")
-            .join(merges[-1].toDF("root", "other"), "root")
-            .where(F.col("into") != F.col("other"))
-            .select(F.col("into").alias("node"), "other")
-            .distinct()
-        )
-    for merged in reversed(merges):
-        rooted = merged.join(stars.toDF("into", "root"), "into", "left")
-        stars = checkpoint(rooted.select("node", F.coalesce("root", "into").alias("root")))
-    names = stars.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(stars, names, ["root"]).drop("root")
+    with checkpoint_scope(edges.sparkSession) as keep:
+        labels = component_labels(edges)
+        name, size = F.min("node").alias("component"), F.count("*").alias("size")
+        named = lookup(labels, labels.groupBy("label").agg(name, size), ["label"])
+        return keep(named.drop("label"))
 
 
 def earliest_arrivals(contacts: DataFrame, starts: DataFrame) -> DataFrame:
     """When each node is first reached from ``starts`` along contacts in strict order of time.
 
-    ``contacts`` lead from a ``source`` to a ``node`` at an integer ``time``; they are read twice.
+    ``contacts`` lead from a ``source`` to a ``node`` at a ``time``; they are read in every pass.
     ``starts`` has a ``node`` and a ``time``. Returns ``node``, ``time``, the ``source`` that it is
     reached from (the smallest on a tie) and the number of ``hops``.
 
-    Each pass first discards the contacts that come after their node is known to be reached,
-    beginning with what the starts reach directly.
+    A pass follows only the contacts out of the nodes whose arrival has just changed.
+    """
+    no_source = F.lit(None).cast(contacts.schema["source"].dataType).alias("source")
+    starts = starts.select("node", "time", no_source, F.lit(0).alias("hops"))
+    with checkpoint_scope(contacts.sparkSession) as keep:
+        frontier = reached = checkpoint(starts)
+        while not frontier.isEmpty():
+            sources = frontier.selectExpr("node AS source", "time AS since", "hops + 1 AS hops")
+            offers = lookup(contacts.select("node", "time", "source"), sources, ["source"], "inner")
+            known = reached.select(*starts.columns, F.lit(True).alias("known"))
+            options = known.union(offers.where("since < time").select(*starts.columns, F.lit(False)))
+            # An offer that repeats a known arrival replaces it, as its hops are more recent.
+            best = F.min(F.struct("time", "source", "known", "hops"))
+            before = F.min(F.when(F.col("known"), F.struct("time", "source", "hops")))
+            arrival = [best[name].alias(name) for name in ("time", "source", "hops")]
+            changed = (~before.eqNullSafe(F.struct(*arrival))).alias("changed")
+            superseded, reached = reached, checkpoint(options.groupBy("node").agg(*arrival, changed))
+            release(superseded)
+            frontier = reached.where("changed")
+        return keep(reached.drop("changed"))
+
+
+def _lowest_within_two_steps(edges: DataFrame, salt: int) -> DataFrame:
+    """Each ``node`` with the ``label`` that it merges into."""
+
+    def rank(node: Column) -> Column:
+        return F.xxhash64(node, F.lit(salt))
+
+    node, other = F.col("node"), F.col("other")
+    neighbours = edges.union(edges.select(other, node))
+    lower = F.when(rank(other) < rank(node), other).otherwise(node)
+    nearest = checkpoint(neighbours.groupBy(other).agg(F.min_by(lower, rank(lower)).alias("label")))
+    lowest = F.min_by("label", rank(F.col("label"))).alias("label")
+    merged = checkpoint(lookup(neighbours, nearest, ["other"], "inner").groupBy(node).agg(lowest))
+    release(nearest)
+    return merged
+
+
+def _push_error(values: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``term_0``, by which each equation fails, and what it becomes after each further step."""
+    is_own, state = F.isnotnull("constant"), values
+    for step in range(_STEPS_PER_PASS):
+        carried = state.columns[1:]
+        term = F.col("weight") * F.col(carried[-1])
+        if step == 0:
+            term += F.when(is_own, F.col("constant") - F.col("value")).otherwise(0.0)
+        sums = [F.sum(F.when(is_own, F.col(name))).alias(name) for name in carried]
+        arriving = links.join(state.withColumnRenamed("node", "source"), "source")
+        state = arriving.groupBy("node").agg(*sums, F.sum(term).alias(f"term_{step}"))
+    return state
+
+
+def _summarize_terms(state: DataFrame, terms: list[Column]) -> tuple[int, np.ndarray]:
+    """How many nodes the last term still moves, and the inner products of all terms."""
+    moves = F.abs(terms[-1]) > TOLERANCE * F.abs(F.col("value") + sum(terms))
+    pairs = np.triu_indices(len(terms))
+    sums = (F.coalesce(F.sum(terms[i] * terms[j]), F.lit(0.0)) for i, j in zip(*pairs))
+    unsettled, *found = state.agg(F.count_if(moves), *sums).first()
+    products = np.zeros((len(terms), len(terms)))
+    products[pairs] = products.T[pairs] = found
+    return unsettled, products
+
+
+def _least_squares_shares(products: np.ndarray) -> np.ndarray:
+    """The share of each term that leaves the least error.
+
+    Adding a term to the values takes it out of the error, and puts the next term in.
     """
-    no_source = F.lit(None).cast("string").alias("source")
-    starts = checkpoint(starts.select("node", "time", no_source, F.lit(0).alias("hops")))
-    contacts = contacts.select("node", "time", "source")
-
-    def beside_sources(rows: DataFrame, known: DataFrame) -> DataFrame:
-        sources = known.drop("source").toDF("source", "source_time", "source_hops")
-        return lookup(rows, sources, ["source"])
-
-    def earliest(offers: DataFrame) -> DataFrame:
-        return checkpoint(keep_first(starts.union(offers), ["node"], ["time", "source", "hops"]))
-
-    direct = beside_sources(contacts, starts).where(F.col("source_time") < F.col("time"))
-    reached = earliest(direct.select("node", "time", "source", F.lit(1)))
-    while True:
-        deadlines = reached.select("node", F.col("time").alias("deadline"))
-        in_time = F.isnull("deadline") | (F.col("time") <= F.col("deadline"))
-        contacts, count = counted_checkpoint(
-            lookup(contacts, deadlines, ["node"]).where(in_time).drop("deadline")
-        )
-        blocks = _block_count(contacts, count)
-        by_block = beside_sources(contacts, starts if blocks == 1 else reached).groupBy(
-            _block(blocks, "source", "node", "time")
-        )
-        before = reached
-        reached = earliest(by_block.applyInPandas(graph_blocks.follow_in_time, _ARRIVALS))
-        if blocks == 1 or reached.exceptAll(before).isEmpty():
-            return reached
-
-
-def _block_count(edges: DataFrame, count: int) -> int:
-    return max(1, math.ceil(count / max_block_edges(edges.sparkSession)))
-
-
-def _block(blocks: int, *by: ColumnOrName) -> Column:
-    return F.pmod(F.xxhash64(*by), F.lit(blocks))
+    count = len(products)
+    effects = np.eye(count, count - 1) - np.eye(count, count - 1, k=-1)
+    surplus = np.linalg.lstsq(effects.T @ products @ effects, effects.T @ products[:, -1])[0]
+    return np.append(1 + surplus, 0.0)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.spanpanel.maxGroupRows"
-MAX_BLOCK_EDGES = "spark.spanpanel.maxBlockEdges"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,11 +28,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
-def max_block_edges(spark: SparkSession) -> int:
-    """The number of graph edges that one task is meant to hold in memory."""
-    return int(spark.conf.get(MAX_BLOCK_EDGES, "1000000"))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from spanpanel.sources.tables import locate
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("checkpoint_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,13 +46,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     multiply such estimates, so in a loop they grow without bound. A table has its true size, and
     can be read column by column.
     """
-    spark, scope = df.sparkSession, _scope.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "checkpoint")
-    df.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    if not scope:
-        system, path = locate(spark, folder)
-        system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _save(df, _scope.get())
 
 
 def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
@@ -58,14 +55,37 @@ def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, saved.count()
 
 
+def release(*checkpoints: DataFrame) -> None:
+    """Remove checkpoints that will not be read again, given as ``checkpoint`` returned them."""
+    for saved in checkpoints:
+        system, path = locate(saved.sparkSession, _folders.pop(saved))
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)
+
+
 @contextmanager
-def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the checkpoints of a block in a new folder, and remove that when the block ends."""
-    folder = new_folder(spark, "checkpoints")
+def checkpoint_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep the checkpoints of a block in a new folder, and remove that when the block ends.
+
+    Yields a function that checkpoints a result outside the block, so that it outlasts it.
+    """
+    folder, keep = new_folder(spark, "checkpoints"), partial(_save, scope=_scope.get())
     token = _scope.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         system, path = locate(spark, folder)
         system.delete(path, True)
+
+
+def _save(df: DataFrame, scope: str | None) -> DataFrame:
+    spark = df.sparkSession
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "checkpoint")
+    df.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    if not scope:
+        system, path = locate(spark, folder)
+        system.deleteOnExit(path)
+    saved = spark.read.schema(df.schema).parquet(folder)
+    _folders[saved] = folder
+    return saved

@@ -1,17 +1,16 @@
-"""Network queries against plain loops, with the edges in one block and in several."""
+"""Network queries against plain loops and the equations that define them."""
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
-import pandas as pd
 import pytest
 
 from spanpanel.analytics import routes
-from spanpanel.operators import graph_blocks
-from spanpanel.operators.graphs import connected_components
+from spanpanel.operators.graphs import connected_components, earliest_arrivals, solve_linear
 from spanpanel.queries import inputs, network
 from spanpanel.queries.definitions import definition
-from spanpanel.session import MAX_BLOCK_EDGES
+from spanpanel.sources.checkpoints import shared_folder
 from tests.support.compare import assert_same_rows, run_sql, tuples
 
 
@@ -36,12 +35,9 @@ def components(groups):
     return {member: (min(union), len(union)) for member, union in found.items()}
 
 
-@pytest.fixture(params=["one block", "several blocks"])
-def folder(request, messy, sample, setting):
-    if request.param == "one block":
-        return sample
-    setting(MAX_BLOCK_EDGES, 40)
-    return messy
+@pytest.fixture(params=["sample", "messy"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_transfer_rank_solves_its_equation(spark, folder):
@@ -76,11 +72,26 @@ def test_expected_moves_solve_their_equation(spark, folder):
     ]
 
 
-def test_large_blocks_are_solved_by_sweeps(monkeypatch):
-    terms = [("a", None, 1.0), ("b", None, 0.0), ("a", "b", 0.5), ("b", "a", 1.0)]
-    monkeypatch.setattr(graph_blocks, "_MAX_DENSE_NODES", 1)
-    values = graph_blocks.settle_values(pd.DataFrame(terms, columns=["node", "source", "weight"]))
-    assert list(values["value"]) == pytest.approx([2, 2], 1e-12)
+def solve(spark, constants, links):
+    return solve_linear(
+        spark.createDataFrame(constants, "node string, constant double"),
+        spark.createDataFrame(links, "node string, source string, weight double"),
+    )
+
+
+def test_a_cycle_that_hardly_leaks_is_solved(spark):
+    values = solve(spark, [("a", 1.0), ("b", 0.0)], [("a", "b", 0.999), ("b", "a", 1.0)])
+    assert tuples(values) == [("a", pytest.approx(1000, 1e-7)), ("b", pytest.approx(1000, 1e-7))]
+
+
+def test_a_faster_but_longer_chain_changes_the_hops_beyond_it(spark):
+    contacts = [("a", "c", 5), ("a", "b", 1), ("b", "c", 2), ("c", "d", 9), ("d", "e", 9)]
+    reached = earliest_arrivals(
+        spark.createDataFrame(contacts, "source string, node string, time long"),
+        spark.createDataFrame([("a", 0)], "node string, time long"),
+    )
+    expected = [("a", 0, None, 0), ("b", 1, "a", 1), ("c", 2, "b", 2), ("d", 9, "c", 3)]
+    assert tuples(reached) == expected
 
 
 def test_feeder_systems(spark, folder):
@@ -92,9 +103,7 @@ def test_feeder_systems(spark, folder):
     assert tuples(network.feeder_systems(spark, folder)) == expected
 
 
-@pytest.mark.parametrize("edges_per_block", [1_000_000, 40])
-def test_travel_cohorts(spark, messy, setting, edges_per_block):
-    setting(MAX_BLOCK_EDGES, edges_per_block)
+def test_travel_cohorts(spark, messy):
     transports = defaultdict(set)
     for move in moves_in(messy):
         hour = move["book_in"].replace(minute=0)
@@ -105,18 +114,17 @@ def test_travel_cohorts(spark, messy, setting, edges_per_block):
 
 
 def test_components_of_a_long_path_and_a_large_star(spark, setting):
-    setting(MAX_BLOCK_EDGES, 200)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
     path = spark.range(1000, 3000).selectExpr("concat('p', id)", "concat('p', id + 1)")
     star = spark.range(1000).selectExpr("concat('s', id)", "'s999'")
     found = connected_components(path.union(star)).groupBy("component", "size").count()
     assert tuples(found) == [("p1000", 2001, 2001), ("s0", 1000, 1000)]
+    assert len(set(shared.iterdir()) - before) == 1
 
 
-@pytest.mark.parametrize("edges_per_block", [1_000_000, 300])
-@pytest.mark.parametrize("tables", ["messy", "sample"])
-def test_earliest_reach(request, spark, setting, tables, edges_per_block):
-    setting(MAX_BLOCK_EDGES, edges_per_block)
-    folder = request.getfixturevalue(tables)
+def test_earliest_reach(spark, folder):
     busiest = f"""
         SELECT detention_facility_code FROM ({definition("prepared_stints")}) GROUP BY ALL
         ORDER BY count(DISTINCT stay_id || detention_id) DESC, 1 LIMIT 1"""
