@@ -1,16 +1,19 @@
 """Dealing documents into shards of equal bytes, tokens and rows, by vector bin packing.
 
-Groups are placed from the largest down, each in the shard whose residual capacity has the highest
-dot product with it (Panigrahy, Talwar, Uyeda and Wieder, 2011). That is sequential, so the groups
-are hashed into *lanes*, and every lane fills its own slice of all shards. The few groups that are
-too bulky for a slice are placed before that, in a lane of their own. The number of lanes and their
-lengths both follow the square root of the number of groups, and a task holds only the capacities.
+Groups are placed from the largest down. Of the shards that have room for its bytes, each goes to
+the one whose residual capacity has the highest dot product with it (Panigrahy, Talwar, Uyeda and
+Wieder, 2011).
+
+That is sequential, so the groups are hashed into *lanes*, and every lane fills its own slice of all
+shards. The few groups that are too bulky for a slice are placed before that, in a lane of their
+own. The number of lanes and their lengths both follow the square root of the number of groups, and
+a task holds only the capacities.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -31,6 +34,8 @@ ID_BYTES = 8
 # A group is bulky if fewer than this many of its kind fill a lane's slice of a shard.
 _GROUPS_PER_SLICE = 4
 _PARTS_PER_SHARD = 16
+# A group fits where it overfills the bytes by no more than this share.
+_SLACK = 0.003
 _WHOLE = -1
 
 
@@ -53,7 +58,6 @@ def with_loads(docs: DataFrame, text: str = "text") -> DataFrame:
 def assign_shards(
     docs: DataFrame,
     shards: int,
-    priorities: Sequence[float] = (32.0, 8.0, 1.0),
     group: str = "text_group",
     size: str = "size",
     tokens: str = "n_tokens",
@@ -61,10 +65,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add a ``shard`` from 0 and a ``slot`` in it, gapless from 0 and in a hashed order.
 
-    ``priorities`` weigh bytes, tokens and rows in the dot product, and so decide which gives way
-    where they cannot all be equal. A group stays in one shard unless its bytes alone would overfill
-    it; then it is dealt out by id. Ties go to the lowest shard, and the result does not depend on
-    the partitioning. ``docs`` is read several times, so store columns that are dear to compute.
+    Where bytes, tokens and rows cannot all be equal, the bytes are. A group stays in one shard
+    unless its bytes alone would overfill it; then it is dealt out by id. Ties go to the lowest
+    shard, and the result does not depend on the partitioning. ``docs`` is read several times, so
+    store the columns that are dear to compute.
 
     A null size or token count is 0, and the null group is a group. Repeated rows, and rows of one
     group without ids, get a slot each in the same shard. With too few rows some shards stay empty.
@@ -91,7 +95,7 @@ def assign_shards(
         parts = parted.where(F.col(part) != _WHOLE).groupBy(item.alias("key")).agg(*loads)
         items = checkpoint(exclude_groups(groups, oversize, ["key"]).unionByName(parts))
 
-    placed = _pack(items, count, shards, capacity, np.asarray(priorities))
+    placed = _pack(items, count, shards, capacity)
     sharded = annotate(parted, item, placed, lambda found: {"shard": found["shard"]}).drop(part)
     shard = F.col("shard")
     blocks = checkpoint(block_counts(sharded, shard, draw))
@@ -108,9 +112,7 @@ def _item(group: str, part: Column) -> Column:
     return F.struct(column(group).alias("group"), part.alias("part"))
 
 
-def _pack(
-    items: DataFrame, count: int, shards: int, capacity: np.ndarray, priorities: np.ndarray
-) -> DataFrame:
+def _pack(items: DataFrame, count: int, shards: int, capacity: np.ndarray) -> DataFrame:
     """The ``shard`` for the ``key`` of each item.
 
     The items make up ``shards`` capacities in each dimension, which bounds how many can be bulky.
@@ -119,18 +121,17 @@ def _pack(
     lanes = max(1, math.isqrt(count // (len(DIMENSIONS) * shards * _GROUPS_PER_SLICE)))
     shares = [F.col(name) / float(room) for name, room in zip(DIMENSIONS, capacity)]
     is_bulky = F.greatest(*shares) > 1 / (lanes * _GROUPS_PER_SLICE)
-    bulk = sum(share * float(priority) for share, priority in zip(shares, priorities))
     lane_totals = F.array(*(F.sum(name).over(Window.partitionBy("lane")) for name in DIMENSIONS))
     schema = items.select("key", *DIMENSIONS, F.lit(0).alias("shard")).schema
 
     def place(chosen: Column, lane: Column, residual: np.ndarray) -> DataFrame:
         room = np.maximum(residual, capacity * 1e-9)
-        fill = partial(_fill_lanes, room / room.sum(axis=0), priorities / capacity**2)
+        fill = partial(_fill_lanes, room / room.sum(axis=0), capacity)
         return checkpoint(
             items.where(chosen)
             .withColumn("lane", lane)
             .withColumn("lane_totals", lane_totals)
-            .sortWithinPartitions("lane", bulk.desc(), "key")
+            .sortWithinPartitions("lane", sum(shares).desc(), "key")
             .mapInArrow(fill, schema)
         )
 
@@ -143,16 +144,26 @@ def _pack(
 
 
 def _fill_lanes(
-    portions: np.ndarray, scale: np.ndarray, batches: Iterator[pa.RecordBatch]
+    portions: np.ndarray, capacity: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Place a stream of items, lane after lane. Each shard offers its portion of a lane's load."""
-    current_lane = residual = None
+    """Place a stream of items, lane after lane. Each shard offers its portion of a lane's load.
+
+    An item is measured against what the lane has left to place, so a dimension weighs the more,
+    the fewer chances remain to even it out. One that fits nowhere goes where most bytes are free.
+    """
+    current_lane = residual = slack = unplaced = None
     for batch in batches:
         loads = np.column_stack([batch[name].to_numpy() for name in DIMENSIONS]).astype(float)
         chosen = np.empty(len(loads), dtype=np.int32)
-        for at, (lane, demand) in enumerate(zip(batch["lane"].to_pylist(), loads * scale)):
+        for at, (lane, load) in enumerate(zip(batch["lane"].to_pylist(), loads)):
             if lane != current_lane:
-                current_lane, residual = lane, portions * batch["lane_totals"][at].as_py()
-            chosen[at] = shard = (residual @ demand).argmax()
-            residual[shard] -= loads[at]
+                current_lane, unplaced = lane, np.array(batch["lane_totals"][at].as_py(), float)
+                residual = portions * unplaced
+                slack = _SLACK * residual[:, 0]
+            fits = residual[:, 0] + slack >= load[0]
+            scores = residual @ (load / (np.maximum(unplaced, 1) * capacity))
+            best = np.where(fits, scores, -np.inf) if fits.any() else residual[:, 0]
+            chosen[at] = shard = best.argmax()
+            residual[shard] -= load
+            unplaced -= load
         yield batch.select(["key", *DIMENSIONS]).append_column("shard", pa.array(chosen))
