@@ -93,24 +93,32 @@ class _Winnowing:
 
         return F.array_distinct(F.array_compact(F.transform(lines, minimum)))
 
-    def extensions(self, lines: Column, position: Column) -> Column:
-        """The significant runs of at most ``min_lines`` lines that contain ``position``."""
-        runs = []
-        for length in range(1, self.min_lines + 1):
-            for before in range(length):
-                run = _stretch(lines, position - before, length)
+    def extensions(self, lines: Column, positions: Column) -> Column:
+        """The short significant runs that start at most one such run before any of ``positions``."""
+        # Two lines at least, so that the blank lines inside any repeated run are covered.
+        longest = max(self.min_lines, 2)
+
+        def backwards(position: Column) -> Column:
+            return F.sequence(position - longest + 1, position)
+
+        def forwards(start: Column) -> Column:
+            runs = []
+            for run in (_stretch(lines, start, length) for length in range(1, longest + 1)):
                 described = F.struct(
                     F.xxhash64(*(line["hash"] for line in run)).alias("content"),
                     run[0]["number"].alias("first"),
                     run[-1]["number"].alias("last"),
                 )
                 runs.append(F.when(self._is_significant(run), described))
-        return F.array_compact(F.array(*runs))
+            return F.array_compact(F.array(*runs))
+
+        starts = F.array_distinct(F.flatten(F.transform(positions, backwards)))
+        return F.flatten(F.transform(starts, forwards))
 
     def _is_significant(self, run: list[Column]) -> Column:
         """Null for a run that passes either end of its document."""
         words = reduce(add, (line["words"] for line in run))
-        return words >= (1 if len(run) == self.min_lines else self.min_words)
+        return words >= (1 if len(run) >= self.min_lines else self.min_words)
 
 
 def _stretch(lines: Column, start: Column, length: int) -> list[Column]:
@@ -131,9 +139,8 @@ def _extend_matches(outlines: DataFrame, winnowing: _Winnowing) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set("position").alias("positions"))
     )
-    runs = F.flatten(F.transform("positions", lambda at: winnowing.extensions(lines, at)))
     matched = lookup(outlines, matches, ["key"], "inner")
-    return matched.select("key", F.inline(F.array_distinct(runs)))
+    return matched.select("key", F.inline(winnowing.extensions(lines, F.col("positions"))))
 
 
 def _later_lines(runs: DataFrame) -> DataFrame:
