@@ -71,7 +71,8 @@ class _BlockParser(HTMLParser):
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in BLOCK_TAGS and not self._stack[-1][3]
+        is_embedded = self._stack[-1][3] and any(self._open[outer] for outer in UNREAD_TAGS)
+        is_block = tag in BLOCK_TAGS and not is_embedded
         if is_block:
             self._end_block()
             while (innermost := self._stack[-1][1].tag) in ("p", *IMPLIED_ENDS.get(tag, ())):
