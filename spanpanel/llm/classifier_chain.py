@@ -47,7 +47,7 @@ def text_features(texts: pa.Array) -> SparseRows:
     keys.append(np.repeat(rows, list(map(len, symbols))) | np.frombuffer(b"".join(symbols), np.uint8))
     found, counts = tally(np.concatenate(keys).view(np.int64))
     rows = found >> FEATURE_BITS
-    values = np.sqrt(counts / words.counts[rows])
+    values = np.sqrt(counts / np.maximum(words.counts, 1)[rows])
     return SparseRows(rows, found & (FEATURES - 1), values, (len(texts), FEATURES))
 
 
