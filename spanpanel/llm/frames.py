@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanpanel.functions.names import column
-from spanpanel.operators.joins import lookup
 
 
 def spare_name(df: DataFrame, stem: str) -> str:
@@ -43,9 +42,10 @@ def annotate(
     """Add columns to ``rows`` from the one row of ``table`` whose column ``key`` equals ``key``.
 
     ``results`` gets that row as a struct, null where there is none, and names the new columns.
+    ``table`` should be a checkpoint, so that its size is known and a hot key can be split.
     """
     on, found = spare_name(rows, "key"), spare_name(rows, "found")
     values = F.struct(*table.drop("key").columns)
     packed = table.select(F.col("key").alias(on), values.alias(found))
-    joined = lookup(rows.withColumn(on, key), packed, [on])
+    joined = rows.withColumn(on, key).join(packed, on, "left")
     return joined.withColumns(results(F.col(found))).drop(on, found)

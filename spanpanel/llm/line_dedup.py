@@ -59,7 +59,9 @@ def delete_repeated_runs(
             "deleted_lines": F.coalesce(deleted, F.array().cast("array<int>")),
         }
 
-    return annotate(docs, key, deletions, results)
+    # The deletions grow with the corpus, so they are never broadcast. They are far smaller than the
+    # texts in any partition, so hashing them there saves sorting the texts.
+    return annotate(docs, key, deletions.hint("shuffle_hash"), results)
 
 
 @dataclass(frozen=True)
