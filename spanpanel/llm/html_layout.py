@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter
 from enum import IntEnum
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 import numpy as np
 
@@ -86,33 +86,54 @@ class Layout:
 
         They contain the ``main`` element, or the top heading and most of several paragraphs' text.
         """
-        chars, blocks, holds = Counter(), Counter(), {"main": set(), "h1": set()}
+        chars, paragraphs = Counter(), Counter()
         for block in self.blocks:
             chars[block.element] += len(block.text)
-            blocks[block.element] += block.element.tag == "p"
+            paragraphs[block.element] += block.element.tag == "p"
         for element in reversed(self._elements):
             chars[element.parent] += chars[element]
-            blocks[element.parent] += blocks[element]
-            for tag, holders in holds.items():
-                if element.tag == tag or element in holders:
-                    holders.update((element, element.parent))
-        large = {found for found in holds["h1"] if 2 * chars[found] > chars[None] and blocks[found] > 1}
-        return holds["main"] | large
+            paragraphs[element.parent] += paragraphs[element]
+        large = (found for found in self._holders("h1") if 2 * chars[found] > chars[None])
+        return self._holders("main") | {found for found in large if paragraphs[found] > 1}
+
+    def _holders(self, tag: str) -> set[Element]:
+        """The elements that have this tag, or one that has it inside them."""
+        found = set()
+        for element in reversed(self._elements):
+            if element.tag == tag or element in found:
+                found.update((element, element.parent or element))
+        return found
 
     def _main_text(self, cues: dict[Element, Cue]) -> set[Element]:
-        """The element whose own paragraphs have the most unlinked text, and all inside it."""
-        amounts = Counter()
+        """The likeliest container of the article with all inside it, and the title just before it.
+
+        That is the element whose own paragraphs have the most unlinked text, where those one level
+        down count for less, and a content cue or the top heading for several times more.
+        """
+        amounts, titled = Counter(), self._holders("h1")
         for block in self.blocks:
             element = block.element
             if cues[element] != Cue.BOILERPLATE:
                 holder = element.parent if element.tag in PROSE_TAGS else element
                 amounts[holder] += len(block.text) - block.link_chars
                 amounts[holder.parent or holder] += 0.6 * (len(block.text) - block.link_chars)
-        inside = {max(amounts, key=lambda found: (cues[found], amounts[found]))} if amounts else set()
+        if not amounts:
+            return set()
+
+        def merit(element: Element) -> float:
+            has_title = element in titled and element.parent is not None
+            return amounts[element] * 8 ** cues[element].value * (3 if has_title else 1)
+
+        container = around = max(amounts, key=merit)
+        while around and around.tag != "article":
+            around = around.parent
+        inside = {around or container}
         for element in self._elements:
             if element.parent in inside:
                 inside.add(element)
-        return inside
+        earlier = takewhile(lambda element: element not in inside, self._elements)
+        titles = [element for element in earlier if element.tag == "h1"]
+        return inside if inside & titled else inside.union(titles[-1:])
 
 
 def _features(block: Block, in_main_text: bool) -> tuple[float, ...]:

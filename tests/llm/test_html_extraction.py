@@ -21,6 +21,7 @@ from tests.support.rows import load
 ONE, TWO, THREE, ASIDE = (sentence(Random(seed), 45) for seed in range(4))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6))
 STORY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title\n\n{ONE}\n\n{TWO}"
+SCRAPS = "< > </ <! <![ -- / = & &# ' p h1 li td a svg div hidden x 9".split()
 PAGES = {
     "semantic tags": (
         f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{STORY}</article>"
@@ -42,12 +43,14 @@ PAGES = {
         TEXT,
     ),
     "a wrapper with a misleading name": (
-        f'<form><div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{ASIDE}</div></form>',
+        f'<form><div class="has-sidebar"><div>{STORY}</div>'
+        f'<div class="sidebar">{ASIDE}</div></form>',
         TEXT,
     ),
     "interruptions inside the article": (
         f'<article><header><h1>Title</h1><p>By nobody</p></header><p>{ONE}<div class="ad">{ASIDE}'
-        f'</div><p hidden>{ASIDE}<p>{TWO}<script>x = "</p>no"</script><form>Sign up.</form></article>',
+        f'</div><p hidden>{ASIDE}<p>{TWO}<script>x = "</p>no"</script>'
+        "<form>Sign up.</form></article>",
         TEXT,
     ),
     "references, white space and inline markup": (
@@ -56,7 +59,16 @@ PAGES = {
         "A & B\n\nxy z! <p>\n\nA link in a sentence.\n\none\n\ntwo",
     ),
     "sections without names": (
-        f"<div><h1>Title</h1><div><p>{ONE}</p></div><div><p>{TWO}</p></div></div><div>Imprint</div>",
+        f"<div><h1>Title</h1><div><p>{ONE}</p></div><div><p>{TWO}</p></div></div>"
+        "<div>Imprint</div>",
+        TEXT,
+    ),
+    "a title apart from its text": (
+        f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1></div><div><p>{ONE}</p><p>{TWO}</p></div>",
+        TEXT,
+    ),
+    "longer comments without names": (
+        f"<div><div>{STORY}</div><div><h3>Replies</h3>{f'<div><p>{ASIDE}</div>' * 6}</div></div>",
         TEXT,
     ),
     "plain text": (ONE, ONE),
@@ -86,7 +98,8 @@ def test_the_cut_is_the_best_of_all_labellings():
     random = Random(1)
     for _ in range(300):
         gains = [random.randint(-6, 6) for _ in range(7)]
-        bonds = {pair: random.randint(0, 5) for pair in random.sample([*combinations(range(7), 2)], 9)}
+        pairs = random.sample([*combinations(range(7), 2)], 9)
+        bonds = {pair: random.randint(0, 5) for pair in pairs}
 
         def merit(labels):
             cut = sum(bond for (one, other), bond in bonds.items() if labels[one] != labels[other])
@@ -96,7 +109,7 @@ def test_the_cut_is_the_best_of_all_labellings():
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <! <![ -- / = & &# ' p h1 li td a svg div hidden x 9".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     for separator in ("", " "):
         text = BlockModel().main_text(separator.join(pieces))
@@ -124,10 +137,8 @@ def test_odd_rows(spark):
 def test_fitting_follows_what_the_markup_declares(spark):
     page = '<article><a href="/">A linked list {}</a></article><footer>A plain sentence.</footer>'
     pages = documents(spark, [(n, page.format(n)) for n in range(20)]).toDF("page_id", "html")
-    shift = {
-        name: fitted - prior
-        for name, fitted, prior in zip(FEATURE_NAMES, fit_block_model(pages).weights, BlockModel.weights)
-    }
+    fitted = fit_block_model(pages).weights
+    shift = {name: new - old for name, new, old in zip(FEATURE_NAMES, fitted, BlockModel.weights)}
     assert shift["link_share"] > 0.5 and shift["ends_sentence"] < 0
 
 
