@@ -59,7 +59,8 @@ def split_words(texts: pa.Array, separators: bytes = SPACES.encode()) -> Words:
     longer = np.flatnonzero(lengths > 8)
     owner, piece = spread((lengths[longer] - 1) // 8)
     word, offset = longer[owner], 8 * (piece + 1)
-    rest = eight_bytes_at[starts[word] + offset] & _BYTE_MASKS[np.minimum(lengths[word] - offset, 8)]
+    remaining = np.minimum(lengths[word] - offset, 8)
+    rest = eight_bytes_at[starts[word] + offset] & _BYTE_MASKS[remaining]
     np.add.at(hashes, word, scramble(rest + scramble(offset.astype(np.uint64))))
     return Words(hashes, heads, lengths, np.diff(np.searchsorted(starts, text_starts)))
 

@@ -44,7 +44,8 @@ def text_features(texts: pa.Array) -> SparseRows:
     for size in STEM_BYTES:
         keys.append((owners | words.stems(size) >> (64 - FEATURE_BITS))[words.lengths >= size])
     symbols = [text.translate(None, _NOT_SYMBOLS) for text in texts.cast(pa.binary()).to_pylist()]
-    keys.append(np.repeat(rows, list(map(len, symbols))) | np.frombuffer(b"".join(symbols), np.uint8))
+    codes = np.frombuffer(b"".join(symbols), np.uint8)
+    keys.append(np.repeat(rows, [len(own) for own in symbols]) | codes)
     found, counts = tally(np.concatenate(keys).view(np.int64))
     rows = found >> FEATURE_BITS
     values = np.sqrt(counts / np.maximum(words.counts, 1)[rows])

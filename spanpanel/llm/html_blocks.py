@@ -52,7 +52,7 @@ class Block:
 
 
 def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """The page's elements, parents first, and its visible blocks in order. Any input is accepted."""
+    """The elements of any page, parents first, and its visible blocks in order."""
     parser = _BlockParser()
     parser.feed(html)
     parser.close()

@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by minimum-cut labelling of their blocks.
 
 A classifier gives each block its log odds of being content, which become the capacity between it
-and the source or the sink. Blocks that are neighbours, or close in the element tree, are bonded. The
-minimum cut then keeps a short heading among paragraphs, and drops a long teaser among links.
+and the source or the sink. Blocks that are neighbours, or close in the element tree, are bonded.
+The minimum cut then keeps a short heading among paragraphs, and drops a long teaser among links.
 """
 
 from __future__ import annotations

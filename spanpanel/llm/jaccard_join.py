@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanpanel.functions.names import ColumnOrName, column
-from spanpanel.llm.expressions import text_or_empty
+from spanpanel.llm.expressions import WORD, text_or_empty
 from spanpanel.llm.frames import annotate, spare_name
 from spanpanel.llm.jaccard_tiles import MERGES, connect_tile
 from spanpanel.llm.prefix_signatures import SignatureScheme
@@ -96,13 +96,17 @@ class JaccardJoin:
 
         Documents without words all stay, except that rows which repeat id and text become one.
         """
-        classes, key = self._classes(docs, doc_id, text), spare_name(docs, "key")
-        identity = _identity(column(doc_id), _digest(text))
-        ids = docs.select(identity.alias(key)).withColumn("key", F.col(key)["digest"])
-        is_kept = (F.col("size") == 0) | (F.col("first") == F.col(key))
-        kept = lookup(ids, classes, ["key"]).where(is_kept).select(key).distinct()
-        survivors = lookup(docs.withColumn(key, identity), kept, [key], "left_semi")
-        return survivors.dropDuplicates([key]).drop(key)
+        key, is_first = spare_name(docs, "key"), spare_name(docs, "first")
+        firsts = self._classes(docs, doc_id, text).where("key = first.digest")
+        firsts = firsts.select(F.col("first").alias(key), F.lit(True).alias(is_first))
+        # Joining on the id as well spreads the copies of a text over the partitions.
+        return (
+            docs.withColumn(key, _identity(column(doc_id), _digest(text)))
+            .join(firsts.hint("shuffle_hash"), key, "left")
+            .where(F.col(is_first) | ~text_or_empty(text).rlike(WORD))
+            .dropDuplicates([key])
+            .drop(key, is_first)
+        )
 
     @property
     def _scheme(self) -> SignatureScheme:
@@ -158,12 +162,14 @@ class JaccardJoin:
         """Tables that, applied in turn, give the nodes of a component one label."""
         members, sets = checkpoint(_neighbourhoods(profiles)), profiles.select("node", "shared")
         members = members.withColumn("label", F.col("node"))
-        counts = checkpoint(members.groupBy("pivot").agg(self._blocks().alias("blocks")))
+        blocks = F.ceil(_load() / self.block_shingles).alias("blocks")
+        counts = checkpoint(members.groupBy("pivot").agg(blocks))
         members = lookup(members, counts, ["pivot"], "inner")
         own = _block_among(F.col("blocks"))
-        is_pivot, every_block = F.col("node") == F.col("pivot"), _range(0, F.col("blocks"))
-        within = members.withColumn("row", F.explode(F.when(is_pivot, every_block).otherwise(F.array(own))))
-        merges = [self._verify(within.withColumns({"column": F.col("row"), "own": F.col("row")}), sets)]
+        is_pivot, every_block = F.col("node") == F.col("pivot"), _blocks_below(F.col("blocks"))
+        home = F.explode(F.when(is_pivot, every_block).otherwise(F.array(own)))
+        diagonal = {"row": F.col("own"), "column": F.col("own")}
+        merges = [self._verify(members.withColumn("own", home).withColumns(diagonal), sets)]
         if not counts.where("blocks > 1").isEmpty():
             across = self._tiles_across(_relabel(members.where("blocks > 1"), merges[0]))
             if not across.isEmpty():
@@ -173,7 +179,7 @@ class JaccardJoin:
     def _tiles_across(self, members: DataFrame) -> DataFrame:
         """Pair each block of texts outside a neighbourhood's main component with every block."""
         members = checkpoint(members.drop("blocks"))
-        sizes = members.groupBy("pivot", "label").agg(self._load().alias("load"))
+        sizes = members.groupBy("pivot", "label").agg(_load().alias("load"))
         main = F.max(F.struct("load", "label"))
         shapes = sizes.groupBy("pivot").agg(
             main["label"].alias("main"),
@@ -182,27 +188,27 @@ class JaccardJoin:
         )
         outer, inner, own = F.col("outer"), F.col("inner"), F.col("own")
         in_main = F.col("label") == F.col("main")
+        home = F.when(in_main, outer + _block_among(inner)).otherwise(_block_among(outer))
+        partners = F.when(in_main, outer).otherwise(outer + inner)
         return checkpoint(
             lookup(members, shapes.where(outer > 0), ["pivot"], "inner")
-            .withColumn("own", F.when(in_main, outer + _block_among(inner)).otherwise(_block_among(outer)))
-            .withColumn("other", F.explode(_range(0, F.when(in_main, outer).otherwise(outer + inner))))
+            .withColumn("own", home)
+            .withColumn("other", F.explode(_blocks_below(partners)))
             .withColumns({"row": F.least(own, "other"), "column": F.greatest(own, "other")})
             .drop("main", "outer", "inner", "other")
         )
 
     def _verify(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare the block ``row`` of each tile with its block ``column``, and close over links."""
+        """Compare each tile's block ``row`` with its block ``column``, and follow all links."""
         roles = {"probe": F.col("own") == F.col("row"), "answer": F.col("own") == F.col("column")}
         by_tile = tiles.withColumns(roles).join(sets, "node").groupBy("pivot", "row", "column")
         threshold = self._scheme.threshold
         links = by_tile.applyInArrow(lambda tile: connect_tile(tile, threshold), MERGES)
         return component_labels(links)
 
-    def _load(self) -> Column:
-        return F.sum(F.col("size") + _ROW_SHINGLES)
 
-    def _blocks(self) -> Column:
-        return F.ceil(self._load() / self.block_shingles)
+def _load() -> Column:
+    return F.sum(F.col("size") + _ROW_SHINGLES)
 
 
 def _digest(text: ColumnOrName) -> Column:
@@ -213,8 +219,8 @@ def _identity(doc_id: Column, digest: Column) -> Column:
     return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("id"), digest.alias("digest"))
 
 
-def _range(start: int, stop: Column) -> Column:
-    return F.sequence(F.lit(start), stop - 1)
+def _blocks_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _block_among(blocks: Column) -> Column:

@@ -51,7 +51,11 @@ _WORDINGS = {
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
     "CC0-1.0": ("CC0 1.0",),
-    "All-Rights-Reserved": ("All rights reserved", "Tous droits réservés", "Alle Rechte vorbehalten"),
+    "All-Rights-Reserved": (
+        "All rights reserved",
+        "Tous droits réservés",
+        "Alle Rechte vorbehalten",
+    ),
 }
 # The GNU licenses' full names and versions.
 _GNU = {

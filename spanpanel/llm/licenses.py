@@ -110,7 +110,8 @@ def _shingles(text: ColumnOrName) -> Column:
 
 def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
     """The notices as a table, numbered as ``template`` and with their ``shingles`` in order."""
-    fields = (F.lit(list(values)).alias(name) for name, values in zip(Notice._fields, zip(*notices)))
+    by_field = zip(Notice._fields, zip(*notices))
+    fields = (F.lit(list(values)).alias(name) for name, values in by_field)
     listed = spark.range(1).select(F.posexplode(F.arrays_zip(*fields)).alias("template", "notice"))
     templates = checkpoint(listed.select("template", "notice.*", _shingles(F.col("notice.text"))))
     if short := templates.where(F.size(F.array_distinct("shingles")) < 2).first():

@@ -96,7 +96,7 @@ class _Winnowing:
         return F.array_distinct(F.array_compact(F.transform(lines, minimum)))
 
     def extensions(self, lines: Column, positions: Column) -> Column:
-        """The short significant runs that start at most one such run before any of ``positions``."""
+        """The short significant runs that start at any of ``positions`` or shortly before."""
         # Two lines at least, so that the blank lines inside any repeated run are covered.
         longest = max(self.min_lines, 2)
 

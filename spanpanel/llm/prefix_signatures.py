@@ -34,7 +34,9 @@ class SignatureScheme:
         """Whether a set with ``shared`` shingles that occur elsewhere can be similar to any."""
         return size > 0 and shared * self.threshold.denominator >= size * self.threshold.numerator
 
-    def signatures(self, size: int, shingles: np.ndarray, frequencies: np.ndarray) -> dict[int, int]:
+    def signatures(
+        self, size: int, shingles: np.ndarray, frequencies: np.ndarray
+    ) -> dict[int, int]:
         """Each signature of a set with its *reach*, given the shingles that occur elsewhere too.
 
         The reach is the size of the largest set that can be similar to this one, if this is the

@@ -33,15 +33,16 @@ def number_rows(
     ``blocks`` is the ``block_counts`` of these rows and may carry further columns. ``results``
     gets a row's position and its row of ``blocks`` as a struct. The rows are shuffled once.
     """
-    key, found = spare_name(rows, "key"), spare_name(rows, "block")
+    key, found, drawn = (spare_name(rows, stem) for stem in ("key", "block", "draw"))
     running = F.sum("count").over(Window.partitionBy("group").orderBy("block"))
     offsets = blocks.withColumn("offset", running - F.col("count")).select(
         F.struct("group", "block").alias(key), F.struct("*").alias(found)
     )
-    keyed = rows.withColumn(key, F.struct(group.alias("group"), _block(draw).alias("block")))
-    in_block = F.row_number().over(Window.partitionBy(key).orderBy(draw))
+    own_block = F.struct(group.alias("group"), _block(draw).alias("block"))
+    joined = rows.withColumns({key: own_block, drawn: draw}).join(offsets, key)
+    in_block = F.row_number().over(Window.partitionBy(key).orderBy(drawn))
     position = F.col(found)["offset"] + in_block - 1
-    return keyed.join(offsets, key).withColumns(results(position, F.col(found))).drop(key, found)
+    return joined.withColumns(results(position, F.col(found))).drop(key, found, drawn)
 
 
 def _block(draw: Column) -> Column:

@@ -32,7 +32,8 @@ def shingle_sets(texts: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
         gaps = np.arange(len(some)) * (width - 1)
         padded = np.zeros(len(words.hashes) + len(some) * (width - 1), dtype=np.uint64)
         padded[np.arange(len(words.hashes)) + np.repeat(gaps, words.counts)] = words.hashes
-        windows, firsts = window_hashes(padded, width), np.cumsum(words.counts) - words.counts + gaps
+        windows = window_hashes(padded, width)
+        firsts = np.cumsum(words.counts) - words.counts + gaps
         for first, count in zip(firsts.tolist(), words.counts.tolist()):
             own = np.sort(windows[first : first + max(count - width + 1, min(count, 1))])
             yield own[run_starts(own)]
@@ -45,7 +46,8 @@ def count_chunk(chunk: pa.Table, width: int, buckets: int) -> pa.Table:
     )
     starts = run_starts(names >> _HALF)
     receivers = names[starts] >> _HALF
-    return _messages(np.full(len(starts), chunk["chunk"][0].as_py()), receivers, starts, names, counts)
+    sender = np.full(len(starts), chunk["chunk"][0].as_py())
+    return _messages(sender, receivers, starts, names, counts)
 
 
 def total_bucket(messages: pa.Table) -> pa.Table:
@@ -54,11 +56,12 @@ def total_bucket(messages: pa.Table) -> pa.Table:
     by_name = np.sort(names << _HALF | np.arange(len(names), dtype=np.uint64))
     order, starts = (by_name & _LOW_HALF).astype(np.int64), run_starts(by_name >> _HALF)
     totals = np.empty_like(counts)
-    totals[order] = np.repeat(np.add.reduceat(counts[order], starts), np.diff(starts, append=len(names)))
+    sums = np.minimum(np.add.reduceat(counts[order], starts), _LOW_HALF)
+    totals[order] = np.repeat(sums, np.diff(starts, append=len(names)))
     shared = np.flatnonzero(totals > 1)
     starts = run_starts(senders[shared])
     answered = messages.select(["chunk", "bucket"]).take(senders[shared][starts])
-    return _messages(*answered.columns, starts, names[shared], np.minimum(totals[shared], _LOW_HALF))
+    return _messages(*answered.columns, starts, names[shared], totals[shared])
 
 
 class Frequencies:
@@ -88,8 +91,8 @@ def _messages(
 ) -> pa.Table:
     ends = [pa.array(np.asarray(ids, dtype=np.int64)) for ids in (chunks, buckets)]
     packed = [
-        pa.array([part.tobytes() for part in np.split(values.astype("<u4"), starts)[1:]], pa.binary())
-        for values in payloads
+        pa.array([part.astype("<u4").tobytes() for part in parts], pa.binary())
+        for parts in (np.split(values, starts)[1:] for values in payloads)
     ]
     return pa.table([*ends, *packed], ["chunk", "bucket", "names", "counts"])
 

@@ -41,7 +41,10 @@ class ToxicityModel:
                 chances = predict_chain(links, weights, text_features(texts))
                 yield pa.StructArray.from_arrays(chances, names)
 
-        flags = {f"is_{kind}": column(name) > threshold for kind, name in zip(self.categories, names)}
+        flags = {
+            f"is_{category}": column(name) > threshold
+            for category, name in zip(self.categories, names)
+        }
         return with_fields(docs, score_texts(column(text))).withColumns(flags)
 
 

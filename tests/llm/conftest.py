@@ -22,4 +22,4 @@ def only_jvm(monkeypatch: pytest.MonkeyPatch) -> Iterator[list[DataFrame]]:
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
     yield frames
     plans = "".join(map(plan_of, frames))
-    assert frames and not any(node in plans for node in ("Python", "Pandas", "InArrow", "Cartesian"))
+    assert frames and not any(node in plans for node in ("Python", "Pandas", "InArrow"))

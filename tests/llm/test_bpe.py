@@ -101,5 +101,6 @@ def test_the_audit_of_a_realistic_corpus(spark, sample):
     for row in load(sample, "documents").to_pylist():
         ids = encode(row["text"])
         contents = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in contents)))
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
+        expected.append((row["doc_id"], len(ids), *digests))
     assert tuples(token_round_trip(spark, sample)) == expected

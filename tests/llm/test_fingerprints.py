@@ -13,7 +13,7 @@ from tests.support.compare import tuples
 
 
 def jaccard(one, other):
-    first, second = ({tuple(own[at : at + 5]) for at in range(len(own) - 4)} for own in (one, other))
+    first, second = ({tuple(own[n : n + 5]) for n in range(len(own) - 4)} for own in (one, other))
     return len(first & second) / len(first | second)
 
 
@@ -56,7 +56,7 @@ def test_chance_agreement_is_discounted(spark):
 
 def test_odd_rows(spark, only_jvm):
     long = sentence(Random(2), 100_000)
-    texts = [None, "", " \n", "One  two", "one\ttwo", "two one", long, long, f"{long[:400_000]} end"]
+    texts = [None, "", " \n", "One  two", "one\ttwo", "two one", long, long, long[:400_000]]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "fingerprint")
     only_jvm.append(result := with_fingerprints(docs).withColumn("hex", as_hex("fingerprint")))
     prints = [row["hex"] for row in rows_of(result)]

@@ -30,7 +30,7 @@ def brute_force(texts, percent=75, width=5):
 
 
 def tangled_texts(seed):
-    """Families of edits of edits, with common passages, so that many pairs are near the threshold."""
+    """Edits of edits, with common passages, so that many pairs are near the threshold."""
     random = Random(seed)
     passages = [words(random, 12) for _ in range(3)]
     texts = [words(random, length) for length in (1, 3, 5, 7, 9, 20, 35, 68, 70, 130)]
@@ -64,7 +64,8 @@ def test_similar_sets_share_a_signature_that_reaches_both(class_limits):
     random, scheme = Random(1), SignatureScheme(Fraction(3, 4), class_limits)
     for size in (1, 2, 4, 5, 9, 17, 36, 70):
         pool = [random.getrandbits(64) for _ in range(size + size // 4)]
-        sets = [set(random.sample(pool, random.randint(size * 3 // 4, size) or 1)) for _ in range(40)]
+        sizes = (random.randint(size * 3 // 4, size) or 1 for _ in range(40))
+        sets = [set(random.sample(pool, own)) for own in sizes]
         counts, signatures = Counter(token for own in sets for token in own), []
         for own in sets:
             shared = [token for token in own if counts[token] > 1]

@@ -16,6 +16,10 @@ def shingles(text):
     return set(pairwise(token for token in tokens if token not in FUNCTION_WORDS))
 
 
+def containment(notice, text):
+    return len(shingles(notice) & shingles(text)) / len(shingles(notice))
+
+
 def scan(spark, texts, *settings):
     rows = rows_of(scan_licenses(documents(spark, enumerate(texts)), *settings))
     rows.sort(key=lambda row: row["doc_id"])
@@ -50,7 +54,7 @@ def test_edited_notices_match_by_their_exact_containment(spark):
         {
             notice.license: share
             for notice in notices
-            if (share := len(shingles(notice.text) & shingles(text)) / len(shingles(notice.text))) >= 0.8
+            if (share := containment(notice.text, text)) >= 0.8
         }
         for text in texts
     ]

@@ -54,7 +54,8 @@ def test_hand_worked_targets_with_odd_rows(spark):
 
 def test_only_the_seed_decides_among_documents_of_one_length(spark):
     random = Random(3)
-    docs = spark.createDataFrame([(n, "a", random.choice([7, 7, 10**6])) for n in range(900)], SIZES)
+    sized = [(doc_id, "a", random.choice([7, 7, 10**6])) for doc_id in range(900)]
+    docs = spark.createDataFrame(sized, SIZES)
     weights = spark.createDataFrame([("a", 1.0)], WEIGHTS)
 
     def chosen(rows, seed):

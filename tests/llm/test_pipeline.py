@@ -14,7 +14,7 @@ from tests.llm.corpus import rows_of, sentence, with_clashes
 from tests.support.rows import add_file, arrow
 
 TYPES = {"doc_id": "bigint", "text": "string", "source": "string", "n_chars": "bigint"}
-RESULT_NAMES = ("document", "is_toxic", "deleted_lines", "size", "repeats", "target", "component_id")
+RESULT_NAMES = ("_extra_4", "is_toxic", "deleted_lines", "size", "repeats", "target")
 PASSAGE, OWN, NEAR, LONG = (sentence(Random(-n), n) for n in (60, 20, 40, 30_000))
 ODD = [
     (200, PASSAGE, "a"),
@@ -33,7 +33,8 @@ ODD = [
 def write_tables(folder, docs, labels):
     rows = [dict(zip(TYPES, (*doc, len(doc[1]) if doc[1] else None))) for doc in docs]
     add_file(folder, "documents", arrow(rows, TYPES))
-    add_file(folder, "labels", arrow(labels, dict.fromkeys(["doc_id", "quality", "toxic"], "bigint")))
+    label_types = dict.fromkeys(["doc_id", "quality", "toxic"], "bigint")
+    add_file(folder, "labels", arrow(labels, label_types))
     return str(folder)
 
 

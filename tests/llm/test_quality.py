@@ -43,7 +43,8 @@ def plain_measures(text):
 
 
 def test_each_line_fails_the_right_rule(spark):
-    judged = documents(spark, enumerate(LINES)).select("text", QualityRules().failed_rule(F.col("text")))
+    lines = documents(spark, enumerate(LINES))
+    judged = lines.select("text", QualityRules().failed_rule(F.col("text")))
     assert dict(tuples(judged)) == LINES
 
 

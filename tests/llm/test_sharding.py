@@ -59,7 +59,8 @@ def test_a_third_of_the_rows_in_one_group_leaves_the_bytes_even(spark, size, sha
 
 
 def test_odd_rows_are_written_once_each(spark, tmp_path):
-    given = [(None, None), (None, None), (1, ""), (2, "é x"), (2, "é x"), (2, "y"), (3, "z " * 10**5)]
+    long = "z " * 100_000
+    given = [(None, None), (None, None), (1, ""), (2, "é x"), (2, "é x"), (2, "y"), (3, long)]
     sharded = assign_shards(with_loads(with_clashes(documents(spark, given), "shard", "slot")), 10)
     write_shards(sharded, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
