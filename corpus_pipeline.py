@@ -19,6 +19,8 @@ from spanpanel.llm.queries import toxicity_model, training_mix
 from spanpanel.sources.checkpoints import checkpoint, release
 from spanpanel.sources.tables import read_table
 
+_USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a chain fitted on the folder's labels finds toxic.
@@ -26,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows are judged by their text alone, so repeated rows stay or go together. A null text is judged
     as an empty one. Without toxic examples among the labels, nothing is removed.
     """
-    scored = toxicity_model(spark, sf_dir).score(_wrapped(docs))
-    return scored.where(~F.col("is_toxic")).select("document.*")
+    scored = toxicity_model(spark, sf_dir).score(_shielded(docs))
+    return _with_columns_of(docs, scored.where(~F.col("is_toxic")))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +39,9 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     and text are all changed alike.
     """
     changed = F.size("deleted_lines") > 0
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("document.n_chars"))
-    edited = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    cleaned = delete_repeated_runs(_wrapped(docs)).where(~changed | (strip(F.col("text")) != ""))
-    return cleaned.withColumn("document", edited).select("document.*")
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+    cleaned = delete_repeated_runs(_shielded(docs)).withColumn("n_chars", n_chars)
+    return _with_columns_of(docs, cleaned.where(~changed | (strip(F.col("text")) != "")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The null source comes last in the order of weights, documents without words are never taken,
     and repeated rows count as separate documents.
     """
-    sized = _wrapped(docs).withColumns({"source": F.col("document.source"), "size": word_count("text")})
-    return repeat_rows(training_mix(sized, identity=("doc_id", "text"))).select("document.*")
+    sized = _shielded(docs).withColumn("size", word_count("text"))
+    return _with_columns_of(docs, repeat_rows(training_mix(sized, identity=("doc_id", "text"))))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,6 +94,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text beside the whole row as ``document``, which no result column can overwrite."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+def _shielded(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbered names for the columns that no stage reads, so none is overwritten."""
+    numbered = enumerate(docs.columns)
+    return docs.toDF(*(name if name in _USED_COLUMNS else f"_extra_{n}" for n, name in numbered))
+
+
+def _with_columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
+    """``result`` without the columns that an operator appended, under the original names."""
+    return result.select(*result.columns[: len(docs.columns)]).toDF(*docs.columns)
