@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,8 @@ from spanpanel.functions.clock import date_of
 from spanpanel.models.features import completed_stints
 from spanpanel.sources.checkpoints import checkpoint
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("log_stints", "mean_log_hours", "same_day_share")
 
 _MAX_STARTS = 10
@@ -62,5 +66,11 @@ def _assign(points: DataFrame, clusters: int) -> DataFrame:
         is_complete = len(models[-1].clusterCenters()) == k_means.getK()
         if is_complete and models[-1].summary.trainingCost <= variance / 2:
             break
+    else:
+        log.warning(
+            "In %d starts, no %d clusters explained half the variance; the best are returned",
+            _MAX_STARTS,
+            clusters,
+        )
     best = min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
     return best.transform(points)

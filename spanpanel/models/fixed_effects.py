@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,10 @@ from spanpanel import columns as c
 from spanpanel.functions.clock import month_of
 from spanpanel.models.features import INDICATORS, completed_stints
 from spanpanel.operators.joins import lookup
-from spanpanel.sources.checkpoints import checkpoint
+from spanpanel.sources.checkpoints import checkpoint, checkpoint_scope, release
 
-# The effects of this many periods are solved for as one dense system.
-MAX_PERIODS = 4000
+# The effects are final once they leave this share of a variable's size unexplained, or less.
+_TOLERANCE = 1e-11
 
 
 def stint_length_effects(raw: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def fit_two_way(
     """Per term, its ``coefficient`` and ``standard_error``; null unless all are unique.
 
     By the Frisch-Waugh-Lovell theorem it is enough to regress what the effects leave of the outcome
-    on what they leave of the terms. There may be any number of units and clusters.
+    on what they leave of the terms. There may be any number of units, periods and clusters.
     """
     variables = [*terms, outcome]
     rows = checkpoint(df.select(unit, period, cluster, *variables))
@@ -73,58 +73,84 @@ def _estimate(
 
 def _remove_effects(rows: DataFrame, variables: list[str], unit: str, period: str) -> DataFrame:
     """``rows`` with each variable replaced by its residual from unit and period effects."""
-    totals = [F.sum(name).alias(name) for name in variables]
-    cells = checkpoint(rows.groupBy(unit, period).agg(F.count("*").alias("rows"), *totals))
-    periods = cells.select(period).distinct().orderBy(period).limit(MAX_PERIODS + 1).toArrow()
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"Column {period} has more than {MAX_PERIODS} values.")
-    if not len(periods):
-        return rows
-
-    def beside(df: DataFrame, per_period: dict[str, np.ndarray]) -> DataFrame:
-        table = pa.table({period: periods[period], **per_period})
-        return df.join(F.broadcast(df.sparkSession.createDataFrame(table)), period)
-
-    def of_period(name: str) -> Column:
-        return F.col(f"_period_{name}")
-
-    placed = beside(cells, {"place": np.arange(len(periods))})
-    solution = _period_effects(placed, variables, unit, len(periods))
-    effects = {f"_period_{name}": values for name, values in zip(variables, solution.T)}
-    unit_effects = beside(cells, effects).groupBy(unit).agg(
-        *(
-            (F.sum(F.col(n) - F.col("rows") * of_period(n)) / F.sum("rows")).alias(f"_unit_{n}")
-            for n in variables
+    keys = {"_unit": F.col(unit), "_period": F.col(period)}
+    count, totals = F.count("*").alias("rows"), F.array(*map(F.sum, variables)).alias("totals")
+
+    def side_by_side(effects: DataFrame, key: str) -> DataFrame:
+        values = (
+            F.sum(F.when(F.col("variable") == index, F.col("effect"))).alias(f"{key}_{name}")
+            for index, name in enumerate(variables)
         )
-    )
-    return lookup(beside(rows, effects), unit_effects, [unit]).withColumns(
-        {name: F.col(name) - of_period(name) - F.col(f"_unit_{name}") for name in variables}
+        return effects.groupBy(key).agg(*values)
+
+    with checkpoint_scope(rows.sparkSession) as keep:
+        cells = rows.withColumns(keys).groupBy(*keys).agg(count, totals)
+        cells = checkpoint(cells.select("*", F.posexplode("totals").alias("variable", "total")))
+        of_periods = _period_effects(cells, len(variables))
+        rest = F.sum(F.col("total") - F.col("rows") * F.col("effect")) / F.sum("rows")
+        of_units = cells.join(of_periods, ["_period", "variable"]).groupBy("_unit", "variable")
+        of_units = keep(side_by_side(of_units.agg(rest.alias("effect")), "_unit"))
+        of_periods = keep(side_by_side(of_periods, "_period"))
+    rows = lookup(lookup(rows.withColumns(keys), of_periods, ["_period"]), of_units, ["_unit"])
+    return rows.withColumns(
+        {n: F.col(n) - F.col(f"_period_{n}") - F.col(f"_unit_{n}") for n in variables}
     )
 
 
-def _period_effects(cells: DataFrame, variables: list[str], unit: str, periods: int) -> np.ndarray:
-    """One row of effects per period, from the normal equations with unit means taken out.
+def _period_effects(cells: DataFrame, variables: int) -> DataFrame:
+    """The ``effect`` of each period on each variable, with the means of the units taken out.
 
-    A unit's share of the equations follows from its own cells, so tasks add them up separately.
+    The normal equations are solved by conjugate gradients, scaled by each period's rows, in the
+    form that needs one round of inner products per step (Chronopoulos and Gear, 1989). Their matrix
+    is never built: applying it is two joins over the cells. Effects are defined only up to
+    constants, and any solution leaves the same residuals.
     """
-    shape = (periods, periods + len(variables))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        equations = np.zeros(shape)
-        for batch in batches:
-            for own in map(np.array, batch["cells"].to_pylist()):
-                places, counts, sums = own[:, 0].astype(int), own[:, 1], own[:, 2:]
-                shares = counts / counts.sum()
-                equations[np.ix_(places, places)] += np.diag(counts) - np.outer(shares, counts)
-                equations[places, periods:] += sums - np.outer(shares, sums.sum(axis=0))
-        entries = np.flatnonzero(equations)
-        yield pa.record_batch({"entry": entries, "value": equations.flat[entries]})
-
-    own_cells = F.collect_list(F.array("place", "rows", *variables))
-    by_unit = cells.groupBy(unit).agg(own_cells.alias("cells"))
-    shares = by_unit.mapInArrow(add_up, "entry bigint, value double")
-    entries, values = shares.groupBy("entry").sum("value").toArrow().columns
-    equations = np.zeros(shape)
-    equations.flat[entries.to_numpy()] = values.to_numpy()
-    # Effects are defined only up to constants, and any solution leaves the same residuals.
-    return np.linalg.lstsq(equations[:, :periods], equations[:, periods:], rcond=1e-13)[0]
+    key, lack, guess = ["_period", "variable"], F.col("lack"), F.col("lack") / F.col("size")
+
+    def within_units(amounts: DataFrame, name: str) -> DataFrame:
+        mean = (F.sum("total") / F.sum("rows")).alias("mean")
+        means = amounts.groupBy("_unit", "variable").agg(mean)
+        centred = amounts.join(means, ["_unit", "variable"])
+        return centred.groupBy(*key).agg(
+            F.sum(F.col("total") - F.col("rows") * F.col("mean")).alias(name),
+            F.sum("rows").alias("size"),
+        )
+
+    def per_variable(df: DataFrame, *terms: Column) -> np.ndarray:
+        sums = np.zeros((variables, len(terms)))
+        for variable, *values in df.groupBy("variable").agg(*map(F.sum, terms)).collect():
+            sums[variable] = values
+        return sums.T
+
+    def own(factors: np.ndarray) -> Column:
+        return F.lit(factors.tolist())[F.col("variable")]
+
+    def ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+        return np.divide(top, bottom, out=np.zeros(variables), where=unsettled)
+
+    (size,) = per_variable(cells, F.col("total") ** 2 / F.col("rows"))
+    zeros = dict.fromkeys(["effect", "direction", "pull"], F.lit(0.0))
+    state = saved = checkpoint(within_units(cells, "lack").withColumns(zeros))
+    error, length = np.full(variables, np.inf), np.ones(variables)
+    while True:
+        guessed = cells.join(state, key).withColumn("total", F.col("rows") * guess)
+        responses = within_units(guessed, "response").drop("size")
+        superseded, saved = saved, checkpoint(state.join(responses, key))
+        release(superseded)
+        before = error
+        error, stiffness = per_variable(saved, lack * guess, F.col("response") * guess)
+        unsettled = error > _TOLERANCE**2 * size
+        if not unsettled.any():
+            return saved.select(*key, "effect")
+        carry = ratio(error, before)
+        length = ratio(error, stiffness - ratio(carry * error, length))
+        direction = guess + own(carry) * F.col("direction")
+        pull = F.col("response") + own(carry) * F.col("pull")
+        state = saved.withColumns(
+            {
+                "effect": F.col("effect") + own(length) * direction,
+                "lack": lack - own(length) * pull,
+                "direction": direction,
+                "pull": pull,
+            }
+        ).drop("response")

@@ -60,7 +60,11 @@ def risk_sets(ranges: Timelines) -> DataFrame:
 
 
 def fit_logistic(design: np.ndarray, trials: np.ndarray, events: np.ndarray) -> np.ndarray | None:
-    """Maximum likelihood by Newton's method; ``None`` if terms are collinear or separate events."""
+    """Maximum likelihood by Newton's method; ``None`` if terms are collinear or separate events.
+
+    Both show as a direction about which the data carry no information. A fit that neither does
+    that nor converges is an error.
+    """
 
     def loss(coefficients: np.ndarray) -> float:
         log_odds = design @ coefficients
@@ -72,7 +76,7 @@ def fit_logistic(design: np.ndarray, trials: np.ndarray, events: np.ndarray) ->
         chance, against = np.exp(-np.logaddexp(0, -log_odds)), np.exp(-np.logaddexp(0, log_odds))
         information = (design.T * (trials * chance * against)) @ design
         spectrum = np.linalg.eigvalsh(information)
-        if spectrum[0] * _MAX_CONDITION <= spectrum[-1]:
+        if spectrum[0] * _MAX_CONDITION <= max(spectrum[-1], 1.0):
             return None
         surprise = events * against - (trials - events) * chance
         step = np.linalg.solve(information, design.T @ surprise)
@@ -81,4 +85,4 @@ def fit_logistic(design: np.ndarray, trials: np.ndarray, events: np.ndarray) ->
         while np.abs(step).max() > 0.1 and loss(coefficients + step) > loss(coefficients):
             step /= 2
         coefficients += step
-    return None
+    raise ArithmeticError(f"The fit has not converged after {_MAX_STEPS} Newton steps.")

@@ -1,6 +1,8 @@
 """Models against direct fits on the single rows, and by their accuracy on held-out data."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import product
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -84,6 +86,28 @@ def test_effects_equal_a_regression_on_dummies(spark, folder):
     assert set(fit["stints"]) == {len(stints)}
 
 
+def test_planted_coefficients_are_recovered_over_five_thousand_months(spark):
+    random, rows = Random(1), []
+    for month, (code, minutes), _ in product(range(5000), {"FA": 5, "FB": 11}.items(), range(2)):
+        start = datetime(1700 + month // 12, month % 12 + 1, 1)
+        order, conviction = random.choices([0, 1], k=2)
+        length = timedelta(minutes=minutes * (1 + month % 7) * 2**order * 3**conviction)
+        facts = {c.FINAL_ORDER: ["NO", "YES"][order], c.CONVICTION: [None, "1"][conviction]}
+        times = {c.BOOK_IN: start, c.BOOK_OUT: start + length}
+        rows.append({c.PERSON: f"P{len(rows)}", c.FACILITY: code, **times, **facts})
+    fit = fixed_effects.stint_length_effects(frame(spark, random.sample(rows, 18_000)))
+    assert tuples(fit, "term", "coefficient") == [
+        ("conviction", pytest.approx(np.log(3))),
+        ("final_order", pytest.approx(np.log(2))),
+    ]
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr("spanpanel.models.hazard._MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_logistic(np.ones((1, 1)), np.array([10]), np.array([1]))
+
+
 def test_effects_are_null_if_a_facility_explains_an_indicator(spark, messy):
     raw = inputs.raw_stints(spark, messy)
     raw = raw.withColumn(c.CONVICTION, F.when(F.col(c.FACILITY) == "FA", "1"))
@@ -171,6 +195,14 @@ def test_there_are_no_more_clusters_than_distinct_facilities(spark):
     assert tuples(found, c.FACILITY, "cluster_id") == [("FA", 1), ("FB", 2), ("FC", 1)]
 
 
+def test_clusters_that_stay_loose_are_reported(spark, monkeypatch, caplog):
+    """No two clusters explain half the variance of the corners of a cube."""
+    monkeypatch.setattr(clusters, "_MAX_STARTS", 1)
+    corners = [(list(corner),) for corner in product([-1.0, 1.0], repeat=3)]
+    clusters._assign(spark.createDataFrame(corners, "point array<double>").coalesce(1), 2)
+    assert "explained half the variance" in caplog.text
+
+
 def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
     mondays = [at("01-01") + timedelta(weeks=week) for week in range(12)]
     arrivals = [("A", "FA"), ("A", "FA"), ("B", "FA"), ("C", "FB"), (None, "FB"), ("D", "")]
