@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanpanel.functions.names import ColumnOrName
+from spanpanel.functions.names import ColumnOrName, column
+from spanpanel.operators.joins import lookup
 from spanpanel.operators.measures import Measure, any_row
 from spanpanel.operators.scans import Scan
 from spanpanel.session import max_group_rows, shuffle_partitions
 from spanpanel.sources.checkpoints import checkpoint, counted_checkpoint
 
-# With more oversize groups than this, none is singled out and all rows are scanned in slices.
-MAX_SINGLED_OUT = 2000
+# Up to this many oversize groups are picked out by a list in the plan, and more by a join.
+MAX_LISTED_GROUPS = 2000
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,17 @@ class Timelines:
     partitioned: bool = True
 
     @classmethod
-    def of(cls, df: DataFrame, *keys: str) -> Timelines:
-        """Group ``df`` by ``keys``. This runs a job, so ``df`` should be cheap to read again."""
-        is_oversize = _oversize_test(df, keys)
-        if is_oversize is None:
-            return cls(keys, (df.repartition(*keys),))
-        ordinary = df.where(~is_oversize).repartition(*keys)
-        return cls(keys, (ordinary,), *counted_checkpoint(df.where(is_oversize)))
+    def of(cls, df: DataFrame, *keys: str, key_ranges: int | None = None) -> Timelines:
+        """Group ``df`` by ``keys``. This runs a job, so ``df`` should be cheap to read again.
+
+        Ordinary groups are hashed to their partitions, or laid out in order in ``key_ranges``.
+        """
+        ordinary, oversize = _split_by_size(df, keys)
+        if key_ranges:
+            ordinary = ordinary.repartitionByRange(key_ranges, *keys)
+        else:
+            ordinary = ordinary.repartition(*keys)
+        return cls(keys, (ordinary,), *(() if oversize is None else counted_checkpoint(oversize)))
 
     @property
     def schema(self) -> StructType:
@@ -175,15 +180,21 @@ class Timelines:
         return replace(self, ordinary=self.ordinary + rest, oversize=None, set_aside=set_aside)
 
 
-def _oversize_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds on all rows of oversize groups; ``None`` if there are none.
+def _split_by_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary groups, and those of the oversize ones if there are any.
 
     Groups are counted by hash. A collision only sends an ordinary group the slower way.
     """
     group = F.xxhash64(*keys)
-    sizes = df.groupBy(group.alias("group")).count()
-    oversize = sizes.where(F.col("count") > max_group_rows(df.sparkSession))
-    found = [row["group"] for row in oversize.orderBy("group").take(MAX_SINGLED_OUT + 1)]
-    if len(found) > MAX_SINGLED_OUT:
-        return F.lit(True)
-    return group.isin(found) if found else None
+    sizes = df.groupBy(group.alias("_group")).count()
+    oversize = sizes.where(F.col("count") > max_group_rows(df.sparkSession)).drop("count")
+    found = [row["_group"] for row in oversize.orderBy("_group").take(MAX_LISTED_GROUPS + 1)]
+    if not found:
+        return df, None
+    if len(found) <= MAX_LISTED_GROUPS:
+        return df.where(~group.isin(found)), df.where(group.isin(found))
+    hashed, oversize = df.withColumn("_group", group), checkpoint(oversize)
+    return tuple(
+        lookup(hashed, oversize, ["_group"], how).select(*map(column, df.columns))
+        for how in ("left_anti", "left_semi")
+    )

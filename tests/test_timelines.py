@@ -32,14 +32,15 @@ def rows():
     ]
 
 
-@pytest.fixture(params=["whole", "singled out", "all sliced"])
+@pytest.fixture(params=["whole", "listed", "joined"])
 def grouped(request, spark, rows, setting, monkeypatch):
     if request.param != "whole":
         setting(MAX_GROUP_ROWS, 40)
-    if request.param == "all sliced":
-        monkeypatch.setattr(timelines, "MAX_SINGLED_OUT", 1)
+    if request.param == "joined":
+        monkeypatch.setattr(timelines, "MAX_LISTED_GROUPS", 1)
     result = Timelines.of(frame(spark, rows, TYPES), "key")
-    assert (result.oversize is None) == (request.param == "whole")
+    in_large_groups = sum(row["key"] in ("hot", None) for row in rows)
+    assert result.oversize_rows == (0 if request.param == "whole" else in_large_groups)
     return result
 
 
