@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,21 @@ def column(value: ColumnOrName) -> Column:
     return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
+def step_aside(names: Sequence[str], taken: Iterable[str], suffix: str = "_raw") -> dict[str, str]:
+    """New names for those of ``names`` that are ``taken`` in any letter case.
+
+    Each gets ``suffix`` as often as it takes to differ from all other names.
+    """
+    reserved = {name.lower() for name in taken}
+    used, renamed = reserved | {name.lower() for name in names}, {}
+    for name in (name for name in names if name.lower() in reserved):
+        renamed[name] = name + suffix
+        while renamed[name].lower() in used:
+            renamed[name] += suffix
+        used.add(renamed[name].lower())
+    return renamed
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string for a mapping from column names to SQL types."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())

@@ -18,10 +18,13 @@ from spanpanel.operators.schema import (
     union_harmonized,
 )
 from spanpanel.sources.tables import table_path, write_table
-from spanpanel.sources.workbooks import ACCEPTED, ROW_KEY, Layout, Workbooks
+from spanpanel.sources.workbooks import ACCEPTED, Layout, Workbooks
 
 log = logging.getLogger(__name__)
 
+# The comment on a declared column of the raw stints that no workbook has.
+NOT_DELIVERED = "Not in any workbook"
+
 # Headers of the booking workbooks that have another name in the raw stints table.
 RENAMED_HEADERS = {
     "book_in_date_time": c.BOOK_IN,
@@ -46,7 +49,10 @@ def ingest_stints(files: DataFrame, out: str) -> DataFrame:
     """
     workbooks = Workbooks.decode(files, STINT_LAYOUT)
     _report(rejections(files, workbooks), out, "rejected_stint_workbooks")
-    return write_table(workbooks.table(workbooks.extra_types()).drop(*ROW_KEY), out, "raw_stints")
+    stints = workbooks.table(workbooks.extra_types(), origin=())
+    for name in set(c.RAW_STINT_COLUMNS) - set(workbooks.delivered_columns):
+        stints = stints.withMetadata(name, {"comment": NOT_DELIVERED})
+    return write_table(stints, out, "raw_stints")
 
 
 def ingest_facilities(files: DataFrame, out: str) -> DataFrame:

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import islice
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,9 +20,8 @@ from pyspark.sql.types import StructType
 
 from spanpanel.functions.cells import ANY_TEXT, cell_as, whole_number
 from spanpanel.functions.clock import parse_iso_time
-from spanpanel.functions.names import quoted
+from spanpanel.functions.names import quoted, step_aside
 from spanpanel.operators.joins import lookup
-from spanpanel.operators.schema import SchemaError
 from spanpanel.sources import xlsx
 from spanpanel.sources.checkpoints import checkpoint
 from spanpanel.sources.xlsx import NUMBER, TEMPORAL, TEXT
@@ -33,10 +31,10 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 ACCEPTED = "ok"
 BLOCK_BYTES = 1 << 19
-MAX_EXTRA_COLUMNS = 1000
 SHEET_KEY = ("workbook_id", "sheet_number")
 ROW_KEY = (*SHEET_KEY, "sheet_row")
 
+_BATCH_ROWS = 2000
 _SHARED_FIELDS = "workbook_id bigint, sheet_number int, date_1904 boolean, error string"
 _BLOCK_FIELDS = "rows_before bigint, xml binary, strings map<int, string>, date_styles array<int>"
 _ROW_FIELDS = "sheet_row int, kinds string, cells array<string>"
@@ -64,9 +62,11 @@ class Layout:
 
 
 def read_workbook_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The xlsx files at or under ``paths`` as a table of workbooks, identified by their path."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(list(paths), pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
+    """The files at or under ``paths`` as a table of workbooks, identified by their path.
+
+    A file's name does not matter, so one that is no workbook is reported rather than passed over.
+    """
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "content"
     )
@@ -88,11 +88,26 @@ class Workbooks:
 
     @classmethod
     def decode(cls, files: DataFrame, layout: Layout, block_bytes: int = BLOCK_BYTES) -> Workbooks:
-        """Decode a table of workbooks. The blocks of a large file are parsed by many tasks."""
-        unpack = partial(xlsx.unpack, max_sheets=layout.max_sheets, block_bytes=block_bytes)
-        blocks = _flat_map(files.select("workbook_id", "content"), unpack, _BLOCK_FIELDS, 16)
-        blocks = blocks.repartition(*SHEET_KEY, "rows_before")
-        decoded = checkpoint(_flat_map(blocks, xlsx.parse, _ROW_FIELDS, 2000))
+        """Decode a table of workbooks.
+
+        A sheet's first block is parsed where it is unpacked. Only the further blocks of large
+        sheets are shuffled, so that many tasks share them.
+        """
+        max_sheets, cores = layout.max_sheets, files.sparkSession.sparkContext.defaultParallelism
+
+        def unpack(workbook: xlsx.Record) -> Iterator[xlsx.Record]:
+            for block in xlsx.unpack(workbook, max_sheets, block_bytes):
+                yield from xlsx.parse(block) if block.get("rows_before") == 0 else [block]
+
+        contents = files.select("workbook_id", "content")
+        if contents.rdd.getNumPartitions() < cores:
+            contents = contents.repartition(cores, "workbook_id")
+        unpacked = checkpoint(_flat_map(contents, unpack, f"{_ROW_FIELDS}, {_BLOCK_FIELDS}"))
+        further = unpacked.where(F.isnotnull("xml"))
+        decoded = unpacked.where(F.isnull("xml")).drop(*StructType.fromDDL(_BLOCK_FIELDS).names)
+        if not further.isEmpty():
+            further = further.repartition(*SHEET_KEY, "rows_before")
+            decoded = decoded.union(checkpoint(_flat_map(further, xlsx.parse, _ROW_FIELDS)))
         rows = decoded.where(F.col("sheet_row") > layout.header_row).drop("error")
         return cls(layout, rows, checkpoint(_judge_sheets(decoded, layout)))
 
@@ -104,12 +119,16 @@ class Workbooks:
             F.when(readable, F.sum("data_rows")).alias("data_rows"),
         )
 
-    def table(self, extra_types: Mapping[str, str] | None = None) -> DataFrame:
-        """The typed rows of the accepted workbooks, led by the columns of ``ROW_KEY``.
+    def table(
+        self, extra_types: Mapping[str, str] | None = None, origin: Sequence[str] = ROW_KEY
+    ) -> DataFrame:
+        """The typed rows of the accepted workbooks, led by the ``origin`` columns of ``ROW_KEY``.
 
-        Columns are matched by name. One that a workbook lacks is null.
+        Columns are matched by name. One that a workbook lacks is null, and one that is named like
+        an origin column gets the suffix ``_raw``.
         """
         types = {**self.layout.types, **(extra_types or {})}
+        renamed = step_aside(list(types), origin)
         # All columns of a type share one conversion. One each would take long to compile.
         by_type: dict[str, list[str]] = {}
         for name, target in types.items():
@@ -127,23 +146,26 @@ class Workbooks:
 
         located = self._accepted().withColumns({t: places(names) for t, names in by_type.items()})
         picked = {
-            name: f"{target}[{index}] AS {quoted(name)}"
+            name: f"{target}[{index}] AS {quoted(renamed.get(name, name))}"
             for target, names in by_type.items()
             for index, name in enumerate(names)
         }
         return (
             lookup(self.rows, located.select(*SHEET_KEY, *by_type), SHEET_KEY, "inner")
             .withColumns({target: values(target) for target in by_type})
-            .selectExpr(*ROW_KEY, *(picked[name] for name in types))
+            .selectExpr(*origin, *(picked[name] for name in types))
         )
 
+    @cached_property
+    def delivered_columns(self) -> list[str]:
+        """The sorted names of all columns that an accepted workbook has a header for."""
+        headers = self._accepted().select(F.explode("names").alias("header")).where("header != ''")
+        renames = self.layout.renames
+        return sorted({renames.get(header, header) for (header,) in headers.distinct().collect()})
+
     def extra_columns(self) -> list[str]:
-        """The sorted headers of accepted workbooks that the layout does not declare."""
-        names = self._accepted().select(F.explode(self._extra_names()).alias("name")).distinct()
-        found = [row["name"] for row in names.orderBy("name").take(MAX_EXTRA_COLUMNS + 1)]
-        if len(found) > MAX_EXTRA_COLUMNS:
-            raise SchemaError(f"The workbooks add more than {MAX_EXTRA_COLUMNS} columns.")
-        return found
+        """The delivered columns that the layout does not declare."""
+        return [name for name in self.delivered_columns if name not in self.layout.types]
 
     def extra_types(self) -> dict[str, str]:
         """A type for each extra column that suits all sheets: dates beat text, text numbers."""
@@ -190,7 +212,7 @@ class Workbooks:
         return self.sheets.where(F.col("status") == ACCEPTED)
 
     def _extra_names(self) -> Column:
-        taken = ["", *ROW_KEY, *self.layout.types, *self.layout.renames]
+        taken = ["", *self.layout.types, *self.layout.renames]
         return F.array_except(F.array_compact("names"), F.lit(taken))
 
     def _sheet_types(self, sheets: DataFrame, names: Column) -> DataFrame:
@@ -267,18 +289,19 @@ def _judge_sheets(decoded: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _flat_map(
-    df: DataFrame,
-    expand: Callable[[xlsx.Record], Iterator[xlsx.Record]],
-    fields: str,
-    batch_size: int,
+    df: DataFrame, expand: Callable[[xlsx.Record], Iterator[xlsx.Record]], fields: str
 ) -> DataFrame:
     """The records that ``expand`` yields for each row, never more than a batch of them at once."""
     schema = StructType.fromDDL(f"{_SHARED_FIELDS}, {fields}")
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (out for batch in batches for row in batch.to_pylist() for out in expand(row))
-        while chunk := list(islice(records, batch_size)):
-            yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
+        pending, rows = [], (row for batch in batches for row in batch.to_pylist())
+        for record in (out for row in rows for out in expand(row)):
+            pending.append(record)
+            if len(pending) == _BATCH_ROWS or "xml" in record:
+                yield pa.RecordBatch.from_pylist(pending, schema=arrow_schema)
+                pending = []
+        yield pa.RecordBatch.from_pylist(pending, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)

@@ -80,7 +80,7 @@ def unpack(workbook: Record, max_sheets: int | None, block_bytes: int) -> Iterat
 def parse(block: Record) -> Iterator[Record]:
     """The block's rows that hold a value, then one record that reports on the block itself."""
     key = {name: block[name] for name in ("workbook_id", "sheet_number", "date_1904")}
-    error = block["error"]
+    error = block.get("error")
     try:
         if error is None:
             yield from ({**key, **row} for row in _rows(block))

@@ -15,6 +15,7 @@ def workbook_ingest(files: DataFrame, out: str) -> StreamJob:
     """Append each workbook's rows to ``raw_stints``, with their workbook, sheet and row number.
 
     Undeclared columns are kept as text, so that no type depends on which files share a batch.
+    One that is named like the workbook, sheet or row number gets the suffix ``_raw``.
     Workbooks that give no rows are appended to ``rejected_workbooks`` with the reason.
     """
     stints = AppendedTable(files.sparkSession, f"{out}/raw_stints")

@@ -99,12 +99,16 @@ def _sheet(rows: Sheet, strings: list[str] | None, epoch: datetime) -> str:
         if cells:
             xml.append(f'<row r="{number}">')
             for index, cell in cells.items():
-                letters = "A" * (index // 26) + chr(ord("A") + index % 26)
+                letters = _letters(index)
                 xml.append(f'<c r="{letters}{number}" {cell.attributes}>{cell.content}</c>')
             xml.append("</row>")
     return f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(xml)}</sheetData></worksheet>'
 
 
+def _letters(index: int) -> str:
+    return (_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
+
+
 def _cell(value: object, strings: list[str] | None, epoch: datetime) -> Cell:
     if isinstance(value, Cell):
         return value

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.plans import ingest
+from spanpanel.sources.checkpoints import checkpoint
 from spanpanel.sources.tables import read_table
-from spanpanel.sources.workbooks import ROW_KEY, Layout, Workbooks
+from spanpanel.sources.workbooks import ROW_KEY, Layout, Workbooks, read_workbook_files
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.plans import shuffle_keys
 from tests.support.rows import FACILITIES, at, day, frame, load
 from tests.support.spreadsheets import MAIN, Cell, delivery, facility_sheet, stint_sheet, workbook
 
@@ -43,6 +45,23 @@ def test_one_large_sheet_is_parsed_by_many_tasks(spark, messy, setting):
     assert in_order.toArrow().to_pylist() == raw.to_pylist()
 
 
+def test_small_sheets_are_parsed_where_they_are_read(spark, setting, monkeypatch, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "1m")
+    for number in range(spark.sparkContext.defaultParallelism):
+        (tmp_path / f"{number}.xlsx").write_bytes(workbook(ONE_ROW))
+    (tmp_path / "notes.txt").write_text("not a workbook")
+    shuffles = []
+
+    def noting_checkpoint(df):
+        shuffles.append(shuffle_keys(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr("spanpanel.sources.workbooks.checkpoint", noting_checkpoint)
+    decoded = Workbooks.decode(read_workbook_files(spark, [str(tmp_path)]), ingest.STINT_LAYOUT)
+    assert len(shuffles) == 2 and shuffles[0] == []
+    assert tuples(decoded.verdicts().where("status != 'ok'"), "status") == [("unreadable",)]
+
+
 def test_odd_cells(spark):
     runs = "<r><t>a_x000D_</t></r><r><t> b</t></r><rPh><t>c</t></rPh>"
     rich = Cell('t="inlineStr"', f"<is>{runs}</is>")
