@@ -50,7 +50,7 @@ def _clean(options: Namespace) -> None:
     """Clean raw_stints into clean_stints."""
     raw = read_table(_spark(), options.tables, "raw_stints")
     facilities = facility_directory(read_table(_spark(), options.tables, "facility_list"))
-    clean = clean_stints(raw, facilities, _corrections(options))
+    clean = clean_stints(raw, facilities, _corrections(options), options.zone)
     write_table(clean, options.tables, "clean_stints")
 
 
@@ -90,6 +90,7 @@ def _parser() -> ArgumentParser:
         "--stints": {**workbooks, "help": "booking workbooks, or folders of them"},
         "--facilities": {**workbooks, "help": "facility workbooks, or folders of them"},
         "--correct": {"nargs": "+", "default": [], "choices": ["all", *Corrections.names()]},
+        "--zone": {"default": "UTC", "help": "time zone in which to read instants"},
         "--period": {"nargs": 2, "type": date.fromisoformat, "metavar": ("START", "END")},
         "--partitions": {"type": int, "help": "number of panel files"},
         "--out": {"required": True, "help": "folder for results"},
@@ -107,7 +108,7 @@ def _parser() -> ArgumentParser:
     add("run", _run, "--stints", "--facilities", "--tables", "--correct")
     add("ingest-stints", _ingest_stints, "--stints", "--tables")
     add("ingest-facilities", _ingest_facilities, "--facilities", "--tables")
-    add("clean", _clean, "--tables", "--correct")
+    add("clean", _clean, "--tables", "--correct", "--zone")
     add("panel", _panel, "--tables", "--correct", "--period", "--partitions")
     add("query", _query, "name", "--tables", "--out")
     add("list", _list)

@@ -18,6 +18,12 @@ ISO_DATE_OR_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def wall_clock(instant: ColumnOrName, zone: str) -> Column:
+    """What the clocks in ``zone`` show at a ``timestamp``."""
+    in_utc = F.expr(_EPOCH) + F.unix_micros(column(instant)) * F.expr("INTERVAL 0.000001 SECOND")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def floor_to_minute(time: ColumnOrName) -> Column:
     """``time`` without its seconds."""
     time = column(time)

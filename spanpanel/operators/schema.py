@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
-from spanpanel.functions.clock import floor_to_minute, parse_iso_time
+from spanpanel.functions.clock import floor_to_minute, parse_iso_time, wall_clock
 from spanpanel.functions.names import column
 from spanpanel.functions.text import blank_to_null
 
@@ -79,6 +79,27 @@ def normalize_values(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     return df.withColumns({f.name: normalized(column(f.name), f.dataType) for f in fields})
 
 
+def in_zone(df: DataFrame, zone: str) -> DataFrame:
+    """``df`` with every ``timestamp`` column as the wall-clock time in ``zone``.
+
+    Columns that hold wall-clock times, dates or text are never shifted.
+    """
+    instants = {name: wall_clock(name, zone) for name, kind in df.dtypes if kind == "timestamp"}
+    return df.withColumns(instants) if instants else df
+
+
+def with_time_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give the columns that should be dates or times those types, if they are either or text."""
+    convertible = (*TEMPORAL_TYPES, "string")
+    return df.withColumns(
+        {
+            name: _recast(name, kind, types[name])
+            for name, kind in df.dtypes
+            if types.get(name) in TEMPORAL_TYPES and kind in convertible
+        }
+    )
+
+
 def harmonized_types(frames: Sequence[DataFrame]) -> dict[str, str]:
     """The winning type of each column whose type differs between ``frames``."""
     for frame in frames[1:]:
@@ -94,12 +115,16 @@ def harmonized_types(frames: Sequence[DataFrame]) -> dict[str, str]:
     return targets
 
 
-def union_harmonized(frames: Mapping[str, DataFrame], source: str = "source_table") -> DataFrame:
+def union_harmonized(
+    frames: Mapping[str, DataFrame], source: str = "source_table", zone: str = "UTC"
+) -> DataFrame:
     """Stack named frames that have the same columns but not the same types.
 
-    A value that does not fit the winning type becomes null. The column ``source`` holds the name
-    of each row's frame, and the names of recast columns are logged.
+    Instants become the wall-clock time in ``zone``. A value that does not fit the winning type
+    becomes null. The column ``source`` holds the name of each row's frame, and the names of recast
+    columns are logged.
     """
+    frames = {label: in_zone(frame, zone) for label, frame in frames.items()}
     targets = harmonized_types(list(frames.values()))
     parts = []
     for label, frame in frames.items():

@@ -6,6 +6,8 @@ times and reasons. The other columns travel in a single struct, which is copied
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,12 +22,17 @@ LEADING_COLUMNS = c.raw_columns_through(c.STAY_REASON)
 _DETAILS = "_details"
 
 
-def pack(raw: DataFrame) -> DataFrame:
-    """The leading columns, and in one struct the other known ones in order, then any extras."""
-    present = raw.columns
-    in_order = dict.fromkeys([*c.RAW_STINT_COLUMNS, *present])
-    others = [column(name) for name in in_order if name in present and name not in LEADING_COLUMNS]
-    return raw.select(*LEADING_COLUMNS, F.struct(*others).alias(_DETAILS))
+def tie_order(names: Sequence[str]) -> list[str]:
+    """The order in which columns settle ties: the known ones first, then any extras."""
+    present = set(names)
+    return [name for name in dict.fromkeys([*c.RAW_STINT_COLUMNS, *names]) if name in present]
+
+
+def pack(raw: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
+    """The leading columns and those ``beside`` them, and all others in one struct."""
+    unpacked = (*LEADING_COLUMNS, *beside)
+    others = [column(name) for name in tie_order(raw.columns) if name not in unpacked]
+    return raw.select(*unpacked, F.struct(*others).alias(_DETAILS))
 
 
 def as_supplied(name: str) -> Column:

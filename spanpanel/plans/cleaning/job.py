@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.corrections import NO_CORRECTIONS, Corrections
-from spanpanel.functions.names import column
+from spanpanel.functions.names import column, step_aside
 from spanpanel.operators.joins import enrich
 from spanpanel.operators.profiling import drop_columns_matching, drop_redacted_columns
-from spanpanel.operators.schema import require_columns, require_types, select_columns
+from spanpanel.operators.schema import (
+    in_zone,
+    require_columns,
+    require_types,
+    select_columns,
+    union_harmonized,
+    with_time_types,
+)
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.cleaning import attributes, details, screening, sequencing, stays
 from spanpanel.plans.cleaning.rules import Rule
+from spanpanel.sources.tables import write_table
 
 RULE_NUMBER = "rule_number"
 
@@ -38,16 +46,52 @@ _REQUIRED_TYPES = {n: c.RAW_STINT_TYPES[n] for n in c.REQUIRED_COLUMNS if n != "
 
 
 def clean_stints(
-    raw: DataFrame, facilities: DataFrame, corrections: Corrections = NO_CORRECTIONS
+    raw: DataFrame,
+    facilities: DataFrame,
+    corrections: Corrections = NO_CORRECTIONS,
+    zone: str = "UTC",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per consistent stint. ``facilities`` must have one row per code.
 
-    Bond and case-number columns are dropped, and so are non-standard columns that hold nothing
-    but redaction markers. Any other column passes through.
+    Times that are instants count as the wall-clock time in ``zone``, whatever the session's zone.
+    The input columns to ``keep`` are by default the ``useful_columns``.
     """
     require_columns(raw, c.REQUIRED_COLUMNS)
-    useful = drop_redacted_columns(drop_columns_matching(raw), protected=c.STANDARD_COLUMNS)
-    return clean_histories(useful, facilities, corrections).rows()
+    kept, order = set(keep or useful_columns(raw)), details.tie_order(raw.columns)
+    # A column that goes can still settle a tie between versions, but only for those after it.
+    unread = order[max(map(order.index, kept)) + 1 :]
+    stints = clean_histories(in_zone(raw.drop(*unread), zone), facilities, corrections)
+    names = clean_names(raw.drop(*unread).columns)
+    return stints.rows().drop(*(new for name, new in names.items() if name not in kept))
+
+
+def consolidate_extracts(
+    extracts: Mapping[str, DataFrame],
+    facilities: DataFrame,
+    zone: str,
+    out: str,
+    corrections: Corrections = NO_CORRECTIONS,
+) -> DataFrame:
+    """Stack named extracts, clean them together, and overwrite ``clean_stints`` in ``out``.
+
+    Any time column of any extract may hold instants, wall-clock times, dates or ISO text. Instants
+    become the wall-clock time in ``zone`` before ids, dates and rules see them.
+    """
+    stacked = union_harmonized(extracts, "_extract", zone).drop("_extract")
+    clean = clean_stints(with_time_types(stacked, c.RAW_STINT_TYPES), facilities, corrections)
+    return write_table(clean, out, "clean_stints")
+
+
+def useful_columns(raw: DataFrame) -> list[str]:
+    """All but the bond and case-number columns, and non-standard ones without a real value."""
+    return drop_redacted_columns(drop_columns_matching(raw), protected=c.STANDARD_COLUMNS).columns
+
+
+def clean_names(raw_columns: Sequence[str]) -> dict[str, str]:
+    """What each input column is called after cleaning: with ``_raw`` if cleaning needs its name."""
+    renamed = step_aside(raw_columns, (*ADDED_COLUMNS, "total_num_stays", "next_stay_id"))
+    return {name: renamed.get(name, name) for name in raw_columns}
 
 
 def clean_histories(
@@ -55,25 +99,26 @@ def clean_histories(
 ) -> Timelines:
     """Clean stints with all columns of ``raw``, still grouped by person for further work.
 
-    Facility details are added if ``facilities`` is given. An input column that has the name of
-    an added one is kept with the suffix ``_raw``.
+    Facility details are added if ``facilities`` is given. Columns have their ``clean_names``.
     """
-    taken = (*ADDED_COLUMNS, "total_num_stays", "next_stay_id")
-    raw = raw.withColumnsRenamed({n: f"{n}_raw" for n in raw.columns if n.lower() in taken})
+    raw = raw.toDF(*clean_names(raw.columns).values())
     stints = apply_rules(raw_histories(raw), corrections).transform(details.unpack)
     stints = attributes.tidy_text(stints, corrections)
     if facilities is not None:
         directory = select_columns(facilities, c.FACILITY_TYPES)
         stints = stints.transform(lambda df: enrich(df, directory, [c.FACILITY]))
-    present = stints.schema.names
+    present = set(stints.schema.names)
     return stints.select(*(column(n) for n in (*raw.columns, *ADDED_COLUMNS) if n in present))
 
 
-def raw_histories(raw: DataFrame) -> Timelines:
-    """Check ``raw``, pack its details and group it by person, less the rows that name nobody."""
+def raw_histories(raw: DataFrame, apart: Sequence[str] = ()) -> Timelines:
+    """Check ``raw``, pack its details and group it by person, less the rows that name nobody.
+
+    A person's rows that differ in the columns ``apart`` are separate histories.
+    """
     require_columns(raw, c.REQUIRED_COLUMNS)
     require_types(raw, _REQUIRED_TYPES)
-    return Timelines.of(details.pack(raw.where(_has_person())), c.PERSON)
+    return Timelines.of(details.pack(raw.where(_has_person()), apart), c.PERSON, *apart)
 
 
 def apply_rules(raw: Timelines, corrections: Corrections) -> Timelines:

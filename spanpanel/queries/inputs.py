@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.corrections import NO_CORRECTIONS, Corrections
-from spanpanel.operators.schema import select_columns
+from spanpanel.operators.schema import in_zone, select_columns
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.cleaning.job import clean_histories, clean_stints
 from spanpanel.plans.ingest import facility_directory
@@ -26,8 +26,8 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
 
 
 def raw_stints(spark: SparkSession, folder: str) -> DataFrame:
-    """The base extract."""
-    return read_table(spark, folder, "raw_stints")
+    """The base extract. Times that are stored as instants are read in UTC."""
+    return in_zone(read_table(spark, folder, "raw_stints"), "UTC")
 
 
 def cleaning_input(spark: SparkSession, folder: str, *wanted: str) -> DataFrame:
