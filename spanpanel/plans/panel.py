@@ -6,20 +6,25 @@ counted. Only then are the ranges expanded, so day rows are never shuffled or so
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.corrections import NO_CORRECTIONS, Corrections
 from spanpanel.functions.clock import date_id, date_literal
 from spanpanel.functions.geo import haversine_km
+from spanpanel.functions.names import step_aside
 from spanpanel.operators import measures as m
 from spanpanel.operators.intervals import days_in, expand_days
 from spanpanel.operators.schema import select_columns
 from spanpanel.operators.timelines import Timelines
+from spanpanel.plans.cleaning.job import ADDED_COLUMNS as CLEANING_COLUMNS
+from spanpanel.session import shuffle_partitions
 
 NEXT_FACILITY = f"next_{c.FACILITY}"
 
@@ -49,6 +54,9 @@ ADDED_COLUMNS = (
     "days_in_current_stay",
     "date_id",
 )
+DAYS_PER_PARTITION = 2_000_000
+
+_CLEAN_COLUMNS = (*c.STANDARD_COLUMNS, *CLEANING_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -150,6 +158,13 @@ def count_earlier_days(ranges: Timelines) -> Timelines:
     return ranges.with_columns({"earlier_days": F.zeroifnull("earlier_days").cast("int")})
 
 
+def panel_names(clean_columns: Sequence[str]) -> dict[str, str]:
+    """The clean columns that the panel carries, with ``_raw`` where it needs their name."""
+    carried = [name for name in clean_columns if name not in DROPPED_COLUMNS]
+    renamed = step_aside(carried, ADDED_COLUMNS)
+    return {name: renamed.get(name, name) for name in carried}
+
+
 def daily_panel(
     clean: DataFrame,
     period: Period | None = None,
@@ -159,40 +174,77 @@ def daily_panel(
     """One row per stint and owned day, in order of person and date.
 
     ``clean`` is read more than once and should be a stored table. ``period`` defaults to the one
-    observed in it. Expansion multiplies rows where adaptive execution cannot see it, so
-    ``partitions`` can fix the number of output files.
+    observed in it. Expansion multiplies rows where adaptive execution cannot see it, so the number
+    of ``partitions`` is by default worked out from the number of days.
     """
-    ranges = day_ranges(by_person(clean), period or observed_period(clean))
-    in_stint = days_in(c.FIRST_DAY, c.DAY)
-    in_stay = in_stint
+    period = period or observed_period(clean)
+    partitions = partitions or partitions_for(clean.sparkSession, _days_covered(clean, period))
+    ranges = counted_ranges(clean, period, corrections, key_ranges=partitions)
+    pieces = _disjoint_pieces(ranges.rows())
+    if ranges.oversize_rows:
+        # The rows of a person too large for one task have to find their place among the others.
+        pieces = pieces.repartitionByRange(partitions, c.PERSON, "_from")
+    return expand_pieces(pieces.sortWithinPartitions(c.PERSON, "_from"), clean.columns)
+
+
+def partitions_for(spark: SparkSession, days: int) -> int:
+    """How many tasks should write so many day rows: enough to keep all cores busy, at least."""
+    busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(days / DAYS_PER_PARTITION))
+
+
+def counted_ranges(
+    clean: DataFrame, period: Period, corrections: Corrections, key_ranges: int | None = None
+) -> Timelines:
+    """The ``day_ranges`` of a clean table, with the ``earlier_days`` that its stay counter adds.
+
+    Extra columns travel under numbered names, so that no working column can overwrite them.
+    """
+    stints = clean.toDF(*_travel_names(clean.columns).values())
+    ranges = day_ranges(Timelines.of(stints, c.PERSON, key_ranges=key_ranges), period)
     if corrections.count_days_across_stay:
-        ranges = count_earlier_days(ranges)
-        in_stay = in_stint + F.col("earlier_days")
-    days = _expand_in_order(ranges.rows(), partitions).withColumns(
+        return count_earlier_days(ranges)
+    return ranges.with_columns({"earlier_days": F.lit(0)})
+
+
+def expand_pieces(pieces: DataFrame, clean_columns: Sequence[str]) -> DataFrame:
+    """The panel rows of the days ``_from`` to ``_through`` of each of the ``counted_ranges``."""
+    in_stint = days_in(c.FIRST_DAY, c.DAY)
+    days = expand_days(pieces, "_from", "_through", c.DAY, "_number").withColumns(
         {
             "days_in_current_detention": in_stint,
-            "days_in_current_stay": in_stay,
+            "days_in_current_stay": in_stint + F.col("earlier_days"),
             "date_id": date_id(c.DAY),
         }
     )
-    carried = [name for name in clean.columns if name not in DROPPED_COLUMNS + ADDED_COLUMNS]
-    return select_columns(days, [*carried, *ADDED_COLUMNS])
+    travelling, final = _travel_names(clean_columns), panel_names(clean_columns)
+    selected = select_columns(days, [*(travelling[name] for name in final), *ADDED_COLUMNS])
+    return selected.toDF(*final.values(), *ADDED_COLUMNS)
+
+
+def _travel_names(clean_columns: Sequence[str]) -> dict[str, str]:
+    return {
+        name: name if name in _CLEAN_COLUMNS else f"_extra_{number}"
+        for number, name in enumerate(clean_columns)
+    }
+
+
+def _days_covered(clean: DataFrame, period: Period) -> int:
+    first = F.greatest(c.BOOK_IN_DATE, date_literal(period.start))
+    last = F.least(c.BOOK_OUT_DATE, date_literal(period.end))
+    return clean.agg(F.sum(F.greatest(days_in(first, last), F.lit(0)))).first()[0] or 0
 
 
-def _expand_in_order(ranges: DataFrame, partitions: int | None) -> DataFrame:
-    """Expand ranges so that the days come out sorted by person and date.
+def _disjoint_pieces(ranges: DataFrame) -> DataFrame:
+    """Pieces whose days come out in order of date once the pieces are sorted.
 
-    Sorting the ranges is enough where they are disjoint. Those of the rare person with
-    overlapping ranges are first cut into single days.
+    Disjoint ranges are such pieces already. Those of the rare person with overlapping ranges are
+    cut into single days.
     """
     shares = F.col("shares_days")
     further_pieces = F.when(shares, F.datediff(c.LAST_DAY, c.FIRST_DAY)).otherwise(0)
     start = F.date_add(c.FIRST_DAY, F.col("_piece"))
     pieces = ranges.withColumn("_piece", F.explode(F.sequence(F.lit(0), further_pieces)))
-    pieces = pieces.withColumns(
+    return pieces.withColumns(
         {"_from": start, "_through": F.when(shares, start).otherwise(F.col(c.LAST_DAY))}
     )
-    width = () if partitions is None else (partitions,)
-    pieces = pieces.repartitionByRange(*width, c.PERSON, "_from")
-    pieces = pieces.sortWithinPartitions(c.PERSON, "_from")
-    return expand_days(pieces, "_from", "_through", c.DAY, "_number")

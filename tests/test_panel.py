@@ -9,9 +9,10 @@ from spanpanel.corrections import ALL_CORRECTIONS
 from spanpanel.plans.cleaning.job import clean_stints
 from spanpanel.plans.panel import NEXT_FACILITY, Period, daily_panel, observed_period
 from spanpanel.queries import panel as panel_queries
+from spanpanel.session import MAX_GROUP_ROWS
 from spanpanel.sources.checkpoints import checkpoint
 from tests.support.compare import tuples
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, shuffle_keys
 from tests.support.rows import FACILITIES, day, frame, stint
 
 STAY_A = ("01-01 10:00", "01-06 09:00")
@@ -76,6 +77,16 @@ def test_day_rows_are_neither_shuffled_nor_sorted(clean):
     assert "Exchange" not in after_expansion and "Sort" not in after_expansion
 
 
+def test_the_stints_are_shuffled_once(clean):
+    assert shuffle_keys(daily_panel(clean, corrections=ALL_CORRECTIONS)) == [c.PERSON]
+
+
+def test_a_person_too_large_for_a_task_keeps_their_place(clean, setting):
+    expected = tuples(daily_panel(clean), c.PERSON, c.DAY)
+    setting(MAX_GROUP_ROWS, 2)
+    assert list(map(tuple, daily_panel(clean).select(c.PERSON, c.DAY).collect())) == expected
+
+
 def test_the_written_files_are_in_order_of_person_and_date(spark, messy, setting, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     panel_queries.daily_panel(spark, messy, str(tmp_path))
