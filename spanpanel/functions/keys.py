@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanpanel.functions.names import ColumnOrName, column
@@ -26,6 +26,11 @@ def stay_id(person: ColumnOrName, start_date: ColumnOrName) -> Column:
     return hashed_id(person, start_date)
 
 
+def rows_digest(df: DataFrame) -> Column:
+    """The ``content_digest`` of whole rows. As JSON, a null is told from its neighbour's value."""
+    return content_digest(F.to_json(F.struct(*map(column, df.columns)), {"timeZone": "UTC"}))
+
+
 def content_digest(*values: ColumnOrName) -> Column:
     """An aggregate that tells whether two sets of rows are the same, in whatever order."""
     total = F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))

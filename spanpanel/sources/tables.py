@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanpanel.functions.keys import rows_digest
+
 Stamp = dict[str, Any]
 
 # Spark's readers skip files whose names begin with an underscore.
@@ -66,6 +68,16 @@ def read_stamp(spark: SparkSession, folder: str, name: str) -> Stamp | None:
         stream.close()
 
 
+def claim_folder(extract: DataFrame, folder: str) -> None:
+    """Note that the tables in ``folder`` build on ``extract``. If they build on another, raise."""
+    spark, stamp = extract.sparkSession, {"rows": extract.agg(rows_digest(extract)).first()[0]}
+    claimed = read_stamp(spark, folder, "base_extract")
+    if claimed is None:
+        write_stamp(spark, folder, "base_extract", stamp)
+    elif claimed != stamp:
+        raise ValueError(f"The tables in {folder} were made from another extract.")
+
+
 def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path for ``location``, so that any store Spark reads will do."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
-from spanpanel.functions.clock import date_of, minutes_between, plus_minutes
+from spanpanel.functions.clock import date_of, minutes_between, months_touched, plus_minutes
 from spanpanel.operators.intervals import label_runs
 from spanpanel.operators.joins import keep_groups
 from spanpanel.operators.measures import next_known
@@ -14,16 +14,18 @@ from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.bookings import booking_rows, rows_with
 from spanpanel.sources.checkpoints import checkpoint
 from spanpanel.sources.tables import Stamp
-from spanpanel.sources.versioned import AppendedTable, KeyedTable
+from spanpanel.sources.versioned import AppendedTable, KeyedTable, by_month
 from spanpanel.streaming.runner import StreamJob, first_sightings
 
 DEPARTURE_KEY = (c.PERSON, "from_facility", "departed_at")
 
+_SEVERAL_MONTHS = "several"
+
 
 def daily_bookings(raw: DataFrame, out: str) -> StreamJob:
     """Keep the distinct arrivals and departures per facility and date in ``daily_bookings``."""
     key = [c.FACILITY, "activity_date"]
-    table = KeyedTable(raw.sparkSession, f"{out}/daily_bookings", key)
+    table = KeyedTable(raw.sparkSession, f"{out}/daily_bookings", key, by_month("activity_date"))
 
     def add(events: DataFrame, progress: Stamp) -> None:
         arrived = F.col("is_arrival").cast("bigint")
@@ -41,16 +43,19 @@ def intake_waves(raw: DataFrame, out: str, gap_minutes: int = 60) -> StreamJob:
     """Keep in ``intake_waves`` each facility's runs of arrivals at most ``gap_minutes`` apart.
 
     New arrivals are merged with the stored waves around them, so a late one can join two waves.
+    Waves are stored by month, and the few that pass the end of one in a partition of their own.
     """
-    key = [c.FACILITY, "wave_start"]
-    table = KeyedTable(raw.sparkSession, f"{out}/intake_waves", key)
+    key, begins, ends = [c.FACILITY, "wave_start"], by_month("wave_start"), by_month("wave_end")
+    partition = f"if({begins} = {ends}, {begins}, '{_SEVERAL_MONTHS}')"
+    table = KeyedTable(raw.sparkSession, f"{out}/intake_waves", key, partition)
 
     def extend(arrivals: DataFrame, progress: Stamp) -> None:
         at = F.col(c.BOOK_IN)
         pieces = arrivals.groupBy(c.FACILITY, at.alias("wave_start"), at.alias("wave_end"))
         pieces, replaced = pieces.agg(F.count("*").alias("arrivals")), None
         if table.version():
-            replaced = checkpoint(_waves_near(table.read(), arrivals, gap_minutes))
+            months = _months_around(arrivals, c.BOOK_IN, gap_minutes) | {_SEVERAL_MONTHS}
+            replaced = checkpoint(_waves_near(table.read_partitions(months), arrivals, gap_minutes))
             pieces = pieces.unionByName(replaced)
         runs = label_runs(
             Timelines.of(checkpoint(pieces), c.FACILITY),
@@ -70,16 +75,19 @@ def transfer_matches(raw: DataFrame, out: str, max_days: int = 2) -> StreamJob:
     """Keep in ``transfer_matches`` each transfer out, with the arrival elsewhere that follows it.
 
     Either side may come first, so all events are kept in ``events``. A batch matches anew only the
-    departures of its persons from ``max_days`` before each of its events.
+    departures of its persons from ``max_days`` before each of its events, and reads only the
+    months around them.
     """
-    seen = AppendedTable(raw.sparkSession, f"{out}/events")
-    table = KeyedTable(raw.sparkSession, f"{out}/transfer_matches", DEPARTURE_KEY)
+    spark = raw.sparkSession
+    seen = AppendedTable(spark, f"{out}/events", by_month("at"))
+    table = KeyedTable(spark, f"{out}/transfer_matches", DEPARTURE_KEY, by_month("departed_at"))
 
     def rematch(events: DataFrame, progress: Stamp) -> None:
         if seen.progress() != progress:
             seen.append(events, progress)
         if table.version():
-            context = checkpoint(_on_days_around(seen.read(), "at", events, -max_days, max_days))
+            nearby = seen.read_partitions(_months_around(events, "at", max_days * 24 * 60))
+            context = checkpoint(_on_days_around(nearby, "at", events, -max_days, max_days))
             matches = match_transfers(context, max_days)
             matches = _on_days_around(matches, "departed_at", events, -max_days, 0)
         else:
@@ -122,6 +130,13 @@ def _events(raw: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("at"))
 
 
+def _months_around(rows: DataFrame, time: str, minutes: int) -> set[str]:
+    """The names of the monthly partitions that come within ``minutes`` of a row's ``time``."""
+    first, last = (date_of(plus_minutes(time, by)) for by in (-minutes, minutes))
+    months = rows.select(F.explode(months_touched(first, last)).alias("month")).distinct()
+    return {name for (name,) in months.selectExpr(by_month("month")).collect()}
+
+
 def _waves_near(waves: DataFrame, arrivals: DataFrame, gap_minutes: int) -> DataFrame:
     """The stored waves that come within ``gap_minutes`` of a date with new ``arrivals``."""
     first = F.unix_date(date_of(plus_minutes("wave_start", -gap_minutes)))

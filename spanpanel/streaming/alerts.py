@@ -10,7 +10,7 @@ from spanpanel.functions.clock import date_literal, date_of, minute_number
 from spanpanel.operators.joins import exclude_groups
 from spanpanel.plans.bookings import rows_with
 from spanpanel.sources.tables import Stamp
-from spanpanel.sources.versioned import AppendedTable
+from spanpanel.sources.versioned import AppendedTable, by_hash
 from spanpanel.streaming.runner import StreamJob
 
 
@@ -20,12 +20,13 @@ def conflict_alerts(raw: DataFrame, out: str) -> StreamJob:
     The kinds are several ends of one stay, several end dates of one stay, and several birth years.
     """
     key = [c.PERSON, "conflict"]
-    table = AppendedTable(raw.sparkSession, f"{out}/conflict_alerts")
+    spark = raw.sparkSession
+    table = AppendedTable(spark, f"{out}/conflict_alerts", by_hash(spark, c.PERSON))
 
     def raise_new(conflicts: DataFrame, progress: Stamp) -> None:
         alerts = conflicts.distinct()
         if table.version():
-            alerts = exclude_groups(alerts, table.read(), key)
+            alerts = exclude_groups(alerts, table.read_partitions(table.partitions_of(alerts)), key)
         table.append(alerts, progress)
 
     return StreamJob(_conflicts(raw).select(*key), table, raise_new, out)

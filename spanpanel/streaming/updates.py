@@ -9,15 +9,16 @@ from spanpanel import columns as c
 from spanpanel.functions.clock import minute_number
 from spanpanel.plans.bookings import booking_rows, collapse_versions
 from spanpanel.plans.releases import UPDATE_ORDER
-from spanpanel.sources.tables import Stamp
-from spanpanel.sources.versioned import KeyedTable
+from spanpanel.sources.tables import Stamp, claim_folder
+from spanpanel.sources.versioned import KeyedTable, by_hash, by_month
 from spanpanel.streaming.runner import StreamJob
 
 
 def latest_stints(updates: DataFrame, out: str) -> StreamJob:
     """Keep the newest version of each booking in ``latest_stints``, deleting withdrawn ones."""
     values = (c.BOOK_OUT, c.STAY_END, c.STINT_REASON, c.STAY_REASON)
-    table = KeyedTable(updates.sparkSession, f"{out}/latest_stints", c.BOOKING_KEY)
+    spark = updates.sparkSession
+    table = KeyedTable(spark, f"{out}/latest_stints", c.BOOKING_KEY, by_month(c.BOOK_IN))
 
     def store(batch: DataFrame, progress: Stamp) -> None:
         _upsert(table, batch, ["update_id", "release_date", *values], progress)
@@ -29,10 +30,13 @@ def custody_roster(raw: DataFrame, updates: DataFrame, out: str) -> StreamJob:
     """Keep in ``roster`` the persons whose latest booking is open, starting from the extract.
 
     The table ``bookings`` holds the current end of every booking. A batch updates it, and then the
-    roster entries of just the persons that it touches.
+    roster entries of just the persons that it touches. Both are partitioned by person. A folder
+    that was begun with another extract is refused.
     """
-    bookings = KeyedTable(raw.sparkSession, f"{out}/bookings", c.BOOKING_KEY)
-    roster = KeyedTable(raw.sparkSession, f"{out}/roster", [c.PERSON])
+    claim_folder(raw, out)
+    by_person = by_hash(raw.sparkSession, c.PERSON)
+    bookings = KeyedTable(raw.sparkSession, f"{out}/bookings", c.BOOKING_KEY, by_person)
+    roster = KeyedTable(raw.sparkSession, f"{out}/roster", [c.PERSON], by_person)
     if not roster.version():
         bookings.overwrite(collapse_versions(booking_rows(raw, c.BOOK_OUT)), {})
         roster.overwrite(_held(bookings.read()), {})

@@ -8,7 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spanpanel.sources.checkpoints import checkpoint, checkpoint_scope, new_folder, shared_folder
+from spanpanel.sources.checkpoints import (
+    checkpoint,
+    checkpoint_scope,
+    new_folder,
+    release,
+    shared_folder,
+)
 from spanpanel.sources.tables import STAMP_FILE, read_stamp, write_stamp, write_table
 from spanpanel.sources.versioned import AppendedTable, KeyedTable
 from tests.support.compare import tuples
@@ -33,6 +39,17 @@ def test_a_scope_removes_only_its_own_checkpoints(spark):
     assert outside.count() == 3
 
 
+def test_a_kept_result_outlasts_its_scope_until_it_is_released(spark):
+    with checkpoint_scope(spark) as keep:
+        kept = keep(checkpoint(spark.range(3)))
+    file = Path(urlparse(kept.inputFiles()[0]).path)
+    assert kept.count() == 3
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(file.parent)))
+    release(kept)
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -50,9 +67,9 @@ def test_a_stamp_does_not_outlive_its_table_or_count_when_cut_short(spark, pairs
     assert read_stamp(spark, folder, "t") is None
 
 
-@pytest.mark.parametrize("max_batches", [2, 16])
-def test_batches_replace_and_clear_keys(spark, pairs, tmp_path, max_batches):
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_batches)
+@pytest.mark.parametrize("partition_by", ["'all'", "k", "string(ascii(k) % 2)"])
+def test_batches_replace_and_clear_keys(spark, pairs, tmp_path, partition_by):
+    table = KeyedTable(spark, str(tmp_path), ["k"], partition_by)
     table.merge(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), ("d", 1)), {"step": 1})
     table.merge(pairs(("a", 3), ("e", 3), ("e", 3)), {"step": 2}, clear=pairs(("b", 0), ("a", 0)))
     table.merge(pairs(("b", 4)), {"step": 3}, clear=pairs(("a", 0), ("z", 0)))
@@ -64,6 +81,22 @@ def test_batches_replace_and_clear_keys(spark, pairs, tmp_path, max_batches):
     assert reopened.progress() == {"step": 4}
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_partitions(spark, pairs, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], "left(k, 1)")
+    table.overwrite(pairs(("a1", 1), ("a2", 1), ("b1", 1), ("c1", 1)), {})
+    # Corrupted on purpose, so that reading this partition would fail.
+    (untouched,) = tmp_path.glob("*/*=c/part-*")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"not Parquet")
+
+    table.merge(pairs(("a1", 2)), {}, clear=pairs(("b1", 0)))
+    assert tuples(table.read(only=pairs(("a2", 0)).select("k"))) == [("a2", 1)]
+    written = {file.parent.name for file in tmp_path.glob("*2.parquet/*/part-*")}
+    assert written == {"_partition=a"}
+    untouched.write_bytes(content)
+    assert tuples(table.read()) == [("a1", 2), ("a2", 1), ("c1", 1)]
+
+
 def test_a_failed_batch_leaves_no_trace(spark, pairs, tmp_path):
     table = AppendedTable(spark, str(tmp_path))
     table.append(pairs(("a", 1)), {"step": 1})
