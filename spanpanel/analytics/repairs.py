@@ -11,7 +11,7 @@ from spanpanel.functions.clock import date_of
 from spanpanel.operators.schema import normalized
 from spanpanel.plans.cleaning.job import clean_histories
 
-# The columns whose values cleaning takes from other rows of the person.
+# The columns whose values cleaning tidies, or takes from other rows of the person.
 REPAIRED_COLUMNS = (
     c.BOOK_OUT,
     c.STAY_START,
@@ -22,14 +22,22 @@ REPAIRED_COLUMNS = (
     "ethnicity",
     "gender",
     "marital_status",
+    "final_charge",
+    "religion",
+    c.FINAL_ORDER,
 )
 
 
 def cleaning_repairs(raw: DataFrame, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
-    """Per repaired column, the clean stints whose value was filled in, erased or replaced."""
+    """Per repaired column, the clean stints whose value was filled in, erased or replaced.
+
+    The final order counts as unchanged where the flag says what ``YES`` or ``NO`` said.
+    """
     changes = []
     for name in REPAIRED_COLUMNS:
         before, after = F.col("recorded")[name], F.col(name)
+        if name == c.FINAL_ORDER:
+            after = F.when(after, "YES").otherwise("NO")
         change = (
             F.when(before.eqNullSafe(after), "unchanged")
             .when(before.isNull(), "filled")
@@ -39,7 +47,8 @@ def cleaning_repairs(raw: DataFrame, corrections: Corrections = NO_CORRECTIONS)
         changes.append(change.alias(name))
     kinds = ("unchanged", "filled", "erased", "replaced")
     return (
-        _clean_beside_recorded(raw, corrections)
+        clean_histories(with_recorded_values(raw), corrections=corrections)
+        .rows()
         .select(*changes)
         .unpivot([], list(REPAIRED_COLUMNS), "column_name", "change")
         .groupBy("column_name")
@@ -51,22 +60,24 @@ def merged_stay_gaps(raw: DataFrame, corrections: Corrections = NO_CORRECTIONS)
     """Each clean stay that was merged from two, with the days between its parts.
 
     Stays are merged however far apart they are, and those days then count towards the length.
+    Parts on the same or consecutive dates have none between them.
     """
+    between = F.datediff("resumed_on", "transferred_on") - 1
     began = date_of(F.col("recorded")[c.STAY_START])
     return (
-        _clean_beside_recorded(raw, corrections)
+        clean_histories(with_recorded_values(raw), corrections=corrections)
+        .rows()
         .groupBy(c.STAY_ID, c.PERSON, c.STAY_START_DATE)
         .agg(
             F.min_by(F.col("recorded")[c.STAY_END_DATE], began).alias("transferred_on"),
             F.max(began).alias("resumed_on"),
         )
         .where(F.col("resumed_on") > F.col(c.STAY_START_DATE))
-        .withColumn("gap_days", F.datediff("resumed_on", "transferred_on"))
+        .withColumn("gap_days", F.when(between < 0, 0).otherwise(between))
     )
 
 
-def _clean_beside_recorded(raw: DataFrame, corrections: Corrections) -> DataFrame:
-    """Clean stints that carry their own ``recorded`` values along, so that no join is needed."""
+def with_recorded_values(raw: DataFrame) -> DataFrame:
+    """Copy the repaired columns into ``recorded``, which cleaning carries along untouched."""
     values = (normalized(F.col(n), raw.schema[n].dataType).alias(n) for n in REPAIRED_COLUMNS)
-    rows = raw.withColumn("recorded", F.struct(*values))
-    return clean_histories(rows, corrections=corrections).rows()
+    return raw.withColumn("recorded", F.struct(*values))

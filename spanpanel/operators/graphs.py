@@ -105,13 +105,14 @@ def earliest_arrivals(contacts: DataFrame, starts: DataFrame) -> DataFrame:
             sources = frontier.selectExpr("node AS source", "time AS since", "hops + 1 AS hops")
             offers = lookup(contacts.select("node", "time", "source"), sources, ["source"], "inner")
             known = reached.select(*starts.columns, F.lit(True).alias("known"))
-            options = known.union(offers.where("since < time").select(*starts.columns, F.lit(False)))
+            offered = offers.where("since < time").select(*starts.columns, F.lit(False))
             # An offer that repeats a known arrival replaces it, as its hops are more recent.
             best = F.min(F.struct("time", "source", "known", "hops"))
             before = F.min(F.when(F.col("known"), F.struct("time", "source", "hops")))
             arrival = [best[name].alias(name) for name in ("time", "source", "hops")]
             changed = (~before.eqNullSafe(F.struct(*arrival))).alias("changed")
-            superseded, reached = reached, checkpoint(options.groupBy("node").agg(*arrival, changed))
+            improved = known.union(offered).groupBy("node").agg(*arrival, changed)
+            superseded, reached = reached, checkpoint(improved)
             release(superseded)
             frontier = reached.where("changed")
         return keep(reached.drop("changed"))

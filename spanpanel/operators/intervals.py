@@ -50,36 +50,64 @@ def label_runs(
 
 
 def daily_counts(
-    df: DataFrame, keys: Sequence[str], ranges: Mapping[str, DayRange], day: str
+    df: DataFrame,
+    keys: Sequence[str],
+    ranges: Mapping[str, DayRange],
+    day: str,
+    amounts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """For each key and date, how many of the rows' day ranges of each name cover it.
 
-    A range adds one on its first day and takes it back after its last, so the work does not grow
-    with its length. Empty or null ranges count nowhere. Dates between two ranges of a key come
-    out with zeros. The window sees at most one row per key and date.
+    A range adds one, or its entry in ``amounts``, on its first day and takes it back after its
+    last, so the work does not grow with its length. Empty or null ranges count nowhere. Dates
+    between two ranges of a key come out with zeros. The window sees at most one row per key and
+    date.
     """
+    calendar = Window.partitionBy(*keys).orderBy("_since")
+    so_far = calendar.rowsBetween(Window.unboundedPreceding, 0)
+    levels = _net_changes(df, keys, ranges, amounts or {}).withColumns(
+        {
+            "_until": F.date_sub(F.lead("_since").over(calendar), 1),
+            **{name: F.sum(name).over(so_far) for name in ranges},
+        }
+    )
+    return expand_days(levels, "_since", "_until", day, "_number").select(*keys, day, *ranges)
+
+
+def overlay(
+    df: DataFrame, keys: Sequence[str], ranges: Mapping[str, DayRange], first: str, last: str
+) -> DataFrame:
+    """Cut each key's dates into stretches from ``first`` through ``last`` in which nothing changes.
+
+    A flag per name says whether any of the key's ranges of that name covers the stretch. However
+    many rows a key has, the window sees at most one for each date.
+    """
+    calendar = Window.partitionBy(*keys).orderBy("_since")
+    so_far = calendar.rowsBetween(Window.unboundedPreceding, 0)
+    return _net_changes(df, keys, ranges, {}).select(
+        *keys,
+        F.col("_since").alias(first),
+        F.date_sub(F.lead("_since").over(calendar), 1).alias(last),
+        *((F.sum(name).over(so_far) > 0).alias(name) for name in ranges),
+    )
+
+
+def _net_changes(
+    df: DataFrame,
+    keys: Sequence[str],
+    ranges: Mapping[str, DayRange],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """By how much the cover of each name changes for a key on the date ``_since``."""
     changes = []
-    for index, (first, last) in enumerate(ranges.values()):
-        exists = column(first) <= column(last)
-        for date, step in ((column(first), 1), (F.date_add(last, 1), -1)):
+    for index, (name, (first, last)) in enumerate(ranges.items()):
+        exists, amount = column(first) <= column(last), amounts.get(name, F.lit(1))
+        for date, step in ((column(first), amount), (F.date_add(last, 1), -amount)):
             change = F.when(exists, date).alias("_since")
-            changes.append(F.struct(change, F.lit(index).alias("_of"), F.lit(step).alias("_step")))
+            changes.append(F.struct(change, F.lit(index).alias("_of"), step.alias("_step")))
     net = [
         F.sum(F.when(F.col("_of") == index, F.col("_step")).otherwise(0)).alias(name)
         for index, name in enumerate(ranges)
     ]
-    calendar = Window.partitionBy(*keys).orderBy("_since")
-    so_far = calendar.rowsBetween(Window.unboundedPreceding, 0)
-    levels = (
-        df.select(*keys, F.inline(F.array(*changes)))
-        .where(F.isnotnull("_since"))
-        .groupBy(*keys, "_since")
-        .agg(*net)
-        .withColumns(
-            {
-                "_until": F.date_sub(F.lead("_since").over(calendar), 1),
-                **{name: F.sum(name).over(so_far) for name in ranges},
-            }
-        )
-    )
-    return expand_days(levels, "_since", "_until", day, "_number").select(*keys, day, *ranges)
+    dated = df.select(*keys, F.inline(F.array(*changes))).where(F.isnotnull("_since"))
+    return dated.groupBy(*keys, "_since").agg(*net)

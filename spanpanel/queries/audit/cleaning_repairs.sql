@@ -5,11 +5,13 @@ WITH cells AS (
     FROM (
         SELECT 'screened' AS stage, COLUMNS(*)::VARCHAR FROM screened_stints
         UNION ALL BY NAME
-        SELECT 'clean' AS stage, COLUMNS(*)::VARCHAR FROM clean_stints
+        SELECT 'clean' AS stage, COLUMNS(*)::VARCHAR FROM (
+            SELECT * REPLACE (if(final_order_yes_no, 'YES', 'NO') AS final_order_yes_no)
+            FROM clean_stints)
     ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         detention_book_out_date_time, stay_book_in_date_time, stay_book_out_date_time,
         stay_book_out_date, detention_release_reason, stay_release_reason, ethnicity, gender,
-        marital_status))
+        marital_status, final_charge, religion, final_order_yes_no))
 )
 SELECT column_name,
     count(*) FILTER (given.cell IS NOT DISTINCT FROM kept.cell) AS unchanged,

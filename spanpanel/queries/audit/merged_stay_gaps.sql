@@ -7,6 +7,6 @@ WITH parts AS (
 )
 SELECT stay_id, earlier.unique_identifier, earlier.stay_book_in_date,
     earlier.stay_book_out_date AS transferred_on, later.stay_book_in_date AS resumed_on,
-    (resumed_on - transferred_on)::INT AS gap_days
+    len(range(transferred_on + 1, resumed_on, INTERVAL 1 DAY))::INT AS gap_days
 FROM parts earlier JOIN parts later USING (stay_id)
 WHERE earlier.given_id <> stay_id AND later.given_id = stay_id

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spanpanel import columns as c
-from spanpanel.analytics import occupancy, population
+from spanpanel.analytics import occupancy, population, undercount
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.panel import owned_days
 from spanpanel.queries.inputs import clean_columns, raw_stints, stints_and_period
@@ -54,5 +54,10 @@ def hold_room_overstays(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.hold_room_overstays(clean.rows())
 
 
+def panel_undercount(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people in the raw bookings the panel misses on each date, and why."""
+    return undercount.panel_undercount(raw_stints(spark, folder), *stints_and_period(spark, folder))
+
+
 def _ranges(spark: SparkSession, folder: str, *names: str) -> Timelines:
     return owned_days(*stints_and_period(spark, folder, *names))

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spanpanel import columns as c
-from spanpanel.analytics import vocabulary
+from spanpanel.analytics import editions, vocabulary
 from spanpanel.functions.clock import month_of
 from spanpanel.operators import profiling
+from spanpanel.plans import lineage
+from spanpanel.plans.ingest import ingest_facilities
+from spanpanel.plans.panel import day_ranges
 from spanpanel.plans.validation import validate_extract
-from spanpanel.queries.inputs import output_folder, raw_stints
+from spanpanel.queries.inputs import (
+    ONWARD_INPUTS,
+    facilities,
+    output_folder,
+    raw_stints,
+    stints_and_period,
+)
 from spanpanel.sources.tables import read_table
 
 
@@ -35,6 +44,23 @@ def facility_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.facility_code_coverage(raw_stints(spark, folder), listed)
 
 
+def facility_list_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How the delivered facility list differs from the stored one, and what that affects."""
+    files = read_table(spark, folder, "facility_workbooks")
+    delivered = ingest_facilities(files, output_folder(spark, out))
+    stints, period = stints_and_period(spark, folder, *ONWARD_INPUTS)
+    ranges = day_ranges(stints, period).rows()
+    stored = facilities(spark, folder)
+    return editions.facility_list_changes(stored, delivered, stints.rows(), ranges)
+
+
+def column_lineage(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Where each delivered column is dropped, and how many of its values reach each table."""
+    names = ("stint_workbooks", "facility_workbooks", "stint_updates")
+    tables = (read_table(spark, folder, name) for name in names)
+    return lineage.column_lineage(*tables, output_folder(spark, out))
+
+
 def religion_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Each religion answer and what the broad and the whole-word rule make of it."""
     return vocabulary.religion_crosswalk(raw_stints(spark, folder))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spanpanel import columns as c
+from spanpanel.analytics import revisions
+from spanpanel.operators.schema import in_zone
 from spanpanel.plans import releases
 from spanpanel.plans.refresh import PanelStore
 from spanpanel.queries.inputs import facilities, output_folder, raw_stints
@@ -37,5 +39,10 @@ def stint_version_history(spark: SparkSession, folder: str, out: str | None = No
     return write_table(history, output_folder(spark, out), "stint_version_history")
 
 
+def panel_changes_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """How each release moves the population of earlier dates, and whether that is final."""
+    return revisions.panel_changes_by_release(*_extract_and_updates(spark, folder))
+
+
 def _extract_and_updates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return raw_stints(spark, folder), read_table(spark, folder, "stint_updates")
+    return raw_stints(spark, folder), in_zone(read_table(spark, folder, "stint_updates"), "UTC")

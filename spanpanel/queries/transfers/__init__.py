@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spanpanel import columns as c
-from spanpanel.analytics import moves, routes
+from spanpanel.analytics import moves, peers, routes
+from spanpanel.analytics.repairs import with_recorded_values
+from spanpanel.plans.cleaning.job import clean_histories
 from spanpanel.plans.panel import day_ranges
-from spanpanel.queries.inputs import ONWARD_INPUTS, clean_columns, raw_stints, stints_and_period
+from spanpanel.queries.inputs import (
+    ONWARD_INPUTS,
+    cleaning_input,
+    facilities,
+    raw_stints,
+    stints_and_period,
+)
 
 
 def transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +29,8 @@ def common_routes(spark: SparkSession, folder: str) -> DataFrame:
     return routes.common_routes(raw_stints(spark, folder))
 
 
-def heavy_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole routes that at least one in 500 stays takes."""
+def approx_heavy_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole routes that at least one in 500 stays takes, with exact counts."""
     return routes.heavy_routes(raw_stints(spark, folder))
 
 
@@ -38,5 +46,11 @@ def group_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def implausible_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers faster than an aircraft, which point to a wrong time, code or coordinate."""
-    names = (c.STAY_ID, c.FACILITY, *c.STINT_ORDER, c.BOOK_OUT, "latitude", "longitude")
-    return moves.implausible_transfers(clean_columns(spark, folder, *names))
+    raw = with_recorded_values(cleaning_input(spark, folder))
+    return moves.implausible_transfers(clean_histories(raw, facilities(spark, folder)))
+
+
+def transfer_peer_outcomes(spark: SparkSession, folder: str, horizon_days: int = 90) -> DataFrame:
+    """What follows each transfer, beside what follows for those who stayed behind that day."""
+    stints = stints_and_period(spark, folder, *ONWARD_INPUTS, c.STAY_REASON, c.FINAL_ORDER)
+    return peers.transfer_peer_outcomes(day_ranges(*stints).rows(), horizon_days)

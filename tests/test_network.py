@@ -138,7 +138,10 @@ def test_earliest_reach(spark, folder):
 
 
 @pytest.mark.parametrize("long_route", [1, 3])
-@pytest.mark.parametrize("report", [routes.common_routes, routes.heavy_routes])
-def test_long_routes_are_spelled_out_when_they_matter(spark, messy, report, long_route):
+@pytest.mark.parametrize(
+    ("report", "name"),
+    [(routes.common_routes, "common_routes"), (routes.heavy_routes, "approx_heavy_routes")],
+)
+def test_long_routes_are_spelled_out_when_they_matter(spark, messy, report, name, long_route):
     found = report(inputs.raw_stints(spark, messy), long_route=long_route)
-    assert_same_rows(found, run_sql(messy, definition(report.__name__)))
+    assert_same_rows(found, run_sql(messy, definition(name)))

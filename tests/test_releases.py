@@ -1,21 +1,28 @@
 """Stored tables end up the same however releases arrive and wherever a job is stopped."""
 
+from collections import defaultdict
 from datetime import date
+from itertools import pairwise
 
+import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
 from spanpanel.corrections import ALL_CORRECTIONS
 from spanpanel.plans import refresh
+from spanpanel.plans.cleaning.job import clean_stints
 from spanpanel.plans.refresh import PanelStore
 from spanpanel.plans.releases import upsert_releases
 from spanpanel.queries import inputs
 from spanpanel.queries.definitions import definition, over_updated_extract
+from spanpanel.queries.releases import panel_changes_by_release
 from spanpanel.sources.tables import read_table
 from spanpanel.sources.versioned import KeyedTable
+from spanpanel.streaming.updates import custody_roster
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.rows import FACILITIES, frame, load, stint
+from tests.support.rows import FACILITIES, add_file, frame, load, stint
 
 
 def fail(*_, **__):
@@ -46,7 +53,7 @@ def test_a_refreshed_panel_equals_one_built_anew(spark, messy, tmp_path, monkeyp
     store = PanelStore(raw, facilities, str(tmp_path / "store"))
     store.initialize()
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(refresh, "daily_panel", fail)
+        patch.setattr(refresh.panel, "expand_pieces", fail)
         store.refresh(updates.where("update_id % 2 = 0"))
     store.refresh(updates.where("update_id % 2 = 1"))
 
@@ -58,34 +65,70 @@ def test_a_refreshed_panel_equals_one_built_anew(spark, messy, tmp_path, monkeyp
         PanelStore(raw, facilities, str(tmp_path / "store"), ALL_CORRECTIONS)
 
 
-@pytest.mark.parametrize(
-    ("max_patched", "expanded"),
-    [(3, {"new", "early", "open"}), (2, {"new", "early", "open", "inside"})],
-)
-def test_moved_bounds_reach_untouched_persons_without_cleaning_them(
-    spark, tmp_path, monkeypatch, max_patched, expanded
+def test_moved_bounds_reach_untouched_persons_and_rewrite_only_their_months(
+    spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(refresh, "MAX_PATCHED_PERSONS", max_patched)
     rows = [
         stint("early", "FA", "01-01", "01-05"),
-        stint("inside", "FA", "01-06", "01-07"),
-        stint("open", "FA", "01-06", None),
+        stint("inside", "FA", "02-06", "03-07"),
+        stint("open", "FA", "03-06", None),
     ]
-    news = [stint("new", "FB", "01-02", "01-03"), stint("new", "FB", "01-09", "01-10")]
+    news = [stint("new", "FB", "01-02", "01-03"), stint("new", "FB", "04-09", "04-10")]
     marks = {"release_date": date(2025, 1, 7), "withdrawn": False}
     updates = [dict(row, update_id=number, **marks) for number, row in enumerate(news)]
     facilities = frame(spark, FACILITIES, c.FACILITY_TYPES)
-    store = PanelStore(frame(spark, rows), facilities, str(tmp_path))
+    store, cleaned = PanelStore(frame(spark, rows), facilities, str(tmp_path)), []
+    store.initialize()
+
+    def noting_clean(raw, *settings, **options):
+        cleaned.extend(tuples(raw.select(c.PERSON).distinct()))
+        return clean_stints(raw, *settings, **options)
+
+    monkeypatch.setattr(refresh, "clean_stints", noting_clean)
     panel = store.refresh(frame(spark, updates, c.UPDATE_TYPES))
     assert tuples(panel.groupBy(c.PERSON).agg(F.min("date_id"), F.max("date_id"))) == [
         ("early", 20240103, 20240105),
-        ("inside", 20240106, 20240107),
-        ("new", 20240103, 20240110),
-        ("open", 20240106, 20240110),
+        ("inside", 20240206, 20240307),
+        ("new", 20240103, 20240410),
+        ("open", 20240306, 20240410),
     ]
 
     def rewritten(table):
-        return set(load(tmp_path / table, "version-000000002")[c.PERSON].to_pylist())
+        return {part.name.partition("=")[2] for part in (tmp_path / table).glob("*2.parquet/*=*")}
+
+    assert cleaned == [("new",)] and len(rewritten("clean_stints")) == 1
+    assert rewritten("daily_panel") == {"202401", "202403", "202404"}
+
+
+@pytest.mark.parametrize("job", [upsert_releases, PanelStore, custody_roster])
+def test_a_folder_made_from_another_extract_is_refused(spark, tmp_path, job):
+    first = [stint("P", "FA", "01-01", None, gender="x")]
+    second = [stint("P", "FA", "01-01", None, religion="x")]
+    other_input = frame(spark, [], c.UPDATE_TYPES)
+    job(frame(spark, first), other_input, str(tmp_path))
+    with pytest.raises(ValueError, match="another extract"):
+        job(frame(spark, second), other_input, str(tmp_path))
+
+
+def test_changes_by_release_equal_a_comparison_of_whole_panels(spark, messy, tmp_path):
+    updates, editions = load(messy, "stint_updates"), []
+    releases = sorted(set(updates["release_date"].to_pylist()))
+    for through in [date.min, *releases]:
+        folder, held = tmp_path / str(through), defaultdict(set)
+        add_file(folder, "stint_updates", updates.filter(pc.field("release_date") <= through))
+        for name in ("raw_stints", "facility_list"):
+            add_file(folder, name, load(messy, name))
+        panel = run_sql(folder, over_updated_extract(definition("daily_panel")))
+        for row in panel.select([c.PERSON, c.DAY]).to_pylist():
+            held[row[c.DAY]].add(row[c.PERSON])
+        editions.append(dict(held))
 
-    assert rewritten("clean_stints") == {"new"}
-    assert rewritten("daily_panel") == expanded
+    expected = []
+    for number, (old, new) in enumerate(pairwise(editions)):
+        for day in pd.date_range(min(old | new), max(old | new)).date:
+            before, after = old.get(day, set()), new.get(day, set())
+            counts = map(len, (before, after, after - before, before - after))
+            settled = all(len(later.get(day, ())) == len(after) for later in editions[number + 1 :])
+            is_new = not min(old) <= day <= max(old)
+            expected.append((releases[number], day, *counts, is_new, settled))
+    assert tuples(panel_changes_by_release(spark, messy)) == expected
