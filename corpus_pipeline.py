@@ -7,6 +7,8 @@ names. An empty table passes through all of them.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from spanpanel.llm.jaccard_join import JaccardJoin
 from spanpanel.llm.line_dedup import delete_repeated_runs
 from spanpanel.llm.mixing import repeat_rows
 from spanpanel.llm.queries import toxicity_model, training_mix
+from spanpanel.session import session_builder
 from spanpanel.sources.checkpoints import checkpoint, release
-from spanpanel.sources.tables import read_table
+from spanpanel.sources.tables import read_table, write_table
 
 _USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
@@ -94,6 +97,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents and labels")
+    parser.add_argument("out", help="folder for the table encoded_documents")
+    options = parser.parse_args()
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    write_table(run(spark, options.tables), options.out, "encoded_documents")
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """``docs`` with numbered names for the columns that no stage reads, so none is overwritten."""
     numbered = enumerate(docs.columns)
@@ -103,3 +116,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 def _with_columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
     """``result`` without the columns that an operator appended, under the original names."""
     return result.select(*result.columns[: len(docs.columns)]).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
