@@ -24,6 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 _REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_STEPS = 600_000
 _ENTRY_BYTES = 140
 
 
@@ -50,14 +51,18 @@ class BytePairCodec:
     ) -> None:
         self.tokens = spark.sparkContext.broadcast(list(tokens))
         self.pattern = pattern
+        # A worker keeps a broadcast value from task to task, and with it the encoder put there.
+        self._per_worker = spark.sparkContext.broadcast([])
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of the whole text, as an array of integers."""
-        tokens, pattern = self.tokens, self.pattern
+        tokens, pattern, kept = self.tokens, self.pattern, self._per_worker
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(TextEncoder(Vocabulary(tokens.value), pattern).encode, text_slices(batches))
+            if not kept.value:
+                kept.value.append(TextEncoder(Vocabulary(tokens.value), pattern))
+            return map(kept.value[0].encode, text_slices(batches))
 
         return encode_texts(column(text))
 
@@ -84,36 +89,31 @@ class TextDecoder:
         return pc.binary_join(_lists(counts, self._spellings.take(ids.flatten())), b"")
 
 
-class TextEncoder:
-    """One task's encoder. It remembers the ids of recent pieces, within a fixed memory budget."""
+class TextEncoder(dict):
+    """One worker's encoder: the packed ids of the pieces it has met, within a memory budget."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> None:
+        super().__init__()
         self._split = regex.compile(pattern).findall
         self._table = PrefixTable(vocabulary)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._held_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        pieces = [self._split(text) for text in texts.to_pylist()]
-        # In sorted order a piece is a small edit of the one before, and reuses most of its table.
-        for piece in sorted(set().union(*pieces).difference(self._known)):
-            self._known[piece] = ids = array("i", self._encode_piece(piece.encode())).tobytes()
-            self._known_bytes += _ENTRY_BYTES + len(piece) + len(ids)
-        packed = [b"".join(map(self._known.__getitem__, own)) for own in pieces]
+        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
         flat = np.frombuffer(b"".join(packed), np.int32)
         return _lists([len(ids) // flat.itemsize for ids in packed], pa.array(flat))
 
-    def _encode_piece(self, piece: bytes) -> list[int]:
-        table, shared = self._table, 0
-        for old, new in zip(table.data, piece):
-            if old != new:
-                break
-            shared += 1
-        table.replace(shared, len(table.data), piece[shared:])
-        return table.tokens()
+    def __missing__(self, piece: str) -> bytes:
+        if self._held_bytes > _REMEMBERED_BYTES:
+            self.clear()
+            self._held_bytes = 0
+        if len(self._table.steps) > _REMEMBERED_STEPS:
+            self._table = PrefixTable(self._table.steps.vocabulary)
+        self._table.replace(0, len(self._table.data), piece.encode())
+        self[piece] = ids = array("i", self._table.tokens()).tobytes()
+        self._held_bytes += _ENTRY_BYTES + len(piece) + len(ids)
+        return ids
 
 
 def _lists(counts: Sequence[int], values: pa.Array) -> pa.ListArray:

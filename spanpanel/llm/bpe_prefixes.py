@@ -23,9 +23,8 @@ class Vocabulary:
         if sorted(tokens[:BYTE_TOKENS]) != [bytes([value]) for value in range(BYTE_TOKENS)]:
             raise ValueError("The first 256 ranks must be the single bytes.")
         self.lengths = [len(token) for token in tokens]
-        self.longest = max(self.lengths)
         self.ids = {token: rank for rank, token in enumerate(tokens)}
-        self.longest_ending: dict[bytes, int] = {}
+        self.beginnings = {token[:cut] for token in tokens for cut in range(len(token))}
         self._merges: dict[tuple[int, int], int] = {}
         self._parts: dict[int, tuple[int, int]] = {}
         for rank in range(BYTE_TOKENS, len(tokens)):
@@ -38,8 +37,6 @@ class Vocabulary:
             pair = self.ids.get(token[:cut], rank), self.ids.get(token[cut:], rank)
             if max(pair) < rank and self._stay_apart(*pair):
                 self._merges[pair], self._parts[rank] = rank, pair
-                ending = token[-2:]
-                self.longest_ending[ending] = max(len(token), self.longest_ending.get(ending, 1))
                 return
         raise ValueError(f"Rank {rank} is not a merge of two earlier tokens.")
 
@@ -60,13 +57,48 @@ class Vocabulary:
         return False
 
 
-class PrefixTable:
-    """Some bytes, and for each of their prefixes the last token of its encoding."""
+class Steps(dict):
+    """The step of the dynamic program, ``steps[state + byte]``, each worked out only once.
+
+    A prefix's state is all that later entries can depend on: its longest ending that a longer token
+    begins with, and the last token at each position of that ending. States are numbered in
+    multiples of 256, and 0 is that of the empty prefix.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
         self.vocabulary = vocabulary
+        self.last_tokens: list[int | None] = [None]
+        self._contexts = [(b"", (None,))]
+        self._states: dict[tuple[bytes, tuple[int | None, ...]], int] = {}
+
+    def __missing__(self, step: int) -> int:
+        vocabulary, (number, byte) = self.vocabulary, divmod(step, BYTE_TOKENS)
+        ending, earlier = self._contexts[number]
+        ending += bytes([byte])
+        for start, before in enumerate(earlier):
+            token = vocabulary.ids.get(ending[start:])
+            if token is not None and (before is None or vocabulary.may_follow(before, token)):
+                break
+        start = 0
+        while ending[start:] not in vocabulary.beginnings:
+            start += 1
+        context = ending[start:], (*earlier, token)[start:]
+        unused = len(self._contexts) * BYTE_TOKENS
+        self[step] = state = self._states.setdefault(context, unused)
+        if state == unused:
+            self._contexts.append(context)
+            self.last_tokens.append(token)
+        return state
+
+
+class PrefixTable:
+    """Some bytes, and for each of their prefixes the state that holds its last token."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.steps = Steps(vocabulary)
         self.data = b""
-        self._last: list[int] = []
+        self._states = [0]
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end. No existing entry changes."""
@@ -75,40 +107,24 @@ class PrefixTable:
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in place of ``data[start:stop]``; returns how many entries were computed.
 
-        An entry depends only on the entries and bytes one longest token back. Once that many in a
-        row past the edit come out as they were, all the rest would too.
+        Once a state past the edit comes out as it was, all the rest would too.
         """
-        old_tail, tail_start = self._last[stop:], start + len(new)
-        self.data = self.data[:start] + new + self.data[stop:]
-        del self._last[start:]
-        for _ in new:
-            self._extend()
-        unchanged = 0
-        for old in old_tail:
-            unchanged = unchanged + 1 if self._extend() == old else 0
-            if unchanged == self.vocabulary.longest:
-                break
-        reached = len(self._last)
-        self._last += old_tail[reached - tail_start :]
-        return reached - start
+        steps, states, old = self.steps, self._states, self.data
+        state = states[start]
+        fresh = [state := steps[state + byte] for byte in new]
+        self.data = old[:start] + new + old[stop:]
+        while stop < len(old) and state != states[stop]:
+            fresh.append(state := steps[state + old[stop]])
+            stop += 1
+        states[start + 1 : stop + 1] = fresh
+        return len(fresh)
 
     def tokens(self, length: int | None = None) -> list[int]:
         """The encoding of the first ``length`` bytes, by default of all."""
-        end = len(self.data) if length is None else length
-        backwards = []
+        states, last, lengths = self._states, self.steps.last_tokens, self.steps.vocabulary.lengths
+        end, found = len(self.data) if length is None else length, []
         while end:
-            backwards.append(token := self._last[end - 1])
-            end -= self.vocabulary.lengths[token]
-        return backwards[::-1]
-
-    def _extend(self) -> int:
-        """Add the entry for the next longer prefix, trying its longest possible ending first."""
-        vocabulary, data, last = self.vocabulary, self.data, self._last
-        end = len(last) + 1
-        longest = vocabulary.longest_ending.get(data[max(end - 2, 0) : end], 1)
-        for start in range(max(end - longest, 0), end):
-            token = vocabulary.ids.get(data[start:end])
-            if token is not None and (start == 0 or vocabulary.may_follow(last[start - 1], token)):
-                last.append(token)
-                return token
-        raise AssertionError("Every prefix has a valid last token.")
+            found.append(token := last[states[end] // BYTE_TOKENS])
+            end -= lengths[token]
+        found.reverse()
+        return found

@@ -63,7 +63,7 @@ def test_an_edit_is_exact_and_recomputes_only_what_is_near(encoders):
     for _ in range(50):
         start = random.randrange(len(table.data))
         new = "".join(random.choices("etaoin", k=random.randint(0, 5))).encode()
-        assert table.replace(start, start + random.randint(0, 5), new) < 2 * vocabulary.longest
+        assert table.replace(start, start + random.randint(0, 5), new) < 30
         assert table.tokens() == unsplit(table.data.decode())
 
 
