@@ -12,7 +12,7 @@ from spanpanel import columns as c
 from spanpanel.functions.clock import date_of, minute_number, minutes_between
 from spanpanel.functions.text import sentinel_to_null
 from spanpanel.operators import measures as m
-from spanpanel.operators.dedupe import count_values
+from spanpanel.operators.dedupe import count_values, nulls_last
 from spanpanel.operators.intervals import days_in, label_runs
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans import bookings
@@ -64,7 +64,7 @@ def overlapping_stays(raw: DataFrame) -> DataFrame:
     stays = Timelines.of(rows, c.PERSON).transform(lambda df: df.distinct())
     stays = stays.scan(
         {"next_stay_start": m.next_value(c.STAY_START), "next_stay_end": m.next_value(c.STAY_END)},
-        order=[c.STAY_START, F.asc_nulls_last(c.STAY_END)],
+        order=[c.STAY_START, nulls_last(c.STAY_END)],
     )
     return stays.rows().where(F.col(c.STAY_END) > F.col("next_stay_start")).withColumns(
         {

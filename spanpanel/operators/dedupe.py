@@ -50,6 +50,12 @@ def latest_end_first(df: DataFrame, end: str, skip: Sequence[str] = ()) -> list[
     return [F.desc_nulls_first(end), *by_values(df, skip=[end, *skip])]
 
 
+def nulls_last(*values: ColumnOrName) -> Column:
+    """One value that sorts as ``values`` do in turn, each ascending with its nulls last."""
+    parts = (part for value in map(column, values) for part in (value.isNull(), value))
+    return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+
+
 def count_values(value: ColumnOrName) -> Column:
     """An aggregate that counts distinct values, null being one of them."""
     return F.count_distinct(F.struct(value))

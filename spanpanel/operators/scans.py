@@ -8,18 +8,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spanpanel.functions.names import ColumnOrName
+from spanpanel.functions.names import ColumnOrName, column
 from spanpanel.operators.joins import lookup
 from spanpanel.operators.measures import SLICE_POSITION, SLICE_ROWS, Measure
 from spanpanel.sources.checkpoints import checkpoint, counted_checkpoint
 
 _GROUP = "_group"
+_PLACE = "_sort_key"
 _SLICE = "_slice"
+_SAMPLES_PER_SLICE = 40
 
 
 @dataclass(frozen=True)
 class Scan:
-    """Named ``measures`` over the groups formed by the columns ``group``, in ``order``."""
+    """Named ``measures`` over the groups formed by the columns ``group``, in ``order``.
+
+    The order is ascending with nulls first. Any other is expressed through the values themselves.
+    """
 
     measures: Mapping[str, Measure]
     group: Sequence[str]
@@ -39,8 +44,8 @@ class Scan:
         joined = lookup(keyed, checkpoint(totals), [_GROUP], "inner")
         return joined.withColumns(results).drop(*self._helpers())
 
-    def over_slices(self, df: DataFrame, width: int) -> tuple[DataFrame, int]:
-        """Add the measures to groups of any size, cut into ``width`` slices, and count the rows.
+    def over_slices(self, sliced: DataFrame) -> tuple[DataFrame, int]:
+        """Add the measures to groups of any size that have been ``cut``, and count the rows.
 
         Every slice is windowed on its own. Only a group that crosses a cut needs mending, and a
         slice has at most two of those, so what is broadcast is bounded by twice the width.
@@ -48,7 +53,7 @@ class Scan:
         window = self._window(_SLICE)
         local = {_local(name): m.over(m.value, window) for name, m in self.measures.items()}
         local[SLICE_POSITION] = F.row_number().over(window)
-        rows, count = counted_checkpoint(self._cut(df, width).withColumns(local))
+        rows, count = counted_checkpoint(sliced.withColumns(local))
         rows = self._keyed(rows)
         slices = Window.partitionBy(_GROUP)
         crossings = (
@@ -71,30 +76,38 @@ class Scan:
         """One row per group. Each group must fit a task."""
         return self._fold_rows(df).withColumnsRenamed({_summary(n): n for n in self.measures})
 
-    def reduce_slices(self, df: DataFrame, width: int) -> DataFrame:
+    def reduce_slices(self, sliced: DataFrame) -> DataFrame:
         """One row per group of any size: fold each slice, then fold the slices."""
         again = [
             measure.fold(F.col(_summary(name)), F.col(_SLICE)).alias(name)
             for name, measure in self.measures.items()
         ]
-        return self._fold_rows(self._cut(df, width), _SLICE).groupBy(*self.group).agg(*again)
+        return self._fold_rows(sliced, _SLICE).groupBy(*self.group).agg(*again)
 
     def _fold_rows(self, df: DataFrame, *outer: str) -> DataFrame:
         numbered = df.withColumn(SLICE_POSITION, F.row_number().over(self._window(*outer)))
         return numbered.groupBy(*outer, *self.group).agg(*self._folds(F.col(SLICE_POSITION)))
 
-    def _cut(self, df: DataFrame, width: int) -> DataFrame:
-        """Number consecutive slices of about equal size, and give each its own partition.
+    def cut(self, df: DataFrame, rows: int, width: int) -> DataFrame:
+        """Deal about so many ``rows`` into ``width`` consecutive slices, in a single shuffle.
 
-        The input partition breaks ties, so that a mass of equal rows is spread out too. Unlike a
-        random salt it is the same when a lost task runs again.
+        The cuts come from a sample of bounded size, and each row finds its slice by bisection. The
+        input partition breaks ties, so that a mass of equal rows is spread out too. Unlike a random
+        salt it is the same when a lost task runs again.
         """
-        return (
-            df.withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(width, *self.group, *self.order, _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionById(width, _SLICE)
-        )
+        keys = enumerate([*self.group, *self.order, _SLICE])
+        place = F.struct(*(column(key).alias(f"key_{number}") for number, key in keys))
+        placed = df.withColumn(_SLICE, F.spark_partition_id()).withColumn(_PLACE, place)
+        sample = placed.sample(min(1.0, _SAMPLES_PER_SLICE * width / rows), seed=0)
+        ordered = sample.agg(F.sort_array(F.collect_list(_PLACE)).alias("places"))
+        spacing = F.floor(F.size("places") / width) + 1
+        cuts = ordered.select(F.filter("places", lambda _, at: (at + 1) % spacing == 0)).scalar()
+        sliced = placed.withColumn(_SLICE, F.lit(0))
+        for power in reversed(range((width - 1).bit_length())):
+            further = F.col(_SLICE) + 2**power
+            is_past = F.get(cuts, further - 1) <= F.col(_PLACE)
+            sliced = sliced.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
+        return sliced.drop(_PLACE).repartitionById(width, _SLICE)
 
     def _window(self, *outer: str) -> WindowSpec:
         return Window.partitionBy(*outer, *self.group).orderBy(*self.order)

@@ -135,7 +135,7 @@ class Timelines:
         scan = self._scan(measures, within, order)
         parts = [scan.reduce_whole_groups(df) for df in self._by_keys()]
         if self.oversize is not None:
-            parts.append(scan.reduce_slices(self.oversize, self._slices()))
+            parts.append(scan.reduce_slices(self._cut(scan, self.oversize)))
         return reduce(lambda left, right: left.unionByName(right), parts)
 
     def recording_exclusions(self, verdict: str) -> Timelines:
@@ -156,10 +156,11 @@ class Timelines:
     def _by_keys(self) -> list[DataFrame]:
         return [df if self.partitioned else df.repartition(*self.keys) for df in self.ordinary]
 
-    def _slices(self) -> int:
+    def _cut(self, scan: Scan, rows: DataFrame) -> DataFrame:
         """Enough slices to stay well under the group limit, as far as the shuffle width allows."""
-        spark = self.oversize.sparkSession
-        return min(shuffle_partitions(spark), 4 * self.oversize_rows // max_group_rows(spark))
+        spark = rows.sparkSession
+        width = min(shuffle_partitions(spark), 4 * self.oversize_rows // max_group_rows(spark))
+        return scan.cut(rows, self.oversize_rows, width)
 
     def _scan(
         self, measures: Mapping[str, Measure], within: Sequence[str], order: Sequence[ColumnOrName]
@@ -173,7 +174,7 @@ class Timelines:
         if self.verdict is not None:
             set_aside += (live.where(F.isnotnull(self.verdict)),)
             live = live.where(F.isnull(self.verdict))
-        scanned, count = scan.over_slices(live, self._slices())
+        scanned, count = scan.over_slices(self._cut(scan, live))
         if count > max_group_rows(scanned.sparkSession):
             return replace(self, oversize=scanned, oversize_rows=count, set_aside=set_aside)
         rest = (scanned.repartition(*self.keys),) if count else ()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
-from spanpanel.functions.clock import date_of
+from spanpanel.functions.clock import date_of, minute_number
 from spanpanel.functions.keys import stay_id, stint_id
+from spanpanel.operators.dedupe import nulls_last
 from spanpanel.operators.measures import next_value, position, varies
 from spanpanel.operators.schema import normalize_values
 from spanpanel.operators.timelines import Timelines
@@ -81,6 +82,6 @@ def keep_latest_versions(rows: Timelines) -> Timelines:
     rows = rows.exclude(F.isnull(c.FACILITY) | F.isnull(c.BOOK_IN), Rule.NO_BOOKING_KEY)
     others = [name for name in details.LEADING_COLUMNS if name not in (*c.BOOKING_KEY, c.BOOK_OUT)]
     ties = (*others, *details.sort_keys(rows.schema))
-    preference = [F.desc_nulls_first(c.BOOK_OUT), *map(F.asc_nulls_last, ties)]
+    preference = [-minute_number(c.BOOK_OUT), nulls_last(*ties)]
     rows = rows.scan({"_version": position()}, within=[c.BOOK_IN, c.FACILITY], order=preference)
     return rows.exclude(F.col("_version") > 1, Rule.SUPERSEDED_VERSION).drop("_version")

@@ -1,5 +1,6 @@
 """Scans give the values of a plain loop, whichever route a group takes."""
 
+import re
 from itertools import groupby
 from random import Random
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from spanpanel.operators import measures as m
 from spanpanel.operators import timelines
+from spanpanel.operators.scans import Scan
 from spanpanel.operators.timelines import Timelines
 from spanpanel.session import MAX_GROUP_ROWS
 from tests.support.compare import tuples
-from tests.support.plans import shuffle_keys
+from tests.support.plans import plan_of, shuffle_keys
 from tests.support.rows import frame
 
 TYPES = {"key": "string", "part": "bigint", "time": "bigint", "value": "bigint"}
@@ -122,6 +124,14 @@ def test_ordinary_groups_are_shuffled_once(spark, rows):
     assert shuffle_keys(scanned.rows()) == ["key"]
 
 
+def test_a_sliced_scan_shuffles_its_rows_once(spark, rows):
+    scan = Scan({"start": m.first_value("time")}, ["key"], ["time"])
+    plan = plan_of(scan.reduce_slices(scan.cut(frame(spark, rows, TYPES), len(rows), 4)))
+    below_window = plan.partition("Window")[2]
+    # The other exchange gathers the sample from which the cuts are taken.
+    assert len(re.findall(r"Exchange (?!SinglePartition)", below_window)) == 1
+
+
 @pytest.mark.parametrize("time", ["id", "0"], ids=["distinct rows", "exact copies"])
 def test_a_hot_group_is_spread_over_tasks(spark, setting, time):
     setting(MAX_GROUP_ROWS, 1000)
