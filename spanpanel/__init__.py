@@ -1,7 +1,7 @@
 """Clean histories and a person-day panel from messy custody bookings, on Spark."""
 
 from spanpanel.corrections import ALL_CORRECTIONS, Corrections
-from spanpanel.plans.cleaning.job import clean_stints
+from spanpanel.plans.cleaning.job import clean_stints, consolidate_extracts
 from spanpanel.plans.end_to_end import workbooks_to_panel
 from spanpanel.plans.ingest import facility_directory, ingest_facilities, ingest_stints
 from spanpanel.plans.panel import Period, daily_panel
@@ -13,6 +13,7 @@ __all__ = [
     "Corrections",
     "Period",
     "clean_stints",
+    "consolidate_extracts",
     "daily_panel",
     "facility_directory",
     "ingest_facilities",

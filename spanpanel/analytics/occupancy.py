@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
@@ -16,14 +16,18 @@ from spanpanel.functions.clock import minute_number, minutes_between, month_of
 from spanpanel.operators.measures import next_value, preceding, running
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans import bookings
+from spanpanel.sources.checkpoints import checkpoint
 
 
 def peak_occupancy(raw: DataFrame) -> DataFrame:
-    """Each facility's highest number of stints at once, when it came, and how long it lasted."""
-    changes = _events(raw).transform(
-        lambda df: df.groupBy(c.FACILITY, "at").agg(F.sum("step").alias("step"))
-    )
-    stretches = changes.scan(
+    """Each facility's highest number of stints at once, when it came, and how long it lasted.
+
+    Events are added up by the minute first, so the sweep does not grow with the number of stints.
+    """
+    stints = bookings.collapse_versions(bookings.booking_rows(raw, c.BOOK_OUT))
+    events = _events(stints, stints.agg(F.max(c.BOOK_OUT)).scalar())
+    changes = checkpoint(events.groupBy(c.FACILITY, "at").agg(F.sum("step").alias("step")))
+    stretches = Timelines.of(changes, c.FACILITY).scan(
         {"level": running(F.sum, "step"), "until": next_value("at")}, order=["at"]
     ).rows()
     return (
@@ -47,7 +51,9 @@ def co_detention_exposure(raw: DataFrame) -> DataFrame:
     minutes are the facility's stint-minutes between its two events, less its own.
     """
     step, minute = F.col("step"), F.col("minute")
-    events = _events(raw).with_columns({"minute": minute_number("at")})
+    stints = bookings.stints_by(raw, c.FACILITY)
+    end = bookings.latest_book_out(stints)
+    events = stints.transform(lambda df: _events(df, end).withColumn("minute", minute_number("at")))
     events = events.scan(
         {
             "arrived": preceding(F.sum, (step > 0).cast("int")),
@@ -84,12 +90,11 @@ def hold_room_overstays(clean: DataFrame, limits_in_hours: Sequence[int] = (12,
     )
 
 
-def _events(raw: DataFrame) -> Timelines:
+def _events(stints: DataFrame, latest_book_out: Column) -> DataFrame:
     """Two rows per stint of positive length: ``step`` 1 ``at`` its start and -1 at its end.
 
     An open stint ends with the latest book-out of all.
     """
-    stints = bookings.stints_by(raw, c.FACILITY)
-    stints = stints.with_columns({"end": F.coalesce(c.BOOK_OUT, bookings.latest_book_out(stints))})
+    ended = stints.withColumn("end", F.coalesce(c.BOOK_OUT, latest_book_out))
     both = F.stack(F.lit(2), c.BOOK_IN, F.lit(1), "end", F.lit(-1)).alias("at", "step")
-    return stints.where(F.col("end") > F.col(c.BOOK_IN)).select(*c.BOOKING_KEY, both)
+    return ended.where(F.col("end") > F.col(c.BOOK_IN)).select(*c.BOOKING_KEY, both)

@@ -7,26 +7,27 @@ from pyspark.sql import functions as F
 from spanpanel import columns as c
 from spanpanel.corrections import Corrections
 from spanpanel.functions.text import clean_religion, lower_charge, sentinel_to_null, yes_flag
-from spanpanel.operators.measures import last_value, varies
+from spanpanel.operators.measures import Measure, last_value, varies
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.cleaning import details
 from spanpanel.plans.cleaning.rules import Rule
 
 
+def stay_answers(stints: Timelines) -> dict[str, Measure]:
+    """Measures over a stay's stints in order that give each the stay's latest known answers."""
+    given = details.values(stints.schema, "marital_status")["marital_status"]
+    return {"marital_status": last_value(sentinel_to_null(given), skip_nulls=True)}
+
+
 def reconcile(stints: Timelines, corrections: Corrections) -> Timelines:
-    """Apply rule 14, and give every row the latest known answers of its person and stay."""
+    """Apply rule 14, and give every row the latest known answers of its person."""
     per_person = ["ethnicity", "gender"] if corrections.reconcile_gender else ["ethnicity"]
-    given = details.values(stints.schema, "birth_year", "marital_status", *per_person)
+    given = details.values(stints.schema, "birth_year", *per_person)
     latest = {name: last_value(given[name], skip_nulls=True) for name in per_person}
     stints = stints.scan(
         {"_years_differ": varies(given["birth_year"]), **latest}, order=c.STINT_ORDER
     )
-    stints = stints.exclude(F.col("_years_differ"), Rule.SEVERAL_BIRTH_YEARS)
-    return stints.scan(
-        {"marital_status": last_value(sentinel_to_null(given["marital_status"]), skip_nulls=True)},
-        within=[c.STAY_ID],
-        order=c.STINT_ORDER,
-    )
+    return stints.exclude(F.col("_years_differ"), Rule.SEVERAL_BIRTH_YEARS)
 
 
 def tidy_text(stints: Timelines, corrections: Corrections) -> Timelines:

@@ -126,7 +126,7 @@ def apply_rules(raw: Timelines, corrections: Corrections) -> Timelines:
     stints = screening.screen(raw)
     stints = stays.number(stints, corrections)
     stints = stays.merge(stints, corrections)
-    stints = sequencing.sequence(stints)
+    stints = sequencing.sequence(stints, **attributes.stay_answers(stints))
     return attributes.reconcile(stints, corrections)
 
 

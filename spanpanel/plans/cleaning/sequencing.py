@@ -13,12 +13,15 @@ from spanpanel.plans.cleaning.rules import Rule
 NEXT_BOOK_IN = "next_book_in_date_time"
 
 
-def sequence(stints: Timelines) -> Timelines:
-    """Order and clip the stints of merged stays, and apply rules 11 to 13."""
-    return exclude_tangled_histories(clip_overlaps(order_within_stays(stints)))
+def sequence(stints: Timelines, **also: m.Measure) -> Timelines:
+    """Order and clip the stints of merged stays, and apply rules 11 to 13.
+
+    Measures in ``also`` share the pass over each stay's stints in order.
+    """
+    return exclude_tangled_histories(clip_overlaps(order_within_stays(stints, **also)))
 
 
-def order_within_stays(stints: Timelines) -> Timelines:
+def order_within_stays(stints: Timelines, **also: m.Measure) -> Timelines:
     """Number each stay's stints backwards in ``rn``, link each to the next, and apply rule 11.
 
     The last stint ends the stay, so it takes the stay's reason if there is one.
@@ -31,6 +34,7 @@ def order_within_stays(stints: Timelines) -> Timelines:
             "_open": m.count_rows(is_open),
             "_open_at_end": m.last_value(is_open.cast("int")),
             NEXT_BOOK_IN: m.next_value(c.BOOK_IN),
+            **also,
         },
         within=[c.STAY_ID],
         order=c.STINT_ORDER,

@@ -25,6 +25,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def over_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """``df``, dealt out by ``key`` if it is too small to give every core a partition."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite the table ``name`` in ``folder`` and return it as read back."""
     spark, path = df.sparkSession, table_path(folder, name)

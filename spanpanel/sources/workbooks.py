@@ -24,6 +24,7 @@ from spanpanel.functions.names import quoted, step_aside
 from spanpanel.operators.joins import lookup
 from spanpanel.sources import xlsx
 from spanpanel.sources.checkpoints import checkpoint
+from spanpanel.sources.tables import over_all_cores
 from spanpanel.sources.xlsx import NUMBER, TEMPORAL, TEXT
 
 # The helper travels with the tasks, so executors need not have this package installed.
@@ -93,15 +94,13 @@ class Workbooks:
         A sheet's first block is parsed where it is unpacked. Only the further blocks of large
         sheets are shuffled, so that many tasks share them.
         """
-        max_sheets, cores = layout.max_sheets, files.sparkSession.sparkContext.defaultParallelism
+        max_sheets = layout.max_sheets
 
         def unpack(workbook: xlsx.Record) -> Iterator[xlsx.Record]:
             for block in xlsx.unpack(workbook, max_sheets, block_bytes):
                 yield from xlsx.parse(block) if block.get("rows_before") == 0 else [block]
 
-        contents = files.select("workbook_id", "content")
-        if contents.rdd.getNumPartitions() < cores:
-            contents = contents.repartition(cores, "workbook_id")
+        contents = over_all_cores(files.select("workbook_id", "content"), "workbook_id")
         unpacked = checkpoint(_flat_map(contents, unpack, f"{_ROW_FIELDS}, {_BLOCK_FIELDS}"))
         further = unpacked.where(F.isnotnull("xml"))
         decoded = unpacked.where(F.isnull("xml")).drop(*StructType.fromDDL(_BLOCK_FIELDS).names)
