@@ -24,7 +24,7 @@ from spanpanel.llm.quality import RULE_NAMES, judge_quality
 from spanpanel.llm.sharding import assign_shards, with_loads
 from spanpanel.llm.toxicity import ToxicityModel, fit_toxicity
 from spanpanel.sources.checkpoints import checkpoint
-from spanpanel.sources.tables import read_table
+from spanpanel.sources.tables import over_all_cores, read_table
 
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -100,7 +100,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page as plain text."""
-    pages = read_table(spark, folder, "pages")
+    pages = over_all_cores(read_table(spark, folder, "pages"), "page_id")
     n_chars = F.length("text").cast("long").alias("n_chars")
     extracted = extract_main_text(pages, fit_block_model(pages))
     return extracted.select("page_id", "url", "text", n_chars)
@@ -140,7 +140,7 @@ def training_mix(sized: DataFrame, identity: Sequence[str] = ("doc_id",)) -> Dat
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents")
+    return over_all_cores(read_table(spark, folder, "documents"), "doc_id")
 
 
 def _sha256(values: Iterable[bytes]) -> pa.Array:
