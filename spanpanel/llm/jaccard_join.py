@@ -1,4 +1,4 @@
-"""The exact self-join of a corpus on the Jaccard similarity of its word shingles, as components.
+"""The exact self-join of a corpus on the Jaccard similarity of its word shingles.
 
 1. Equal texts become one. The shingles of the distinct texts are counted (``shingle_counts``), and
    a text with too many of its own is done. The others get signatures (``prefix_signatures``).
@@ -9,8 +9,8 @@
 4. In a neighbourhood of several blocks, the texts outside its largest component are verified
    against all others, block by block. Pairs that are already connected cannot change the result.
 
-No pairs are listed at any step. Only texts that are almost similar to very many others, without
-being linked to them, need more than a few comparisons, and those are spread over tasks.
+So components are found without listing pairs. Only texts that are almost similar to very many
+others, without being linked to them, need more than a few comparisons, which tasks share.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanpanel.functions.names import ColumnOrName, column
 from spanpanel.llm.expressions import WORD, text_or_empty
 from spanpanel.llm.frames import annotate, spare_name
-from spanpanel.llm.jaccard_tiles import MERGES, connect_tile
+from spanpanel.llm.jaccard_tiles import LINKS, MERGES, connect_tile, list_links
 from spanpanel.llm.prefix_signatures import SignatureScheme
 from spanpanel.llm.shingle_counts import (
     MESSAGES,
@@ -108,30 +108,61 @@ class JaccardJoin:
             .drop(key, is_first)
         )
 
+    def links(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """Every two different texts that link, as ``doc_id``, ``other_id`` and ``similarity``.
+
+        A text is named by the smallest id among its copies, and the smaller name comes first. This
+        result has a row for every link, so prefer ``components`` for large groups of near copies.
+        """
+        threshold, blocks = self._scheme.threshold, F.col("blocks")
+        with checkpoint_scope(docs.sparkSession) as keep:
+            nodes, profiles = self._distinct_texts(docs, doc_id, text)
+            tiles = _paired_with(self._members(profiles), _block_among(blocks), blocks)
+            by_tile = _by_tile(tiles, profiles)
+            found = by_tile.applyInArrow(lambda tile: list_links(tile, threshold), LINKS)
+            names = checkpoint(nodes.select("node", _identity(F.col("id"), F.col("digest"))))
+            named = checkpoint(found.distinct())
+            for end in ("one", "other"):
+                named = lookup(named, names.toDF(end, f"{end}_name"), [end])
+            return keep(
+                named.select(
+                    F.least("one_name", "other_name")["id"].alias("doc_id"),
+                    F.greatest("one_name", "other_name")["id"].alias("other_id"),
+                    "similarity",
+                )
+            )
+
     @property
     def _scheme(self) -> SignatureScheme:
         return SignatureScheme(Fraction(self.threshold).limit_denominator(), self.class_limits)
 
     def _classes(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         """Per distinct text: its digest as ``key``, its ``size`` and its component's ``first``."""
-        texts = docs.select(column(doc_id).alias("id"), text_or_empty(text).alias("text"))
-        texts = texts.withColumn("digest", _digest("text"))
         with checkpoint_scope(docs.sparkSession) as keep:
-            copies = checkpoint(
-                texts.select("id", "digest", F.octet_length("text").alias("bytes"))
-                .groupBy("digest", "bytes")
-                .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-            )
-            profiles = self._profiles(texts.drop("id"), copies)
-            nodes = profiles.select("digest", "size", "node").join(copies, "digest")
-            nodes = nodes.withColumn("label", F.col("node"))
-            for merges in self._merges(profiles.where(F.isnotnull("typicality"))):
+            nodes, profiles = self._distinct_texts(docs, doc_id, text)
+            nodes = nodes.withColumnRenamed("node", "label")
+            for merges in self._merges(profiles):
                 nodes = _relabel(nodes, merges)
-            nodes = checkpoint(nodes.select("digest", "size", "id", "label"))
+            nodes = checkpoint(nodes)
             first = F.min(_identity(F.col("id"), F.col("digest"))).alias("first")
             named = lookup(nodes, nodes.groupBy("label").agg(first), ["label"])
             return keep(named.select(F.col("digest").alias("key"), "size", "first"))
 
+    def _distinct_texts(
+        self, docs: DataFrame, doc_id: str, text: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each text's ``digest``, ``size``, ``node`` and ``id``; the profiles of possible links."""
+        texts = docs.select(column(doc_id).alias("id"), text_or_empty(text).alias("text"))
+        texts = texts.withColumn("digest", _digest("text"))
+        copies = checkpoint(
+            texts.select("id", "digest", F.octet_length("text").alias("bytes"))
+            .groupBy("digest", "bytes")
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        )
+        profiles = self._profiles(texts.drop("id"), copies)
+        nodes = profiles.join(copies, "digest").select("digest", "size", "node", "id")
+        return nodes, profiles.where(F.isnotnull("typicality"))
+
     def _profiles(self, texts: DataFrame, copies: DataFrame) -> DataFrame:
         """One row per distinct text, numbered as ``node``. The texts are shuffled once."""
         total = copies.agg(F.sum("bytes")).first()[0] or 0
@@ -158,22 +189,24 @@ class JaccardJoin:
         )
         return checkpoint(profiles.withColumn("node", F.monotonically_increasing_id()))
 
+    def _members(self, profiles: DataFrame) -> DataFrame:
+        """The rows of all neighbourhoods, each with a ``label`` and their number of ``blocks``."""
+        members = checkpoint(_neighbourhoods(profiles)).withColumn("label", F.col("node"))
+        blocks = F.ceil(_load() / self.block_shingles).alias("blocks")
+        return lookup(members, checkpoint(members.groupBy("pivot").agg(blocks)), ["pivot"], "inner")
+
     def _merges(self, profiles: DataFrame) -> list[DataFrame]:
         """Tables that, applied in turn, give the nodes of a component one label."""
-        members, sets = checkpoint(_neighbourhoods(profiles)), profiles.select("node", "shared")
-        members = members.withColumn("label", F.col("node"))
-        blocks = F.ceil(_load() / self.block_shingles).alias("blocks")
-        counts = checkpoint(members.groupBy("pivot").agg(blocks))
-        members = lookup(members, counts, ["pivot"], "inner")
-        own = _block_among(F.col("blocks"))
-        is_pivot, every_block = F.col("node") == F.col("pivot"), _blocks_below(F.col("blocks"))
-        home = F.explode(F.when(is_pivot, every_block).otherwise(F.array(own)))
+        members, blocks = self._members(profiles), F.col("blocks")
+        is_pivot = F.col("node") == F.col("pivot")
+        homes = F.when(is_pivot, _blocks_below(blocks)).otherwise(F.array(_block_among(blocks)))
         diagonal = {"row": F.col("own"), "column": F.col("own")}
-        merges = [self._verify(members.withColumn("own", home).withColumns(diagonal), sets)]
-        if not counts.where("blocks > 1").isEmpty():
-            across = self._tiles_across(_relabel(members.where("blocks > 1"), merges[0]))
+        within = members.withColumn("own", F.explode(homes)).withColumns(diagonal)
+        merges, large = [self._verify(within, profiles)], members.where(blocks > 1)
+        if not large.isEmpty():
+            across = self._tiles_across(_relabel(large, merges[0]))
             if not across.isEmpty():
-                merges.append(self._verify(across, sets))
+                merges.append(self._verify(across, profiles))
         return merges
 
     def _tiles_across(self, members: DataFrame) -> DataFrame:
@@ -186,27 +219,36 @@ class JaccardJoin:
             F.ceil((F.sum("load") - main["load"]) / self.block_shingles).alias("outer"),
             F.ceil(main["load"] / self.block_shingles).alias("inner"),
         )
-        outer, inner, own = F.col("outer"), F.col("inner"), F.col("own")
-        in_main = F.col("label") == F.col("main")
+        outer, inner, in_main = F.col("outer"), F.col("inner"), F.col("label") == F.col("main")
         home = F.when(in_main, outer + _block_among(inner)).otherwise(_block_among(outer))
         partners = F.when(in_main, outer).otherwise(outer + inner)
-        return checkpoint(
-            lookup(members, shapes.where(outer > 0), ["pivot"], "inner")
-            .withColumn("own", home)
-            .withColumn("other", F.explode(_blocks_below(partners)))
-            .withColumns({"row": F.least(own, "other"), "column": F.greatest(own, "other")})
-            .drop("main", "outer", "inner", "other")
-        )
+        mixed = lookup(members, shapes.where(outer > 0), ["pivot"], "inner")
+        return checkpoint(_paired_with(mixed, home, partners).drop("main", "outer", "inner"))
 
-    def _verify(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare each tile's block ``row`` with its block ``column``, and follow all links."""
-        roles = {"probe": F.col("own") == F.col("row"), "answer": F.col("own") == F.col("column")}
-        by_tile = tiles.withColumns(roles).join(sets, "node").groupBy("pivot", "row", "column")
-        threshold = self._scheme.threshold
+    def _verify(self, tiles: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The labels that the links in the tiles give their nodes."""
+        threshold, by_tile = self._scheme.threshold, _by_tile(tiles, profiles)
         links = by_tile.applyInArrow(lambda tile: connect_tile(tile, threshold), MERGES)
         return component_labels(links)
 
 
+def _paired_with(members: DataFrame, home: Column, partners: Column) -> DataFrame:
+    """Each member in the tiles of its ``own`` block with every block below ``partners``."""
+    return (
+        members.withColumn("own", home)
+        .withColumn("other", F.explode(_blocks_below(partners)))
+        .withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+        .drop("other")
+    )
+
+
+def _by_tile(tiles: DataFrame, profiles: DataFrame) -> GroupedData:
+    """The sets of each tile, whose block ``row`` is to be compared with its block ``column``."""
+    roles = {"probe": F.col("own") == F.col("row"), "answer": F.col("own") == F.col("column")}
+    sets = tiles.withColumns(roles).join(profiles.select("node", "shared"), "node")
+    return sets.groupBy("pivot", "row", "column")
+
+
 def _load() -> Column:
     return F.sum(F.col("size") + _ROW_SHINGLES)
 

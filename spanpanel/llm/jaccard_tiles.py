@@ -1,7 +1,12 @@
-"""Verifying a bounded tile of candidate sets, and reporting how it connects them."""
+"""Verifying a bounded tile of candidate sets.
+
+Rows that ``probe`` are compared with rows that ``answer``, by their exact intersections. A pair is
+skipped if one set is beyond the other's ``reach``, or if both have the same ``label``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -11,18 +16,40 @@ import pyarrow.compute as pc
 from spanpanel.llm.batches import run_starts
 
 MERGES = "label long, into long"
+LINKS = "one long, other long, similarity double"
 
 
 def connect_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """The labels that the similar sets in a tile merge, each with the smallest of its kind.
 
-    Rows that ``probe`` are compared with rows that ``answer``, by their exact intersections. A pair
-    is skipped if one set is beyond the other's ``reach``, or if they are connected already. So a
-    group of near copies takes one comparison per member, and there is at most one result per row.
+    Labels merge as soon as a link is found. So a group of near copies takes one comparison per
+    member, and there is at most one result per row.
     """
-    given, sizes, reaches = (tile[name].to_numpy() for name in ("label", "size", "reach"))
-    labels, answers, bits = given.copy(), tile["answer"].to_numpy().copy(), None
-    top, bottom = threshold.as_integer_ratio()
+    given = tile["label"].to_numpy()
+    labels = given.copy()
+    for row, linked, _ in _similar_rows(tile, labels, threshold):
+        joined = np.isin(labels, labels[[row, *linked]])
+        labels[joined] = labels[joined].min()
+    moved = labels != given
+    return pa.table({"label": given[moved], "into": labels[moved]})
+
+
+def list_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The labels of every two similar sets in a tile, the smaller first."""
+    labels = tile["label"].to_numpy()
+    parts = [(labels[:0], labels[:0], np.zeros(0))]
+    for row, linked, similarities in _similar_rows(tile, labels, threshold):
+        ends = labels[row], labels[linked]
+        parts.append((np.minimum(*ends), np.maximum(*ends), similarities))
+    return pa.table(list(map(np.concatenate, zip(*parts))), ["one", "other", "similarity"])
+
+
+def _similar_rows(
+    tile: pa.Table, labels: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row with the rows that it links to and how similar they are, every pair once."""
+    sizes, reaches = tile["size"].to_numpy(), tile["reach"].to_numpy()
+    answers, bits = tile["answer"].to_numpy().copy(), None
     for row in np.flatnonzero(tile["probe"].to_numpy()):
         answers[row] = False
         fitting = (sizes <= reaches[row]) & (reaches >= sizes[row])
@@ -31,12 +58,10 @@ def connect_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
             continue
         bits = _bit_rows(tile["shared"]) if bits is None else bits
         overlaps = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
-        linked = others[bottom * overlaps >= top * (sizes[others] + sizes[row] - overlaps)]
-        if len(linked):
-            joined = np.isin(labels, labels[[row, *linked]])
-            labels[joined] = labels[joined].min()
-    moved = labels != given
-    return pa.table({"label": given[moved], "into": labels[moved]})
+        unions = sizes[others] + sizes[row] - overlaps
+        similar = threshold.denominator * overlaps >= threshold.numerator * unions
+        if similar.any():
+            yield row, others[similar], (overlaps / unions)[similar]
 
 
 def _bit_rows(sets: pa.ChunkedArray) -> np.ndarray:

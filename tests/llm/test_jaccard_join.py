@@ -15,12 +15,15 @@ from tests.llm.corpus import documents, rows_of, sentence, with_clashes, words
 from tests.support.compare import tuples
 
 
-def brute_force(texts, percent=75, width=5):
-    sequences = [text.encode().lower().split() for text in texts]
-    sets = [
+def shingle_sets(texts, width=5):
+    return [
         {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
-        for own in sequences
+        for own in (text.encode().lower().split() for text in texts)
     ]
+
+
+def brute_force(texts, percent, width):
+    sets = shingle_sets(texts, width)
     labels = list(range(len(sets)))
     for one, other in combinations(range(len(sets)), 2):
         if 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]) > 0:
@@ -59,6 +62,18 @@ def test_components_are_those_of_all_links(spark, join):
     assert tuples(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    texts = tangled_texts(seed=1)
+    sets = {texts.index(text): own for text, own in zip(texts, shingle_sets(texts)) if own}
+    expected = [
+        (one, other, similarity)
+        for one, other in combinations(sets, 2)
+        if (similarity := len(sets[one] & sets[other]) / len(sets[one] | sets[other])) >= 0.75
+    ]
+    join = JaccardJoin(class_limits=(3, 20), block_shingles=4000)
+    assert tuples(join.links(documents(spark, enumerate(texts)))) == expected
+
+
 @pytest.mark.parametrize("class_limits", [(), (1,), (1, 1), (8, 20), (1, 10, 25)])
 def test_similar_sets_share_a_signature_that_reaches_both(class_limits):
     random, scheme = Random(1), SignatureScheme(Fraction(3, 4), class_limits)
