@@ -20,7 +20,7 @@ from spanpanel.llm.mixing import repeat_rows
 from spanpanel.llm.queries import toxicity_model, training_mix
 from spanpanel.session import session_builder
 from spanpanel.sources.checkpoints import checkpoint, release
-from spanpanel.sources.tables import read_table, write_table
+from spanpanel.sources.tables import over_all_cores, read_table, write_table
 
 _USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
@@ -91,7 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, written = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        docs = checkpoint(stage(spark, over_all_cores(docs, "doc_id"), sf_dir))
         release(*written)
         written = [docs]
     return docs
