@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One cleaning plan alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stored table has a folder per month, which is too few to be worth a job for listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -85,7 +85,8 @@ def test_moved_bounds_reach_untouched_persons_and_rewrite_only_their_months(
         return clean_stints(raw, *settings, **options)
 
     monkeypatch.setattr(refresh, "clean_stints", noting_clean)
-    panel = store.refresh(frame(spark, updates, c.UPDATE_TYPES))
+    as_instant = F.concat(F.col(c.BOOK_OUT).cast("string"), F.lit("Z")).cast("timestamp")
+    panel = store.refresh(frame(spark, updates, c.UPDATE_TYPES).withColumn(c.BOOK_OUT, as_instant))
     assert tuples(panel.groupBy(c.PERSON).agg(F.min("date_id"), F.max("date_id"))) == [
         ("early", 20240103, 20240105),
         ("inside", 20240206, 20240307),
