@@ -51,18 +51,14 @@ class BytePairCodec:
     ) -> None:
         self.tokens = spark.sparkContext.broadcast(list(tokens))
         self.pattern = pattern
-        # A worker keeps a broadcast value from task to task, and with it the encoder put there.
-        self._per_worker = spark.sparkContext.broadcast([])
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of the whole text, as an array of integers."""
-        tokens, pattern, kept = self.tokens, self.pattern, self._per_worker
+        tokens, pattern = self.tokens, self.pattern
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            if not kept.value:
-                kept.value.append(TextEncoder(Vocabulary(tokens.value), pattern))
-            return map(kept.value[0].encode, text_slices(batches))
+            return map(TextEncoder(Vocabulary(tokens.value), pattern).encode, text_slices(batches))
 
         return encode_texts(column(text))
 
@@ -90,7 +86,7 @@ class TextDecoder:
 
 
 class TextEncoder(dict):
-    """One worker's encoder: the packed ids of the pieces it has met, within a memory budget."""
+    """One task's encoder: the packed ids of the pieces it has met, within a memory budget."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> None:
         super().__init__()

@@ -29,18 +29,17 @@ class Vocabulary:
         self._parts: dict[int, tuple[int, int]] = {}
         for rank in range(BYTE_TOKENS, len(tokens)):
             self._add_merge(tokens[rank], rank)
-        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def _add_merge(self, token: bytes, rank: int) -> None:
         """Find the two earlier tokens that the earlier merges turn ``token`` into."""
         for cut in range(1, len(token)):
             pair = self.ids.get(token[:cut], rank), self.ids.get(token[cut:], rank)
-            if max(pair) < rank and self._stay_apart(*pair):
+            if max(pair) < rank and self.may_follow(*pair):
                 self._merges[pair], self._parts[rank] = rank, pair
                 return
         raise ValueError(f"Rank {rank} is not a merge of two earlier tokens.")
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def may_follow(self, left: int, right: int) -> bool:
         """Whether no merge would cross the border between two tokens while they are built.
 
         Their merges are undone from the latest, and at each stage the two parts at the border
@@ -69,6 +68,7 @@ class Steps(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.last_tokens: list[int | None] = [None]
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(vocabulary.may_follow)
         self._contexts = [(b"", (None,))]
         self._states: dict[tuple[bytes, tuple[int | None, ...]], int] = {}
 
@@ -78,7 +78,7 @@ class Steps(dict):
         ending += bytes([byte])
         for start, before in enumerate(earlier):
             token = vocabulary.ids.get(ending[start:])
-            if token is not None and (before is None or vocabulary.may_follow(before, token)):
+            if token is not None and (before is None or self._may_follow(before, token)):
                 break
         start = 0
         while ending[start:] not in vocabulary.beginnings:
