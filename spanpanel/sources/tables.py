@@ -26,9 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def over_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """``df``, dealt out by ``key`` if it is too small to give every core a partition."""
+    """``df``, dealt out by ``key`` if it is too small to give every core a partition.
+
+    A scan makes no partition smaller than ``spark.sql.files.openCostInBytes``, and counts each file
+    as at least that large. So less than that per core is ever shuffled, and deciding reads no row.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+    plan = df._jdf.queryExecution().optimizedPlan()
+    is_small = plan.stats().sizeInBytes() < cores * plan.conf().filesOpenCostInBytes()
+    return df.repartition(cores, key) if is_small and len(df.inputFiles()) < cores else df
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:

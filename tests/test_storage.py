@@ -15,9 +15,16 @@ from spanpanel.sources.checkpoints import (
     release,
     shared_folder,
 )
-from spanpanel.sources.tables import STAMP_FILE, read_stamp, write_stamp, write_table
+from spanpanel.sources.tables import (
+    STAMP_FILE,
+    over_all_cores,
+    read_stamp,
+    write_stamp,
+    write_table,
+)
 from spanpanel.sources.versioned import AppendedTable, KeyedTable
 from tests.support.compare import tuples
+from tests.support.plans import shuffle_keys
 
 
 @pytest.fixture
@@ -106,3 +113,12 @@ def test_a_failed_batch_leaves_no_trace(spark, pairs, tmp_path):
     table.append(pairs(("b", 2)).withColumn("note", F.lit("new")), {"step": 2})
     assert tuples(table.read()) == [("a", 1, None), ("b", 2, "new")]
     assert tuples(table.read(after=1), "k") == [("b",)]
+
+
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark, setting):
+    cores = spark.sparkContext.defaultParallelism
+    one_file, many_files = (checkpoint(spark.range(0, 1000, 1, files)) for files in (1, cores))
+    assert shuffle_keys(over_all_cores(one_file, "id")) == (["id"] if cores > 1 else [])
+    assert shuffle_keys(over_all_cores(many_files, "id")) == []
+    setting("spark.sql.files.openCostInBytes", 1)
+    assert shuffle_keys(over_all_cores(one_file, "id")) == []
