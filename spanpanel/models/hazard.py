@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanpanel import columns as c
@@ -12,6 +15,7 @@ from spanpanel.operators.intervals import daily_counts, days_in
 from spanpanel.operators.measures import next_value
 from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.panel import count_earlier_days
+from spanpanel.sources.checkpoints import checkpoint, checkpoint_scope
 
 TERMS = ("intercept", "log_day", "final_order", "previously_removed")
 
@@ -25,15 +29,15 @@ def release_hazard(ranges: Timelines) -> DataFrame:
     Person-days with equal terms are interchangeable, so the likelihood needs only their counts:
     four rows per day of the longest stay, however many stays there are.
     """
-    cells = risk_sets(ranges).toArrow()
-    trials, events = cells["person_days"].to_numpy(), cells["events"].to_numpy()
-    design = np.column_stack([cells[term].to_numpy() for term in TERMS])
-    coefficients = fit_logistic(design, trials, events)
+    spark = ranges.rows().sparkSession
+    with checkpoint_scope(spark):
+        cells = checkpoint(risk_sets(ranges))
+        coefficients = fit_logistic(cells, TERMS)
+        totals = cells.agg(*(F.sum(name).alias(name) for name in ("person_days", "events"))).first()
     odds_ratios = [None] * len(TERMS) if coefficients is None else np.exp(coefficients)
     fitted = pa.table({"term": TERMS, "odds_ratio": pa.array(odds_ratios, pa.float64())})
-    totals = {"person_days": trials.sum(), "events": events.sum()}
-    return ranges.rows().sparkSession.createDataFrame(fitted).withColumns(
-        {name: F.lit(int(total)).cast("bigint") for name, total in totals.items()}
+    return spark.createDataFrame(fitted).withColumns(
+        {name: F.lit(total or 0).cast("bigint") for name, total in totals.asDict().items()}
     )
 
 
@@ -59,30 +63,54 @@ def risk_sets(ranges: Timelines) -> DataFrame:
     )
 
 
-def fit_logistic(design: np.ndarray, trials: np.ndarray, events: np.ndarray) -> np.ndarray | None:
+def fit_logistic(cells: DataFrame, terms: Sequence[str]) -> np.ndarray | None:
     """Maximum likelihood by Newton's method; ``None`` if terms are collinear or separate events.
 
     Both show as a direction about which the data carry no information. A fit that neither does
-    that nor converges is an error.
+    that nor converges is an error. ``cells`` has the terms, ``person_days`` and ``events``. Each
+    step is one aggregate over it, so it should be a stored table.
     """
-
-    def loss(coefficients: np.ndarray) -> float:
-        log_odds = design @ coefficients
-        return trials @ np.logaddexp(0, log_odds) - events @ log_odds
-
-    coefficients = np.zeros(design.shape[1])
+    coefficients = np.zeros(len(terms))
+    current = _likelihood(cells, terms, coefficients)
     for _ in range(_MAX_STEPS):
-        log_odds = design @ coefficients
-        chance, against = np.exp(-np.logaddexp(0, -log_odds)), np.exp(-np.logaddexp(0, log_odds))
-        information = (design.T * (trials * chance * against)) @ design
-        spectrum = np.linalg.eigvalsh(information)
+        spectrum = np.linalg.eigvalsh(current.information)
         if spectrum[0] * _MAX_CONDITION <= max(spectrum[-1], 1.0):
             return None
-        surprise = events * against - (trials - events) * chance
-        step = np.linalg.solve(information, design.T @ surprise)
+        step = np.linalg.solve(current.information, current.score)
         if np.abs(step).max() < 1e-8:
             return coefficients + step
-        while np.abs(step).max() > 0.1 and loss(coefficients + step) > loss(coefficients):
+        reached = _likelihood(cells, terms, coefficients + step)
+        while np.abs(step).max() > 0.1 and reached.loss > current.loss:
             step /= 2
-        coefficients += step
+            reached = _likelihood(cells, terms, coefficients + step)
+        coefficients, current = coefficients + step, reached
     raise ArithmeticError(f"The fit has not converged after {_MAX_STEPS} Newton steps.")
+
+
+class _Likelihood(NamedTuple):
+    """The negative log likelihood at some coefficients, the way down and the curvature there."""
+
+    loss: float
+    score: np.ndarray
+    information: np.ndarray
+
+
+def _likelihood(cells: DataFrame, terms: Sequence[str], coefficients: np.ndarray) -> _Likelihood:
+    design, trials, events = list(map(F.col, terms)), F.col("person_days"), F.col("events")
+    log_odds = sum(term * weight for term, weight in zip(design, coefficients.tolist()))
+    scored = cells.withColumns({"_ends": -_softplus(-log_odds), "_lasts": -_softplus(log_odds)})
+    chance, against = F.exp("_ends"), F.exp("_lasts")
+    surprise, variance = events * against - (trials - events) * chance, trials * chance * against
+    parts = [
+        -events * F.col("_ends") - (trials - events) * F.col("_lasts"),
+        *(surprise * term for term in design),
+        *(variance * left * right for left in design for right in design),
+    ]
+    loss, *sums = (total or 0.0 for total in scored.agg(*map(F.sum, parts)).first())
+    size = len(terms)
+    return _Likelihood(loss, np.array(sums[:size]), np.reshape(sums[size:], (size, size)))
+
+
+def _softplus(value: Column) -> Column:
+    """``ln(1 + exp(value))`` without overflow."""
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))

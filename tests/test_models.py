@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,9 +68,16 @@ def test_the_hazard_fit_maximizes_the_likelihood_of_the_panel(spark, folder):
         ([1, 2, 3], [0, 4, 10]),
     ],
 )
-def test_collinear_or_separating_terms_have_no_fit(values, events):
-    design = np.column_stack([np.ones(3), values])
-    assert fit_logistic(design, np.full(3, 10), np.array(events)) is None
+def test_collinear_or_separating_terms_have_no_fit(spark, values, events):
+    cells = pa.table({"one": [1] * 3, "value": values, "person_days": [10] * 3, "events": events})
+    assert fit_logistic(spark.createDataFrame(cells).coalesce(1), ["one", "value"]) is None
+
+
+def test_planted_odds_are_recovered_over_a_stay_of_a_million_days(spark):
+    cells = spark.range(1, 1_000_001).selectExpr(
+        "1 AS one", "ln(id) AS log_day", "1 + 4 * id AS person_days", "1 AS events"
+    )
+    np.testing.assert_allclose(fit_logistic(cells, ["one", "log_day"]), [-np.log(4), -1])
 
 
 def test_effects_equal_a_regression_on_dummies(spark, folder):
