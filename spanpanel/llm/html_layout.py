@@ -28,6 +28,10 @@ PROSE_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 FEATURE_NAMES = ("bias", "log_words", "link_share", "ends_sentence", "prose_tag", "in_main_text")
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that say what lies beside an element, as "has-sidebar" does, and not what it is.
+_LAYOUT_FLAGS = re.compile(r"(?<![a-zA-Z])(?:has|no|with|without)[-_A-Z]\S*")
+# Names by which publishing systems note an article's topics and settings.
+_ARTICLE_FLAGS = re.compile(r"(?<!\S)(?:(?:category|tag)-\S*|\S*-(?:open|closed|enabled|disabled))")
 _SENTENCE_ENDS = tuple(".!?…。！？:\"”'’»)")
 
 
@@ -70,11 +74,10 @@ class Layout:
         """Boilerplate is inherited, so an article inside a sidebar or a comment is not content."""
         wrappers, cues = self._wrappers(), {None: Cue.NONE}
         for element in self._elements:
-            names = {part.lower() for part in _NAME_PARTS.findall(element.names)}
             cue = cues[element.parent]
-            if element.tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES:
-                cue = cue if element in wrappers else Cue.BOILERPLATE
-            if cue == Cue.NONE and (element.tag in CONTENT_TAGS or names & CONTENT_NAMES):
+            if element not in wrappers and _declares_boilerplate(element):
+                cue = Cue.BOILERPLATE
+            if cue == Cue.NONE and _declares_content(element):
                 cue = Cue.CONTENT
             if element.tag == "h1" and cues[element.parent.parent] == Cue.CONTENT:
                 cue = Cue.CONTENT
@@ -82,9 +85,10 @@ class Layout:
         return cues
 
     def _wrappers(self) -> set[Element]:
-        """Elements around the article, whose names ("has-sidebar") do not describe all they hold.
+        """Elements around the article, whose names ("sidebar-wrap") do not tell all they hold.
 
-        They contain the ``main`` element, or the top heading and most of several paragraphs' text.
+        They contain the ``main`` element, or most of the page's text. In that case they have the
+        top heading with an article or several paragraphs, or are a form around declared content.
         """
         chars, paragraphs = Counter(), Counter()
         for block in self.blocks:
@@ -93,8 +97,12 @@ class Layout:
         for element in reversed(self._elements):
             chars[element.parent] += chars[element]
             paragraphs[element.parent] += paragraphs[element]
-        large = (found for found in self._holders("h1") if 2 * chars[found] > chars[None])
-        return self._holders("main") | {found for found in large if paragraphs[found] > 1}
+        large = {element for element in self._elements if 2 * chars[element] > chars[None]}
+        bodies = self._holders("article") | {found for found in large if paragraphs[found] > 1}
+        # Elements with most of the text lie inside one another, so depth tells which holds which.
+        content_depth = max((found.depth for found in large if _declares_content(found)), default=0)
+        forms = {found for found in large if found.tag == "form" and found.depth < content_depth}
+        return self._holders("main") | (large & bodies & self._holders("h1")) | forms
 
     def _holders(self, tag: str) -> set[Element]:
         """The elements that have this tag, or one that has it inside them."""
@@ -136,6 +144,20 @@ class Layout:
         return inside if inside & titled else inside.union(titles[-1:])
 
 
+def _declares_content(element: Element) -> bool:
+    return element.tag in CONTENT_TAGS or _mentions(element.names, CONTENT_NAMES)
+
+
+def _declares_boilerplate(element: Element) -> bool:
+    names = _ARTICLE_FLAGS.sub("", element.names) if _declares_content(element) else element.names
+    return element.tag in BOILERPLATE_TAGS or _mentions(names, BOILERPLATE_NAMES)
+
+
+def _mentions(names: str, words: frozenset[str]) -> bool:
+    parts = _NAME_PARTS.findall(_LAYOUT_FLAGS.sub("", names)) if names else ()
+    return not words.isdisjoint(map(str.lower, parts))
+
+
 def _features(block: Block, in_main_text: bool) -> tuple[float, ...]:
     # Scripts without spaces are taken to have a word every ten characters.
     words = max(block.text.count(" ") + 1, len(block.text) / 10)

@@ -71,6 +71,34 @@ PAGES = {
         f"<div><div>{STORY}</div><div><h3>Replies</h3>{f'<div><p>{ASIDE}</div>' * 6}</div></div>",
         TEXT,
     ),
+    "topics among the article's names": (
+        f'<article class="post category-social tag-search">{STORY}</article>'
+        f'<div class="category-menu">{ASIDE * 3}</div>',
+        TEXT,
+    ),
+    "settings among the article's names": (
+        f'<main><article class="comments-open"><h1>Title</h1><p>{ONE}</p></article>'
+        f'<article class="comment-body"><p>{ASIDE * 2}</p></article></main>',
+        f"Title\n\n{ONE}",
+    ),
+    "a layout flag on a page without a top heading": (
+        f'<div class="page has-sidebar"><article><h2>Title</h2><p>{ONE}</p></article>'
+        f'<div class="sidebar no-print">{ASIDE}</div></div>',
+        f"Title\n\n{ONE}",
+    ),
+    "a wrapper around an article of one paragraph": (
+        f'<div class="sidebar-wrap"><article><h1>Title</h1><p>{ONE}</p></article>'
+        f"<aside>{ASIDE}</aside></div>",
+        f"Title\n\n{ONE}",
+    ),
+    "a form around the whole page": (
+        f'<form><nav>{LINKS}</nav><div id="content"><h2>Title</h2><p>{ONE}<p>{TWO}</div></form>',
+        TEXT,
+    ),
+    "a long form inside the content": (
+        f"<main>{STORY}<form><p>{ASIDE * 3}<p>{ASIDE}</form></main>",
+        TEXT,
+    ),
     "plain text": (ONE, ONE),
     "only boilerplate": (f"<nav>{LINKS}</nav><footer>{ASIDE}</footer>", ""),
 }
