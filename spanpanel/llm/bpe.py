@@ -6,6 +6,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator, Sequence
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,10 @@ from spanpanel.llm.bpe_prefixes import PrefixTable, Vocabulary
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# No piece of the split pattern reaches across the end of a word, or depends on what lies past it.
+_NEXT_WORD_END = regex.compile(r"\S\s")
+_LAST_WORD_END = regex.compile(r"\S\s", regex.REVERSE)
+
 _REMEMBERED_BYTES = 64 << 20
 _REMEMBERED_STEPS = 600_000
 _ENTRY_BYTES = 140
@@ -72,6 +77,36 @@ class BytePairCodec:
 
         return decode_ids(column(ids))
 
+    def append(self, ids: ColumnOrName, more: ColumnOrName) -> Column:
+        """The ids of an encoded text with ``more`` at its end, as ``encode`` would give them."""
+        end = F.lit(None).cast("long")
+        return self.replace(ids, end, end, more)
+
+    def replace(
+        self, ids: ColumnOrName, start: ColumnOrName, stop: ColumnOrName, new: ColumnOrName
+    ) -> Column:
+        """The ids of an encoded text with ``new`` in place of its code points from ``start`` up to
+        ``stop``, counted from 0. ``ids`` must come from this codec.
+
+        The result is exactly that of encoding the edited text. Under ``SPLIT_PATTERN`` only the
+        words around the edit are encoded again; under any other pattern the whole text is.
+
+        A position outside the text is its nearest end, and a null one its last. A ``stop`` before
+        ``start`` removes nothing. Null ids and a null ``new`` are empty texts.
+        """
+        tokens, pattern = self.tokens, self.pattern
+
+        @F.arrow_udf("array<int>")
+        def edit_ids(
+            batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]],
+        ) -> Iterator[pa.Array]:
+            editor = TextEditor(tokens.value, pattern)
+            for batch in batches:
+                edits = ([value.as_py() for value in row] for row in zip(*batch))
+                yield pa.array(list(starmap(editor.replace, edits)), pa.list_(pa.int32()))
+
+        return edit_ids(*map(column, (ids, start, stop, new)))
+
 
 class TextDecoder:
     """One task's decoder."""
@@ -96,10 +131,14 @@ class TextEncoder(dict):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
+        packed = list(map(self.packed_ids, texts.to_pylist()))
         flat = np.frombuffer(b"".join(packed), np.int32)
         return _lists([len(ids) // flat.itemsize for ids in packed], pa.array(flat))
 
+    def packed_ids(self, text: str) -> bytes:
+        """The ids of one text as 32-bit integers."""
+        return b"".join(map(self.__getitem__, self._split(text)))
+
     def __missing__(self, piece: str) -> bytes:
         if self._held_bytes > _REMEMBERED_BYTES:
             self.clear()
@@ -112,5 +151,36 @@ class TextEncoder(dict):
         return ids
 
 
+class TextEditor:
+    """One task's editor of encoded texts."""
+
+    def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> None:
+        self._tokens = tokens
+        self._encoder = TextEncoder(Vocabulary(tokens), pattern)
+        self._cuts_at_words = pattern == SPLIT_PATTERN
+
+    def replace(
+        self, ids: list[int] | None, start: int | None, stop: int | None, new: str | None
+    ) -> np.ndarray:
+        """One row of ``BytePairCodec.replace``."""
+        old = np.array(ids or [], np.int32)
+        spellings = [self._tokens[token] for token in ids or []]
+        text = b"".join(spellings).decode()
+        start = len(text) if start is None else min(max(start, 0), len(text))
+        stop = len(text) if stop is None else min(max(stop, start), len(text))
+        left, right = self._stretch_around(text, start, stop)
+        fresh = self._encoder.packed_ids(text[left:start] + (new or "") + text[stop:right])
+        offsets = np.cumsum([0, *map(len, spellings)])
+        first, last = np.searchsorted(offsets, [len(text[:cut].encode()) for cut in (left, right)])
+        return np.concatenate([old[:first], np.frombuffer(fresh, np.int32), old[last:]])
+
+    def _stretch_around(self, text: str, start: int, stop: int) -> tuple[int, int]:
+        """The nearest borders between pieces that no edit from ``start`` to ``stop`` can move."""
+        if not self._cuts_at_words:
+            return 0, len(text)
+        before, after = _LAST_WORD_END.search(text, 0, start), _NEXT_WORD_END.search(text, stop)
+        return before.start() + 1 if before else 0, after.start() + 1 if after else len(text)
+
+
 def _lists(counts: Sequence[int], values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), values)

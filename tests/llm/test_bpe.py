@@ -12,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spanpanel.llm.bpe import SPLIT_PATTERN, BytePairCodec, TextEncoder, read_ranks
+from spanpanel.llm.bpe import SPLIT_PATTERN, BytePairCodec, TextEditor, TextEncoder, read_ranks
 from spanpanel.llm.bpe_prefixes import PrefixTable, Vocabulary
 from spanpanel.llm.queries import token_round_trip
 from tests.llm.corpus import documents, rows_of, sentence, with_clashes
@@ -67,6 +67,62 @@ def test_an_edit_is_exact_and_recomputes_only_what_is_near(encoders):
         assert table.tokens() == unsplit(table.data.decode())
 
 
+@pytest.fixture(scope="module", params=[SPLIT_PATTERN, r"(?s).{1,7}"])
+def editors(request):
+    """An editor, and the library's encoder for the same split pattern."""
+    tokens = read_ranks()
+    return TextEditor(tokens, request.param), library_encoder(tokens, request.param)
+
+
+@EXAMPLES
+@given(head=TEXTS, old=TEXTS, new=TEXTS, tail=TEXTS)
+def test_edited_ids_are_those_of_the_edited_text(editors, head, old, new, tail):
+    editor, encode = editors
+    edited = editor.replace(encode(head + old + tail), len(head), len(head + old), new)
+    assert edited.tolist() == encode(head + new + tail)
+
+
+def test_only_the_words_at_an_edit_are_encoded_again(monkeypatch):
+    tokens, encoded, packed_ids = read_ranks(), [], TextEncoder.packed_ids
+
+    def noting_ids(encoder, text):
+        encoded.append(text)
+        return packed_ids(encoder, text)
+
+    monkeypatch.setattr(TextEncoder, "packed_ids", noting_ids)
+    TextEditor(tokens).replace(library_encoder(tokens)("word " * 10_000), 5001, 5002, "ei")
+    assert encoded == [" weird"]
+
+
+def test_appends_and_edits_of_odd_rows(spark):
+    long = "some words " * 20_000
+    cases = [
+        (None, None, None, None, ""),
+        (None, 3, 9, "new", "new"),
+        ("token", None, None, "izer", "tokenizer"),
+        ("token", None, None, "izer", "tokenizer"),
+        ("a 🙂 b", 2, 3, None, "a  b"),
+        ("one two", -4, 99, "all", "all"),
+        ("one two", 3, 1, "'s", "one's two"),
+        (long, 5, 10, "thing", "some thing" + long[10:]),
+    ]
+    tokens = read_ranks()
+    codec, encode = BytePairCodec(spark, tokens), library_encoder(tokens)
+    edits = spark.createDataFrame(
+        [(text and encode(text), *edit) for text, *edit, _ in cases],
+        "ids array<int>, start int, stop long, new string",
+    )
+    results = {
+        "edited": codec.replace("ids", "start", "stop", "new"),
+        "longer": codec.append("ids", "new"),
+    }
+    rows = rows_of(with_clashes(edits.coalesce(1)).withColumns(results))
+    for row, (text, _, _, new, edited) in zip(rows, cases, strict=True):
+        assert row["edited"] == encode(edited)
+        assert row["longer"] == encode((text or "") + (new or ""))
+    assert rows_of(edits.limit(0).withColumns(results)) == []
+
+
 def test_equal_ranks_merge_from_the_left():
     table = PrefixTable(Vocabulary([*BYTES, b"aa"]))
     table.append(b"aaaaa")
