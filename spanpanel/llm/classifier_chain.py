@@ -24,17 +24,21 @@ STEM_BYTES = (4, 5, 6, 7)
 _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 _NOT_SYMBOLS = bytes(value for value in range(256) if chr(value) not in "!#$%&*+=?@^_|~")
 _OTHER_PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x00-\x7F]+"
-# A feature enters a model if its G statistic is beyond this, as it is by chance once in 100,000.
-_SIGNIFICANCE = 19.5
+# A feature enters a model if its G statistic is beyond this, as it is by chance once in 1,000.
+# A stricter level loses the words of languages that have few examples.
+_SIGNIFICANCE = 10.8
 # How much a row counts against the pull of the weights towards zero.
-_ROW_IMPORTANCE = 30.0
+_ROW_IMPORTANCE = 100.0
+# A rate is taken as if its text had this many more words.
+_PRIOR_WORDS = 100
 
 
 def text_features(texts: pa.Array) -> SparseRows:
     """The root of how often per word a text has each lowercased word, word stem and symbol.
 
     Stems let inflected and compounded forms share evidence. By the root, a word that is repeated
-    does not outweigh several different ones.
+    does not outweigh several different ones. Rates are shrunk towards zero, so one stray word in a
+    short text counts for less than the same rate kept up through a long one.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
     words = split_words(plain, _SEPARATORS)
@@ -48,7 +52,7 @@ def text_features(texts: pa.Array) -> SparseRows:
     keys.append(np.repeat(rows, [len(own) for own in symbols]) | codes)
     found, counts = tally(np.concatenate(keys).view(np.int64))
     rows = found >> FEATURE_BITS
-    values = np.sqrt(counts / np.maximum(words.counts, 1)[rows])
+    values = np.sqrt(counts / (words.counts + _PRIOR_WORDS)[rows])
     return SparseRows(rows, found & (FEATURES - 1), values, (len(texts), FEATURES))
 
 
