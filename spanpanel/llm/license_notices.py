@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, product
 from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """A template for a ``license``. Those of one ``family`` differ in a word or two."""
+    """A template for a ``license``. Those of one ``family`` differ in a word or a clause."""
 
     license: str
     family: str
@@ -57,14 +59,110 @@ _WORDINGS = {
         "Alle Rechte vorbehalten",
     ),
 }
-# The GNU licenses' full names and versions.
-_GNU = {
-    "GPL": ("GNU General Public License", ("2", "3")),
-    "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
-    "AGPL": ("GNU Affero General Public License", ("3",)),
-    "GFDL": ("GNU Free Documentation License", ("1.2", "1.3")),
+
+_MIT_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+    "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD_CONDITIONS = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_THIRD_CONDITION = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+_BSD_WARRANTY = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+# Whole licenses and standard headers, in parts. Copies often end early, so a template runs from the
+# first part to each later one. The opening that all BSD licenses share counts as plain BSD.
+_WHOLE_TEXTS = {
+    "MIT": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the Software '
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+        _MIT_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS"),
+    ),
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the "
+        'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+        "either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License.",
+    ),
+    "BSD": (f"{_WORDINGS['BSD'][0]}: {_BSD_CONDITIONS}",),
+    "BSD-2-Clause": (f"{_BSD_CONDITIONS} {_BSD_WARRANTY}",),
+    "BSD-3-Clause": (f"{_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}", _BSD_WARRANTY),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+        "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+        "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
+        "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+        "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "http://mozilla.org/MPL/2.0/.",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to "
+        "copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+        "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by "
+        "any means.",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software "
+        "dedicate any and all copyright interest in the software to the public domain. We make "
+        "this dedication for the benefit of the public at large and to the detriment of our heirs "
+        "and successors. We intend this dedication to be an overt act of relinquishment in "
+        "perpetuity of all present and future rights to this software under copyright law.",
+        _MIT_WARRANTY.format("AUTHORS"),
+    ),
+    "CC0-1.0": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related "
+        "and neighboring rights to this software to the public domain worldwide. This software is "
+        "distributed without any warranty. You should have received a copy of the CC0 Public "
+        "Domain Dedication along with this software.",
+        "If not, see <http://creativecommons.org/publicdomain/zero/1.0/>.",
+    ),
 }
-# The Creative Commons licenses' full names, and their versions.
+_FAMILIES = {"BSD-2-Clause": "BSD-Clauses", "BSD-3-Clause": "BSD-Clauses"}
+
+# The GNU licenses' ids, full names and versions. A header of a version that is missing here would
+# be taken for an edited header of another.
+_GNU = (
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+)
+_PUBLISHED = "published by the Free Software Foundation"
+# The Creative Commons licenses' full names, and their versions with the scope that each names.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -73,19 +171,82 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-_CREATIVE_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
+_CREATIVE_COMMONS_VERSIONS = {
+    "1.0": "Generic",
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
 
 
 def common_notices() -> list[Notice]:
-    """Templates for the usual software and content licenses, and for reserved rights."""
-    notices = [Notice(name, name, text) for name, texts in _WORDINGS.items() for text in texts]
-    for short, (name, versions) in _GNU.items():
+    """Templates for the usual software and content licenses, and for reserved rights.
+
+    Short phrases find a mere mention. Whole headers and paragraphs find an edited notice.
+    """
+    wordings = {
+        name: [*texts, *_growing(_WHOLE_TEXTS.get(name, ()))] for name, texts in _WORDINGS.items()
+    }
+    notices = [
+        Notice(name, _FAMILIES.get(name, name), text)
+        for name, texts in wordings.items()
+        for text in texts
+    ]
+    for short, name, versions in _GNU:
+        headers = _documentation_headers if short == "GFDL" else _software_headers
         for version in versions:
-            for middle in ("", "as published by the Free Software Foundation, either"):
-                text = f"{name} {middle} version {version}"
+            middles = ("", f"as {_PUBLISHED}, either", f"as {_PUBLISHED},")
+            phrases = [f"{name} {middle} version {version}" for middle in middles]
+            for text in (*phrases, *headers(name, version)):
                 notices.append(Notice(f"{short}-{float(version)}", "GNU", text))
     for short, name in _CREATIVE_COMMONS.items():
-        for version in _CREATIVE_COMMONS_VERSIONS:
-            for text in (f"CC {short} {version}", f"Creative Commons {name} {version}"):
+        for version, scope in _CREATIVE_COMMONS_VERSIONS.items():
+            title = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            header = (
+                f"This work is licensed under the Creative Commons {title} {version} {scope} "
+                "License. To view a copy of this license, visit "
+                f"http://creativecommons.org/licenses/{short.lower()}/{version}/"
+            )
+            for text in (f"CC {short} {version}", f"Creative Commons {name} {version}", header):
                 notices.append(Notice(f"CC-{short}-{version}", "CC", text))
     return notices
+
+
+def _software_headers(name: str, version: str) -> Iterator[str]:
+    """The GNU headers for this or any later version, and for this version only.
+
+    All licenses get the same wordings, so that only name and version decide between them.
+    """
+    grants = (
+        f"as {_PUBLISHED}; either version {version} of the License, or (at your option) any later "
+        "version",
+        f"as {_PUBLISHED}; version {version} of the License",
+        f"version {version} as {_PUBLISHED}",
+    )
+    for work, grant in product(("program", "library"), grants):
+        paragraphs = (
+            f"This {work} is free software; you can redistribute it and/or modify it under the "
+            f"terms of the {name} {grant}.",
+            f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
+            "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+            f"PARTICULAR PURPOSE. See the {name} for more details.",
+            f"You should have received a copy of the {name} along with this {work}.",
+        )
+        yield from _growing(paragraphs)
+
+
+def _documentation_headers(name: str, version: str) -> Iterator[str]:
+    for later in ("or any later version", "as"):
+        parts = (
+            "Permission is granted to copy, distribute and/or modify this document under the terms "
+            f"of the {name}, Version {version} {later} {_PUBLISHED};",
+            "with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. A copy of "
+            f'the license is included in the section entitled "{name}".',
+        )
+        yield from _growing(parts)
+
+
+def _growing(parts: Iterable[str]) -> Iterator[str]:
+    """The first part, the first two, and so on up to the whole text."""
+    return accumulate(parts, "{} {}".format)

@@ -6,8 +6,10 @@ second shingle and a template at each one. So if four consecutive words of a not
 all of a three-word notice, some two windows have a Jaccard similarity of at least one half. The
 number of bands is the least at which these collide with the probability asked for.
 
-A collision is verified on the spot, against the stretch of text that the notice could cover. So the
-scan is a single stage in the JVM, and only verified matches are shuffled.
+A template's collisions are pooled in blocks of its own length, and the stretch of text around each
+block is verified once. So a notice takes a few verifications per template, however long it is. All
+runs in the JVM. Texts are never shuffled, only the stretches' bounds and the shingles that some
+template has.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from spanpanel.functions.names import ColumnOrName
 from spanpanel.llm.expressions import shingle_hashes, text_or_empty
 from spanpanel.llm.frames import annotate, document_key
 from spanpanel.llm.license_notices import Notice, common_notices
-from spanpanel.sources.checkpoints import checkpoint
+from spanpanel.sources.checkpoints import checkpoint, checkpoint_scope
 
 # Words so common that a shingle with one of them says little.
 FUNCTION_WORDS = ("a", "an", "and", "are", "as", "at", "be", "for", "in", "is", "it", "of", "on")
@@ -53,45 +55,29 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the sorted ``licenses`` that each whole text declares, and their ``containments``.
 
-    The containment is the share of a template's shingles that one stretch of the text has. Within
-    a family only the licenses of the highest containment are reported, all of them on a tie.
+    The containment is the share of a template's shingles that one stretch of the text has. Where
+    licenses of one family match overlapping stretches, those with an intact template are reported.
+    Failing that, the one with the most shingles found less those missed is, all of them on a tie.
     Null and empty texts declare none. Ids may be null or repeated, and equal texts agree.
 
     Only the templates are broadcast, with at most one index entry per word and band. They need
-    three words each, besides function words. A paragraph serves better than a whole license, as
-    verifying a notice takes time by the square of its length.
+    three words each, besides function words, and may be whole licenses.
     """
     if not 0 < collision_probability < 1:
         raise ValueError("collision_probability must lie between 0 and 1.")
     bands, key = bands_for(collision_probability), document_key(doc_id, text)
-    templates = _templates(docs.sparkSession, notices or common_notices())
-    index = _band_keys(templates, 1, bands).select("band_key", "template").distinct()
-    wanted = templates.select(
-        "template",
-        "license",
-        "family",
-        F.size("shingles").alias("reach"),
-        F.array_distinct("shingles").alias("wanted"),
-    )
-    collisions = (
-        _band_keys(docs.select(key.alias("key"), _shingles(text)), WINDOW_STRIDE, bands)
-        .join(F.broadcast(index), "band_key")
-        .join(F.broadcast(wanted), "template")
-    )
-    reach = F.col("reach")
-    first = F.greatest(F.col("start") - reach, F.lit(0))
-    stretch = F.slice("shingles", first + 1, 2 * reach + WINDOW_SHINGLES)
-    containment = F.size(F.array_intersect("wanted", stretch)) / F.size("wanted")
-    matches = (
-        collisions.select("key", "family", "license", containment.alias("containment"))
-        .where(F.col("containment") >= min_containment)
-        .groupBy("key", "family", "license")
-        .agg(F.max("containment").alias("containment"))
-        .withColumn("best", F.max("containment").over(Window.partitionBy("key", "family")))
-        .where("containment = best")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("license", "containment"))).alias("matches"))
-    )
+    with checkpoint_scope(docs.sparkSession) as keep:
+        templates = _templates(docs.sparkSession, notices or common_notices())
+        texts = docs.select(key.alias("key"), _shingles(text))
+        verified = _verify(_candidates(texts, templates, bands), texts, templates)
+        close = checkpoint(verified.where(F.col("containment") >= min_containment))
+        matches = keep(
+            _unrivalled(close)
+            .groupBy("key", "family", "license")
+            .agg(F.max("containment").alias("containment"))
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct("license", "containment"))).alias("matches"))
+        )
 
     def results(found: Column) -> dict[str, Column]:
         return {
@@ -99,7 +85,71 @@ def scan_licenses(
             "containments": F.coalesce(found["matches"]["containment"], F.array()),
         }
 
-    return annotate(docs, key, checkpoint(matches), results)
+    return annotate(docs, key, matches, results)
+
+
+def _candidates(texts: DataFrame, templates: DataFrame, bands: int) -> DataFrame:
+    """The ``first`` and ``last`` shingle of each stretch that a colliding template could cover."""
+    start, reach = F.col("start"), F.col("reach")
+    index = _band_keys(templates.withColumn("reach", F.size("shingles")), 1, bands)
+    return (
+        _band_keys(texts, WINDOW_STRIDE, bands)
+        .join(F.broadcast(index.select("band_key", "template", "reach").distinct()), "band_key")
+        .groupBy("key", "template", F.floor(start / reach).alias("block"))
+        .agg(
+            F.min(start - reach).alias("first"),
+            F.max(start + reach + WINDOW_SHINGLES - 1).alias("last"),
+        )
+    )
+
+
+def _verify(candidates: DataFrame, texts: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each stretch's ``containment`` and its ``rank`` among rivals.
+
+    A ``tile`` is as long as the longest stretch, and is given the shingles of the next one too. So
+    a stretch needs only the tile that it starts in, however long the text is.
+    """
+    width = 3 * templates.agg(F.max(F.size("shingles"))).first()[0] + WINDOW_SHINGLES
+    known = templates.select(F.explode("shingles").alias("shingle"))
+    tile = F.floor(F.col("at") / width)
+    # Before an inner explode, Spark would shingle each text once more to test for an empty array.
+    tiles = (
+        texts.select("key", F.posexplode_outer("shingles").alias("at", "shingle"))
+        .join(F.broadcast(known), "shingle", "left_semi")
+        .withColumn("tile", F.explode(F.array(tile - 1, tile)))
+        .groupBy("key", "tile")
+        .agg(F.sort_array(F.collect_set(F.struct("at", "shingle"))).alias("hits"))
+    )
+    first, last = F.col("first"), F.col("last")
+    stretch = F.filter("hits", lambda hit: hit["at"].between(first, last))["shingle"]
+    found, wanted = F.col("found"), F.col("wanted")
+    intact = (found == wanted) & _spelled(F.col("stretch")).contains(_spelled(F.col("shingles")))
+    rank = F.struct(intact.alias("intact"), (found - (wanted - found)).alias("lead"))
+    return (
+        candidates.withColumn("tile", F.floor(first / width))
+        .join(tiles.hint("merge"), ["key", "tile"])
+        .join(F.broadcast(templates), "template")
+        .withColumn("stretch", stretch)
+        .withColumn("found", F.size(F.array_intersect("shingles", "stretch")))
+        .withColumns({"containment": found / wanted, "rank": rank})
+        .select("key", "family", "license", "tile", "first", "last", "containment", "rank")
+    )
+
+
+def _unrivalled(matches: DataFrame) -> DataFrame:
+    """The matches that are intact, or that no overlapping one of a related license outranks."""
+    near = F.explode(F.sequence(F.col("tile") - 1, F.col("tile") + 1))
+    rivals = matches.withColumn("tile", near).alias("rival").hint("merge")
+    outranked = F.expr(
+        "own.key = rival.key AND own.family = rival.family AND own.tile = rival.tile "
+        "AND own.license != rival.license AND own.first <= rival.last AND rival.first <= own.last "
+        "AND NOT own.rank.intact AND own.rank < rival.rank"
+    )
+    return matches.alias("own").join(rivals, outranked, "left_anti")
+
+
+def _spelled(shingles: Column) -> Column:
+    return F.concat_ws(" ", F.lit(""), shingles.cast("array<string>"), F.lit(""))
 
 
 def _shingles(text: ColumnOrName) -> Column:
@@ -109,12 +159,13 @@ def _shingles(text: ColumnOrName) -> Column:
 
 
 def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
-    """The notices as a table, numbered as ``template`` and with their ``shingles`` in order."""
+    """The notices by ``template`` number, with their ``shingles`` and how many are ``wanted``."""
     by_field = zip(Notice._fields, zip(*notices))
     fields = (F.lit(list(values)).alias(name) for name, values in by_field)
     listed = spark.range(1).select(F.posexplode(F.arrays_zip(*fields)).alias("template", "notice"))
     templates = checkpoint(listed.select("template", "notice.*", _shingles(F.col("notice.text"))))
-    if short := templates.where(F.size(F.array_distinct("shingles")) < 2).first():
+    templates = templates.withColumn("wanted", F.size(F.array_distinct("shingles")))
+    if short := templates.where("wanted < 2").first():
         raise ValueError(f"The notice {short.text!r} has fewer than three telling words.")
     return templates
 

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from spanpanel.llm import licenses
 from spanpanel.llm.license_notices import Notice, common_notices
 from spanpanel.llm.licenses import FUNCTION_WORDS, bands_for, scan_licenses
 from tests.llm.corpus import documents, rows_of, sentence, with_clashes, words
@@ -62,6 +63,75 @@ def test_edited_notices_match_by_their_exact_containment(spark):
     assert scan(spark, texts, notices, 0.8) == expected
 
 
+def gnu_header(kind, grant):
+    return (
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        f"of the GNU {kind} Public License as published by the Free Software Foundation{grant}.\n\n"
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+        f"See the GNU {kind} Public License for more details."
+    )
+
+
+def longest_notices():
+    by_length = sorted(common_notices(), key=lambda notice: len(notice.text))
+    return {notice.license: notice.text for notice in by_length}
+
+
+def test_headers_for_one_version_only(spark):
+    cases = {
+        "GPL-2.0": gnu_header("General", "; version 2 of the License"),
+        "GPL-3.0": gnu_header("General", ", version 3"),
+        "AGPL-3.0": gnu_header("Affero General", ", version 3"),
+        "LGPL-2.1": gnu_header("Lesser General", "; version 2.1 of the License"),
+    }
+    assert scan(spark, cases.values()) == [{name: 1.0} for name in cases]
+
+
+def test_common_notices_survive_any_one_changed_or_missing_word(spark):
+    # The edits are made up for the test. A version number stays, as it names the license.
+    whole, cases = longest_notices(), []
+    names = ("MIT", "Apache-2.0", "BSD", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0")
+    for name in (*names, "Unlicense", "CC0-1.0", "GPL-2.0", "LGPL-3.0", "GFDL-1.3", "CC-BY-SA-4.0"):
+        parts = whole[name].split()
+        for at in (at for at, part in enumerate(parts) if part.isalpha()):
+            for edit in ([], ["zorklish"]):
+                text = " ".join([*parts[:at], *edit, *parts[at + 1 :]])
+                # Without "Lesser", the grant is that of another license word for word.
+                is_gpl = name == "LGPL-3.0" and "terms of the GNU General" in text
+                cases.append(("GPL-3.0" if is_gpl else name, text))
+    found = scan(spark, [text for _, text in cases])
+    assert [(case, got) for case, got in zip(cases, found) if list(got) != [case[0]]] == []
+
+
+def test_related_licenses_in_one_text_are_neither_mixed_nor_lost(spark):
+    whole = longest_notices()
+    gpl, lgpl = gnu_header("General", ", version 2"), gnu_header("Lesser General", ", version 3")
+    # The misspelling is made up for the test.
+    edited = lgpl.replace("published", "publishd")
+    cases = [
+        (f"{gpl}\n{lgpl}", ["GPL-2.0", "LGPL-3.0"]),
+        (f"{gpl}\n{sentence(Random(4), 300)}\n{edited}", ["GPL-2.0", "LGPL-3.0"]),
+        (f"{whole['BSD-2-Clause']}\n{whole['BSD-3-Clause']}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        *((f"{sentence(Random(5), n)} {edited}", ["LGPL-3.0"]) for n in range(0, 900, 17)),
+    ]
+    found = scan(spark, [text for text, _ in cases])
+    assert list(map(list, found)) == [names for _, names in cases]
+
+
+def test_a_long_notice_is_verified_at_most_twice(spark, monkeypatch):
+    random, verify, counts = Random(6), licenses._verify, []
+
+    def counting_verify(candidates, *tables):
+        counts.append(candidates.count())
+        return verify(candidates, *tables)
+
+    monkeypatch.setattr(licenses, "_verify", counting_verify)
+    notice = Notice("L", "L", sentence(random, 5_000))
+    assert scan(spark, [f"{sentence(random, 700)} {notice.text}"], [notice]) == [{"L": 1.0}]
+    assert counts == [2]
+
+
 def test_odd_rows_and_near_misses(spark, only_jvm):
     filler = sentence(Random(3), 50_000)
     cases = [
