@@ -8,6 +8,9 @@ all its copies select the same line: no repeat can be missed.
 Only positions whose fingerprint occurs again are extended, by up to ``min_lines - 1`` lines to
 either side. Longer runs are unions of these short ones. Equal extensions are then grouped rather
 than paired, so a passage with a million copies costs a million rows. Everything runs in the JVM.
+
+Headers and footers are often shorter than a window. So lines are also counted, and one that occurs
+in ``min_documents`` documents is a significant run by itself.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ def delete_repeated_runs(
     min_words: int = 50,
     doc_id: str = "doc_id",
     text: str = "text",
+    min_documents: int = 100,
 ) -> DataFrame:
     """Delete from ``text`` each line of a significant run that also starts somewhere earlier.
 
@@ -44,12 +48,13 @@ def delete_repeated_runs(
     come last, and different texts under one id are ordered by their hash. Rows that repeat both
     id and text are one document: they get the same result and delete nothing from each other.
     """
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be at least 1.")
+    if min(min_lines, min_words, min_documents) < 1:
+        raise ValueError("min_lines, min_words and min_documents must be at least 1.")
     winnowing, key = _Winnowing(min_lines, min_words), document_key(doc_id, text)
     with checkpoint_scope(docs.sparkSession) as keep:
         outlines = checkpoint(docs.select(key.alias("key"), winnowing.outline(text).alias("lines")))
-        runs = checkpoint(_extend_matches(outlines, winnowing))
+        common = _common_lines(outlines, min_documents)
+        runs = checkpoint(_extend_matches(outlines, winnowing).unionByName(common))
         deletions = keep(_later_lines(runs))
 
     def results(found: Column) -> dict[str, Column]:
@@ -145,6 +150,17 @@ def _extend_matches(outlines: DataFrame, winnowing: _Winnowing) -> DataFrame:
     return matched.select("key", F.inline(winnowing.extensions(lines, F.col("positions"))))
 
 
+def _common_lines(outlines: DataFrame, min_documents: int) -> DataFrame:
+    """Each occurrence of a line that at least ``min_documents`` documents have, as a run."""
+    number = F.col("number")
+    lines = outlines.select("key", F.inline("lines")).select(
+        "key", F.xxhash64("hash").alias("content"), number.alias("first"), number.alias("last")
+    )
+    counts = lines.select("key", "content").distinct().groupBy("content").count()
+    common = counts.where(F.col("count") >= min_documents).drop("count")
+    return lookup(lines, common, ["content"], "left_semi")
+
+
 def _later_lines(runs: DataFrame) -> DataFrame:
     """Per document, the lines of the runs that are not the first with their content."""
     place = F.struct("key", "first")

@@ -60,6 +60,16 @@ def test_odd_rows_and_the_limits_of_significance(spark, setting, only_jvm):
     assert sorted(found, key=str) == sorted(((doc_id, text) for doc_id, _, text in cases), key=str)
 
 
+def test_a_short_line_in_very_many_documents_stays_only_where_it_first_occurs(spark, only_jvm):
+    rows = [(n, f"Home\n Home\r\nown {n}" + "\nrarer\nrarer" * (n > 0)) for n in range(100)]
+    # Neither a repeated row nor a repeat within a text brings "rarer" to a hundred documents.
+    rows.append(rows[-1])
+    only_jvm.append(result := delete_repeated_runs(documents(spark, rows)))
+    found = sorted((row["doc_id"], row["text"], row["deleted_lines"]) for row in rows_of(result))
+    later = [(n, f"own {n}\nrarer\nrarer", [0, 1]) for n, _ in rows[1:]]
+    assert found == [(0, "Home\nown 0", [1]), *later]
+
+
 def test_an_empty_table(spark):
     result = delete_repeated_runs(documents(spark, []))
     assert (result.columns, result.count()) == (["doc_id", "text", "deleted_lines"], 0)
