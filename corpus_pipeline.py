@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spanpanel.llm.bpe import BytePairCodec, read_ranks
 from spanpanel.llm.expressions import strip, word_count
+from spanpanel.llm.frames import with_fields
 from spanpanel.llm.jaccard_join import JaccardJoin
 from spanpanel.llm.line_dedup import delete_repeated_runs
 from spanpanel.llm.mixing import repeat_rows
@@ -68,10 +69,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids`` and ``n_tokens``; none for null or empty.
 
-    Extra columns of those two names are replaced too.
+    The ids are decoded again, and ``round_trips`` says whether that gives exactly the text's bytes.
+    Extra columns of those three names are replaced too.
     """
-    encoded = docs.withColumn("token_ids", BytePairCodec(spark, read_ranks()).encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    return with_fields(docs, BytePairCodec(spark, read_ranks()).round_trip("text")).drop("text")
 
 
 STAGES = [

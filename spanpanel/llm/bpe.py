@@ -77,6 +77,30 @@ class BytePairCodec:
 
         return decode_ids(column(ids))
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of the text's ``token_ids``, their ``n_tokens``, and ``round_trips``: whether
+        they decode to exactly its bytes.
+
+        Keeping the results of both ``encode`` and ``decode`` would take two Python workers per
+        task. This takes one.
+        """
+        tokens, pattern = self.tokens, self.pattern
+
+        @F.arrow_udf("token_ids array<int>, n_tokens long, round_trips boolean")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = TextEncoder(Vocabulary(tokens.value), pattern)
+            decoder = TextDecoder(tokens.value)
+            for texts in text_slices(batches):
+                ids = encoder.encode(texts)
+                fields = {
+                    "token_ids": ids,
+                    "n_tokens": ids.value_lengths().cast(pa.int64()),
+                    "round_trips": pc.equal(decoder.decode(ids), texts.cast(pa.binary())),
+                }
+                yield pa.StructArray.from_arrays(fields.values(), list(fields))
+
+        return encode_and_decode(column(text))
+
     def append(self, ids: ColumnOrName, more: ColumnOrName) -> Column:
         """The ids of an encoded text with ``more`` at its end, as ``encode`` would give them."""
         end = F.lit(None).cast("long")

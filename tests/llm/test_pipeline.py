@@ -1,16 +1,18 @@
 """The stages of the corpus pipeline. Its abuse is an invented word, made up for the test."""
 
 from collections import Counter
+from functools import partial
 from random import Random
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from spanpanel.llm.bpe import read_ranks
+from spanpanel.llm.bpe import BytePairCodec, read_ranks
 from spanpanel.sources.checkpoints import checkpoint
 from spanpanel.sources.tables import read_table
-from tests.llm.corpus import rows_of, sentence, with_clashes
+from tests.llm.corpus import documents, rows_of, sentence, with_clashes
+from tests.support.plans import plan_of
 from tests.support.rows import add_file, arrow
 
 TYPES = {"doc_id": "bigint", "text": "string", "source": "string", "n_chars": "bigint"}
@@ -93,6 +95,24 @@ def test_the_tokens_spell_the_mixed_texts(results):
     assert decoded == Counter((row["doc_id"], row["text"]) for row in results["source_mixing"])
 
 
+def test_every_encoded_document_decodes_to_its_text(results):
+    assert {row["round_trips"] for row in results["byte_pair_encoding"]} == {True}
+
+
+def test_ids_that_spell_another_text_are_flagged(spark, tmp_path, monkeypatch):
+    # A split pattern that loses capitals, made up for the test.
+    monkeypatch.setattr(corpus_pipeline, "BytePairCodec", partial(BytePairCodec, pattern="[^A-Z]+"))
+    docs = documents(spark, enumerate([None, "", "größe 漢字 🙂\r\n", "Capital"]))
+    rows = rows_of(corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)))
+    flags = {row["doc_id"]: row["round_trips"] for row in rows}
+    assert flags == {0: True, 1: True, 2: True, 3: False}
+
+
+def test_encoding_and_decoding_share_one_python_worker(spark, tmp_path):
+    encoded = corpus_pipeline.encode_tokens(spark, documents(spark, [(1, OWN)]), str(tmp_path))
+    assert plan_of(encoded).count("ArrowEvalPython") == 1
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).toArrow()
     assert encoded.num_rows == 0 and encoded.schema.field("token_ids").type.value_type == pa.int32()
