@@ -13,6 +13,7 @@ from spanpanel import columns as c
 from spanpanel.corrections import ALL_CORRECTIONS
 from spanpanel.plans import refresh
 from spanpanel.plans.cleaning.job import clean_stints
+from spanpanel.plans.cleaning.screening import prepare
 from spanpanel.plans.refresh import PanelStore
 from spanpanel.plans.releases import upsert_releases
 from spanpanel.queries import inputs
@@ -101,6 +102,17 @@ def test_moved_bounds_reach_untouched_persons_and_rewrite_only_their_months(
     assert rewritten("daily_panel") == {"202401", "202403", "202404"}
 
 
+def test_ids_travel_only_where_they_cannot_be_hashed_again(spark):
+    rows = [stint(person, "FA", "01-01", "01-05") for person in ("merged", "none", "plain")]
+    person = F.col(c.PERSON)
+    stay = F.when(person == "merged", "other").when(person == "plain", F.col(c.STAY_ID))
+    stints = prepare(frame(spark, rows)).withColumn(c.STAY_ID, stay)
+    slim = refresh.panel.omit_ids(stints)
+    assert slim.where(F.isnotnull(c.STINT_ID)).isEmpty()
+    assert tuples(slim.where(F.isnull(c.STAY_ID)), c.PERSON) == [("plain",)]
+    assert_same_rows(refresh.panel.restore_ids(slim), stints)
+
+
 @pytest.mark.parametrize("job", [upsert_releases, PanelStore, custody_roster])
 def test_a_folder_made_from_another_extract_is_refused(spark, tmp_path, job):
     first = [stint("P", "FA", "01-01", None, gender="x")]

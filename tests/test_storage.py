@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from spanpanel.sources.tables import (
     write_stamp,
     write_table,
 )
-from spanpanel.sources.versioned import AppendedTable, KeyedTable
+from spanpanel.sources.versioned import AppendedTable, BucketedTable, KeyedTable
 from tests.support.compare import tuples
 from tests.support.plans import shuffle_keys
 
@@ -104,6 +105,30 @@ def test_a_small_batch_reads_and_rewrites_only_its_partitions(spark, pairs, tmp_
     assert tuples(table.read()) == [("a1", 2), ("a2", 1), ("c1", 1)]
 
 
+def test_bucketed_rows_are_shuffled_once_and_stored_compactly(
+    spark, pairs, tmp_path, setting, monkeypatch
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    table, shuffles = BucketedTable(spark, str(tmp_path), "k"), []
+    write = table.replace_partitions
+
+    def noting_write(names, rows, progress):
+        shuffles.append(shuffle_keys(rows))
+        write(names, rows, progress)
+
+    monkeypatch.setattr(table, "replace_partitions", noting_write)
+    rows = [(f"k{number:02}", number) for number in range(100)]
+    table.overwrite(pairs(*rows).repartition(8, "k"), {})
+    files = list(tmp_path.glob("*/*/part-*"))
+    assert len(files) == 8
+    assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
+
+    table.merge(pairs(("k00", -2), ("k00", -1)), {}, clear=pairs(("k01", 0)))
+    assert tuples(table.read()) == [("k00", -2), ("k00", -1), *rows[2:]]
+    # The merge shuffles the stored rows and the named keys.
+    assert shuffles == [["k"], ["k", "k"]]
+
+
 def test_a_failed_batch_leaves_no_trace(spark, pairs, tmp_path):
     table = AppendedTable(spark, str(tmp_path))
     table.append(pairs(("a", 1)), {"step": 1})
