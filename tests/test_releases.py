@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pandas as pd
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from spanpanel.queries import inputs
 from spanpanel.queries.definitions import definition, over_updated_extract
 from spanpanel.queries.releases import panel_changes_by_release
 from spanpanel.sources.tables import read_table
-from spanpanel.sources.versioned import KeyedTable
+from spanpanel.sources.versioned import KeyedTable, LayeredTable
 from spanpanel.streaming.updates import custody_roster
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.rows import FACILITIES, add_file, frame, load, stint
@@ -48,6 +49,24 @@ def test_releases_may_come_in_pieces_out_of_order_and_again(spark, messy, tmp_pa
     assert_same_rows(set_aside.select(*updates.columns), updates.where(keyless).distinct())
 
 
+def test_a_run_of_releases_rewrites_a_month_once_even_if_stopped(spark, tmp_path, monkeypatch):
+    raw = frame(spark, [stint(f"P{number}", "FA", "01-01", None) for number in range(20)])
+    news = [
+        stint(f"P{n}", "FA", "01-01", "01-09", update_id=n, release_date=date(2025, 1, n))
+        for n in (1, 2, 3)
+    ]
+    updates = frame(spark, [dict(row, withdrawn=row is news[1]) for row in news], c.UPDATE_TYPES)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(LayeredTable, "compact", fail)
+        upsert_releases(raw, updates, str(tmp_path))
+    current = upsert_releases(raw, updates, str(tmp_path))
+    assert tuples(current, "update_id") == [(None,)] * 17 + [(1,), (3,)]
+
+    versions = sorted((tmp_path / "bookings").glob("*.parquet"))
+    written = [sum(pq.read_metadata(f).num_rows for f in v.glob("*/part-*")) for v in versions]
+    assert written == [20, 1, 1, 1, 20]
+
+
 def test_a_refreshed_panel_equals_one_built_anew(spark, messy, tmp_path, monkeypatch):
     updates = read_table(spark, messy, "stint_updates")
     raw, facilities = inputs.raw_stints(spark, messy), inputs.facilities(spark, messy)

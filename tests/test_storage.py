@@ -23,7 +23,7 @@ from spanpanel.sources.tables import (
     write_stamp,
     write_table,
 )
-from spanpanel.sources.versioned import AppendedTable, BucketedTable, KeyedTable
+from spanpanel.sources.versioned import AppendedTable, BucketedTable, KeyedTable, LayeredTable
 from tests.support.compare import tuples
 from tests.support.plans import shuffle_keys
 
@@ -129,6 +129,20 @@ def test_bucketed_rows_are_shuffled_once_and_stored_compactly(
     assert shuffles == [["k"], ["k", "k"]]
 
 
+def test_layers_read_the_same_before_and_after_they_are_compacted(spark, pairs, tmp_path):
+    def highest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    table = LayeredTable(spark, str(tmp_path), highest, "left(k, 1)")
+    table.merge(pairs(("a1", 1), ("a2", 5), ("b1", 1)), {"step": 1})
+    table.merge(pairs(("a1", 2), ("a2", 2), ("c1", 2)), {"step": 2})
+    for _ in range(2):
+        assert tuples(table.read()) == [("a1", 2), ("a2", 5), ("b1", 1), ("c1", 2)]
+        table.compact()
+    assert (table.version(), table.progress()) == (3, {"step": 2})
+    assert [part.name for part in tmp_path.glob("*3.parquet/*=*")] == ["_partition=a"]
+
+
 def test_a_failed_batch_leaves_no_trace(spark, pairs, tmp_path):
     table = AppendedTable(spark, str(tmp_path))
     table.append(pairs(("a", 1)), {"step": 1})
