@@ -11,7 +11,7 @@ from spanpanel.operators import measures as m
 from spanpanel.operators import timelines
 from spanpanel.operators.scans import Scan
 from spanpanel.operators.timelines import Timelines
-from spanpanel.session import MAX_GROUP_ROWS
+from spanpanel.session import MAX_GROUP_ROWS, TASK_ROWS
 from tests.support.compare import tuples
 from tests.support.plans import plan_of, shuffle_keys
 from tests.support.rows import frame
@@ -124,6 +124,16 @@ def test_ordinary_groups_are_shuffled_once(spark, rows):
     assert shuffle_keys(scanned.rows()) == ["key"]
 
 
+@pytest.mark.parametrize("size", [4_000, 16_000])
+def test_a_task_gets_no_more_rows_as_the_table_grows(spark, setting, size):
+    setting(TASK_ROWS, 500)
+    grouped = Timelines.of(spark.range(size).selectExpr("id DIV 2 AS key", "id AS time"), "key")
+    for source in (grouped, grouped.checkpoint()):
+        scanned = source.scan({"place": m.position()}, order=["time"]).rows()
+        shares = [n for (n,) in tuples(scanned.groupBy(F.spark_partition_id()).count(), "count")]
+        assert sum(shares) == size and max(shares) < 650
+
+
 def test_a_sliced_scan_shuffles_its_rows_once(spark, rows):
     scan = Scan({"start": m.first_value("time")}, ["key"], ["time"])
     plan = plan_of(scan.reduce_slices(scan.cut(frame(spark, rows, TYPES), len(rows), 4)))
