@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spanpanel import columns as c
-from spanpanel.queries import audit
+from spanpanel.queries import audit, stays
 from spanpanel.session import TASK_ROWS, shuffle_partitions
 from spanpanel.sources import checkpoints
 from tests.support.plans import plan_of
@@ -13,6 +13,7 @@ from tests.support.rows import load
 
 REPORTS = [
     audit.panel_day_gaps,
+    stays.stay_summary,
 ]
 
 
