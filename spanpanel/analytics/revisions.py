@@ -21,6 +21,7 @@ from spanpanel.operators.dedupe import keep_first
 from spanpanel.operators.intervals import daily_counts, overlay
 from spanpanel.operators.joins import lookup
 from spanpanel.operators.measures import any_row, next_value
+from spanpanel.operators.timelines import Timelines
 from spanpanel.plans.cleaning.job import apply_rules, raw_histories
 from spanpanel.plans.releases import with_booking_key
 from spanpanel.sources.checkpoints import checkpoint
@@ -125,7 +126,9 @@ def _daily_changes(
         "new": (F.when(is_new, first), c.LAST_DAY),
         "old": (F.when(~is_new, first), c.LAST_DAY),
     }
-    stretches = overlay(sides, [c.PERSON, "edition"], layers, c.FIRST_DAY, c.LAST_DAY)
+    keys = [c.PERSON, "edition"]
+    grouped = Timelines.of(sides.select(*keys, "is_new", c.BOOK_IN_DATE, c.LAST_DAY), *keys)
+    stretches = grouped.transform(lambda df: overlay(df, keys, layers, c.FIRST_DAY, c.LAST_DAY))
     calendars = ranges.sparkSession.range(len(ends)).select(
         F.col("id").cast("int").alias("edition"),
         earliest.alias(c.FIRST_DAY),
@@ -137,7 +140,7 @@ def _daily_changes(
         "calendar": F.isnull(c.PERSON),
     }
     spans = {name: (F.when(kind, F.col(c.FIRST_DAY)), c.LAST_DAY) for name, kind in kinds.items()}
-    both = stretches.unionByName(calendars, allowMissingColumns=True)
+    both = stretches.rows().unionByName(calendars, allowMissingColumns=True)
     return daily_counts(both, ["edition"], spans, c.DAY)
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spanpanel import columns as c
-from spanpanel.queries import audit, stays
+from spanpanel.queries import audit, releases, stays
 from spanpanel.session import TASK_ROWS, shuffle_partitions
 from spanpanel.sources import checkpoints
 from tests.support.plans import plan_of
@@ -14,6 +14,7 @@ from tests.support.rows import load
 REPORTS = [
     audit.panel_day_gaps,
     stays.stay_summary,
+    releases.panel_changes_by_release,
 ]
 
 
@@ -39,3 +40,8 @@ def plans(spark, messy, setting, monkeypatch):
 def test_more_rows_give_the_scans_by_person_more_tasks(spark, plans, report):
     widths = re.findall(rf"hashpartitioning\({c.PERSON}.*, (\d+)\), REPARTITION", plans(report))
     assert min(map(int, widths)) > shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize("report", [releases.panel_changes_by_release])
+def test_the_days_of_a_person_are_overlaid_within_those_tasks(plans, report):
+    assert not re.search(rf"hashpartitioning\({c.PERSON}.*_since", plans(report))
