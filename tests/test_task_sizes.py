@@ -15,6 +15,7 @@ REPORTS = [
     audit.panel_day_gaps,
     stays.stay_summary,
     releases.panel_changes_by_release,
+    audit.cleaning_attrition,
 ]
 
 
