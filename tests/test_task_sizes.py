@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spanpanel import columns as c
-from spanpanel.queries import audit, releases, stays
+from spanpanel.queries import audit, population, releases, stays
 from spanpanel.session import TASK_ROWS, shuffle_partitions
 from spanpanel.sources import checkpoints
 from tests.support.plans import plan_of
@@ -16,6 +16,7 @@ REPORTS = [
     stays.stay_summary,
     releases.panel_changes_by_release,
     audit.cleaning_attrition,
+    population.daily_stock_and_flow,
 ]
 
 
