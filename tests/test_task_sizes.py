@@ -17,6 +17,7 @@ REPORTS = [
     releases.panel_changes_by_release,
     audit.cleaning_attrition,
     population.daily_stock_and_flow,
+    audit.double_counted_days,
 ]
 
 
