@@ -18,6 +18,7 @@ REPORTS = [
     audit.cleaning_attrition,
     population.daily_stock_and_flow,
     audit.double_counted_days,
+    population.facility_surges,
 ]
 
 
