@@ -11,8 +11,9 @@ from spanpanel.functions.text import is_redacted
 from spanpanel.operators.intervals import DayRange, daily_counts, overlay
 from spanpanel.operators.joins import lookup
 from spanpanel.operators.timelines import Timelines
-from spanpanel.plans.bookings import booking_rows, collapse_versions
+from spanpanel.plans.bookings import latest_book_out, stints_by
 from spanpanel.plans.panel import Period, owned_days
+from spanpanel.sources.checkpoints import checkpoint
 
 _COUNTED = ("panel_persons", "excluded", "unplaced", "unidentified")
 
@@ -50,9 +51,9 @@ def panel_undercount(raw: DataFrame, clean: Timelines, period: Period) -> DataFr
 
 def _person_stretches(raw: DataFrame, ranges: DataFrame) -> DataFrame:
     """When each person is ``in_panel``, and when covered ``by_closed`` or ``by_open`` bookings."""
-    stints = collapse_versions(booking_rows(raw, c.BOOK_OUT))
-    end = F.coalesce(c.BOOK_OUT, stints.agg(F.max(c.BOOK_OUT)).scalar())
-    booked = stints.where(_is_identified()).select(
+    stints = stints_by(raw, c.PERSON)
+    end = F.coalesce(c.BOOK_OUT, latest_book_out(stints))
+    booked = stints.rows().where(_is_identified()).select(
         c.PERSON,
         date_of(c.BOOK_IN).alias(c.FIRST_DAY),
         date_of(end).alias(c.LAST_DAY),
@@ -60,7 +61,8 @@ def _person_stretches(raw: DataFrame, ranges: DataFrame) -> DataFrame:
     )
     both = booked.union(ranges.select(c.PERSON, c.FIRST_DAY, c.LAST_DAY, F.lit("in_panel")))
     layers = {name: _if(F.col("layer") == name) for name in ("in_panel", "by_closed", "by_open")}
-    return overlay(both, [c.PERSON], layers, c.FIRST_DAY, c.LAST_DAY)
+    grouped, days = Timelines.of(checkpoint(both), c.PERSON), (c.FIRST_DAY, c.LAST_DAY)
+    return grouped.transform(lambda df: overlay(df, [c.PERSON], layers, *days)).rows()
 
 
 def _case_stretches(raw: DataFrame, period: Period) -> DataFrame:

@@ -19,6 +19,7 @@ REPORTS = [
     population.daily_stock_and_flow,
     audit.double_counted_days,
     population.facility_surges,
+    population.panel_undercount,
 ]
 
 
@@ -46,6 +47,6 @@ def test_more_rows_give_the_scans_by_person_more_tasks(spark, plans, report):
     assert min(map(int, widths)) > shuffle_partitions(spark)
 
 
-@pytest.mark.parametrize("report", [releases.panel_changes_by_release])
+@pytest.mark.parametrize("report", [releases.panel_changes_by_release, population.panel_undercount])
 def test_the_days_of_a_person_are_overlaid_within_those_tasks(plans, report):
     assert not re.search(rf"hashpartitioning\({c.PERSON}.*_since", plans(report))
