@@ -20,6 +20,7 @@ REPORTS = [
     audit.double_counted_days,
     population.facility_surges,
     population.panel_undercount,
+    audit.stints_missing_from_panel,
 ]
 
 
