@@ -21,6 +21,7 @@ REPORTS = [
     population.facility_surges,
     population.panel_undercount,
     audit.stints_missing_from_panel,
+    population.average_daily_population,
 ]
 
 
