@@ -22,6 +22,7 @@ REPORTS = [
     population.panel_undercount,
     audit.stints_missing_from_panel,
     population.average_daily_population,
+    stays.rebooking_rates,
 ]
 
 
