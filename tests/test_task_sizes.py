@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spanpanel import columns as c
-from spanpanel.queries import audit, population, releases, stays
+from spanpanel.queries import audit, population, quality, releases, stays
 from spanpanel.session import TASK_ROWS, shuffle_partitions
 from spanpanel.sources import checkpoints
 from tests.support.plans import plan_of
@@ -23,13 +23,13 @@ REPORTS = [
     audit.stints_missing_from_panel,
     population.average_daily_population,
     stays.rebooking_rates,
+    quality.facility_list_changes,
 ]
 
 
 @pytest.fixture
-def plans(spark, messy, setting, monkeypatch):
+def plans(spark, messy, sample, setting, monkeypatch):
     """Gives the plans of a report's checkpoints and result, with rows enough for twelve tasks."""
-    setting(TASK_ROWS, load(messy, "raw_stints").num_rows // 12)
     save, found = checkpoints._save, []
 
     def noting_save(df, *settings, **options):
@@ -37,7 +37,10 @@ def plans(spark, messy, setting, monkeypatch):
         return save(df, *settings, **options)
 
     def of(report):
-        found.append(plan_of(report(spark, messy)))
+        # Only the sample tables come with facility workbooks.
+        folder = sample if report is quality.facility_list_changes else messy
+        setting(TASK_ROWS, load(folder, "raw_stints").num_rows // 12)
+        found.append(plan_of(report(spark, folder)))
         return "\n".join(found)
 
     monkeypatch.setattr(checkpoints, "_save", noting_save)
