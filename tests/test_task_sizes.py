@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spanpanel import columns as c
-from spanpanel.queries import audit, panel, population, quality, releases, stays
+from spanpanel.queries import audit, panel, population, quality, releases, stays, transfers
 from spanpanel.session import TASK_ROWS, shuffle_partitions
 from spanpanel.sources import checkpoints
 from tests.support.plans import plan_of
@@ -25,6 +25,7 @@ REPORTS = [
     stays.rebooking_rates,
     quality.facility_list_changes,
     panel.stint_day_ranges,
+    transfers.transfer_flows,
 ]
 
 
