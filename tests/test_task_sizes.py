@@ -26,6 +26,7 @@ REPORTS = [
     quality.facility_list_changes,
     panel.stint_day_ranges,
     transfers.transfer_flows,
+    population.time_held_snapshots,
 ]
 
 
