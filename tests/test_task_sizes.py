@@ -27,6 +27,7 @@ REPORTS = [
     panel.stint_day_ranges,
     transfers.transfer_flows,
     population.time_held_snapshots,
+    stays.length_of_stay,
 ]
 
 
