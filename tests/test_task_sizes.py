@@ -28,6 +28,7 @@ REPORTS = [
     transfers.transfer_flows,
     population.time_held_snapshots,
     stays.length_of_stay,
+    population.hold_room_overstays,
 ]
 
 
