@@ -38,8 +38,9 @@ def correction_differences(spark: SparkSession, folder: str) -> DataFrame:
     """The stints that the corrections add, remove or change."""
     # No correction touches the optional columns or the facility details.
     raw = cleaning_input(spark, folder, *c.REQUIRED_COLUMNS)
-    corrected = clean_histories(raw, corrections=ALL_CORRECTIONS)
-    return audit.correction_differences(clean_histories(raw).rows(), corrected.rows())
+    default, corrected = clean_histories(raw), clean_histories(raw, corrections=ALL_CORRECTIONS)
+    key = (c.STINT_ID, c.PERSON)
+    return audit.correction_differences(default.rows_by(*key), corrected.rows_by(*key))
 
 
 def panel_day_gaps(spark: SparkSession, folder: str) -> DataFrame:

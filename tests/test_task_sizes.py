@@ -29,6 +29,7 @@ REPORTS = [
     population.time_held_snapshots,
     stays.length_of_stay,
     population.hold_room_overstays,
+    audit.correction_differences,
 ]
 
 
@@ -61,3 +62,9 @@ def test_more_rows_give_the_scans_by_person_more_tasks(spark, plans, report):
 @pytest.mark.parametrize("report", [releases.panel_changes_by_release, population.panel_undercount])
 def test_the_days_of_a_person_are_overlaid_within_those_tasks(plans, report):
     assert not re.search(rf"hashpartitioning\({c.PERSON}.*_since", plans(report))
+
+
+def test_more_rows_give_the_comparison_of_clean_tables_more_tasks(spark, plans):
+    plan = plans(audit.correction_differences)
+    widths = re.findall(rf"hashpartitioning\({c.STINT_ID}.*, (\d+)\)", plan)
+    assert len(widths) == 2 and min(map(int, widths)) > shuffle_partitions(spark)
