@@ -110,10 +110,11 @@ def test_planted_coefficients_are_recovered_over_five_thousand_months(spark):
     ]
 
 
-def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+def test_a_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
     monkeypatch.setattr("spanpanel.models.hazard._MAX_STEPS", 1)
+    cells = spark.createDataFrame(pa.table({"one": [1], "person_days": [10], "events": [1]}))
     with pytest.raises(ArithmeticError, match="not converged"):
-        fit_logistic(np.ones((1, 1)), np.array([10]), np.array([1]))
+        fit_logistic(cells, ["one"])
 
 
 def test_effects_are_null_if_a_facility_explains_an_indicator(spark, messy):
