@@ -62,27 +62,25 @@ def daily_stock_and_flow(ranges: Timelines) -> DataFrame:
     )
 
 
-def average_daily_population(ranges: DataFrame) -> DataFrame:
+def average_daily_population(ranges: Timelines) -> DataFrame:
     """Monthly bed days, persons, and mean and peak population by facility, by state and in all."""
     area = ["state", c.FACILITY]
-    ranges = checkpoint(ranges.select(c.PERSON, *area, c.FIRST_DAY, c.LAST_DAY))
+    ranges = ranges.select(c.PERSON, *area, c.FIRST_DAY, c.LAST_DAY).checkpoint()
     level = F.element_at(
         F.lit(["facility", "state", "total"]), F.grouping("state") + F.grouping(c.FACILITY) + 1
     ).alias("area_level")
 
-    def per_area(df: DataFrame, time: str, measure: Column) -> DataFrame:
-        levels = [[time, *area], [time, "state"], [time]]
-        return df.groupingSets(levels, time, *area).agg(level, measure)
-
-    beds = daily_counts(ranges, area, {"beds": (c.FIRST_DAY, c.LAST_DAY)}, c.DAY)
-    beds = per_area(beds.where(F.col("beds") > 0), c.DAY, F.sum("beds").alias("beds"))
-    months = ranges.withColumn("report_month", F.explode(months_touched(c.FIRST_DAY, c.LAST_DAY)))
-    persons = per_area(months, "report_month", F.count_distinct(c.PERSON).alias("persons"))
+    levels = [[c.DAY, *area], [c.DAY, "state"], [c.DAY]]
+    beds = daily_counts(ranges.rows(), area, {"beds": (c.FIRST_DAY, c.LAST_DAY)}, c.DAY)
+    occupied = beds.where(F.col("beds") > 0)
+    beds = occupied.groupingSets(levels, c.DAY, *area).agg(level, F.sum("beds").alias("beds"))
+    key = ["report_month", "area_level", *area]
+    present = ranges.per_group(_monthly_areas).rows()
+    persons = present.groupBy(*key).agg(F.count(c.PERSON).alias("persons"))
 
-    span = ranges.agg(F.array(F.min(c.FIRST_DAY), F.max(c.LAST_DAY))).scalar()
+    span = ranges.rows().agg(F.array(F.min(c.FIRST_DAY), F.max(c.LAST_DAY))).scalar()
     month = F.col("report_month")
     dates = days_in(F.greatest(month, span[0]), F.least(F.last_day(month), span[1]))
-    key = ["report_month", "area_level", *area]
     return (
         beds.withColumn("report_month", month_of(c.DAY))
         .unionByName(persons, allowMissingColumns=True)
@@ -149,6 +147,22 @@ def time_held_snapshots(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_areas(ranges: DataFrame) -> DataFrame:
+    """One row per person, month and area that held them: facility, state or the whole system.
+
+    Grouping sets would hide from Spark that a person's rows already lie in one task.
+    """
+    unset = F.lit(None)
+    areas = F.stack(
+        F.lit(3),
+        *(F.lit("facility"), "state", c.FACILITY),
+        *(F.lit("state"), "state", unset),
+        *(F.lit("total"), unset, unset),
+    ).alias("area_level", "state", c.FACILITY)
+    months = ranges.withColumn("report_month", F.explode(months_touched(c.FIRST_DAY, c.LAST_DAY)))
+    return months.select(c.PERSON, "report_month", areas).distinct()
+
+
 def _persons_per_facility_day(
     ranges: Timelines, ends: dict[str, Column], details: list[str]
 ) -> DataFrame:

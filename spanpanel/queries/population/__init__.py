@@ -24,7 +24,7 @@ def daily_stock_and_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_daily_population(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly bed days and mean population by facility, by state and in total."""
-    return population.average_daily_population(_ranges(spark, folder, "state").rows())
+    return population.average_daily_population(_ranges(spark, folder, "state"))
 
 
 def facility_surges(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,8 @@ def test_more_rows_give_the_comparison_of_clean_tables_more_tasks(spark, plans):
     plan = plans(audit.correction_differences)
     widths = re.findall(rf"hashpartitioning\({c.STINT_ID}.*, (\d+)\)", plan)
     assert len(widths) == 2 and min(map(int, widths)) > shuffle_partitions(spark)
+
+
+def test_persons_per_area_and_month_are_told_apart_within_those_tasks(plans):
+    plan = plans(population.average_daily_population)
+    assert not re.search(rf"hashpartitioning\(.*{c.PERSON}.*ENSURE_REQUIREMENTS", plan)

@@ -1,6 +1,7 @@
 """Scans give the values of a plain loop, whichever route a group takes."""
 
 import re
+from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -107,6 +108,14 @@ def test_summaries(grouped, rows):
     )
 
 
+def test_a_step_per_group_sees_each_group_whole(grouped, rows):
+    expected = Counter((row["key"], row["part"]) for row in rows)
+    for source in (grouped, grouped.checkpoint()):
+        counted = tuples(source.per_group(lambda df: df.groupBy("key", "part").count()).rows())
+        assert len(counted) == len(expected)
+        assert {(key, part): count for key, part, count in counted} == expected
+
+
 def test_recorded_exclusions_are_kept_but_unseen(grouped, rows):
     judged = grouped.recording_exclusions("rule").exclude(F.col("value") > 1, 1)
     judged = judged.scan({"top": m.running(F.max, "value")}, order=["time"])
