@@ -95,23 +95,16 @@ def release_survival(clean: DataFrame) -> DataFrame:
     )
 
 
-def rebooking_rates(clean: DataFrame, horizons: Sequence[int] = (30, 90, 365)) -> DataFrame:
+def rebooking_rates(stints: Timelines, horizons: Sequence[int] = (30, 90, 365)) -> DataFrame:
     """How often a later stay begins within each horizon after a stay's end, by its reason.
 
     A stay is observed only for the horizons that end by the latest book-out.
     """
-    stays, _, last_date = _stays_and_span(clean)
-    # Each stay's start and end go on one line per person, where an end looks ahead to the next
-    # start. An end is never placed before its own start, so only later stays lie ahead of it.
-    # A person has at most one stay id per date, so the line is bounded by the calendar.
-    end_place = F.greatest(c.STAY_START_DATE, c.STAY_END_DATE)
-    marks = F.stack(F.lit(2), c.STAY_START_DATE, F.lit(False), end_place, F.lit(True))
-    ahead = Window.partitionBy(c.PERSON).orderBy(*map(F.desc, ("place", c.STAY_NUMBER, "is_end")))
-    next_start = F.min(F.when(~F.col("is_end"), F.col("place"))).over(ahead)
+    stays = stints.per_group(_stays).checkpoint()
+    _, last_date = _span(stays.rows())
     return (
-        stays.select("*", marks.alias("place", "is_end"))
-        .withColumn("days_away", F.datediff(next_start, c.STAY_END_DATE))
-        .where(F.col("is_end"))
+        stays.per_group(_with_days_away)
+        .rows()
         .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
         .where(F.date_add(c.STAY_END_DATE, "horizon_days") <= last_date)
         .groupBy(_reason(), "horizon_days")
@@ -184,11 +177,35 @@ def _last_stints(clean: DataFrame) -> DataFrame:
 
 def _stays_and_span(clean: DataFrame, *aggregates: Column) -> tuple[DataFrame, Column, Column]:
     """One row per stay with ``aggregates``, and the earliest and latest book-out date of all."""
+    stays = checkpoint(_stays(clean, *aggregates))
+    return stays, *_span(stays)
+
+
+def _stays(clean: DataFrame, *aggregates: Column) -> DataFrame:
     facts = (c.PERSON, c.STAY_ID, c.STAY_NUMBER, c.STAY_START_DATE, c.STAY_END_DATE, c.STAY_REASON)
     bounds = F.min(c.BOOK_OUT_DATE).alias("_earliest"), F.max(c.BOOK_OUT_DATE).alias("_latest")
-    stays = checkpoint(clean.groupBy(*facts).agg(*bounds, *aggregates))
+    return clean.groupBy(*facts).agg(*bounds, *aggregates)
+
+
+def _span(stays: DataFrame) -> tuple[Column, Column]:
     first_date, last_date = stays.agg(F.min("_earliest"), F.max("_latest")).first()
-    return stays, date_literal(first_date), date_literal(last_date)
+    return date_literal(first_date), date_literal(last_date)
+
+
+def _with_days_away(stays: DataFrame) -> DataFrame:
+    """Add ``days_away``, from the end of each stay to the start of the person's next."""
+    # Each stay's start and end go on one line per person, where an end looks ahead to the next
+    # start. An end is never placed before its own start, so only later stays lie ahead of it.
+    # A person has at most one stay id per date, so the line is bounded by the calendar.
+    end_place = F.greatest(c.STAY_START_DATE, c.STAY_END_DATE)
+    marks = F.stack(F.lit(2), c.STAY_START_DATE, F.lit(False), end_place, F.lit(True))
+    ahead = Window.partitionBy(c.PERSON).orderBy(*map(F.desc, ("place", c.STAY_NUMBER, "is_end")))
+    next_start = F.min(F.when(~F.col("is_end"), F.col("place"))).over(ahead)
+    return (
+        stays.select("*", marks.alias("place", "is_end"))
+        .withColumn("days_away", F.datediff(next_start, c.STAY_END_DATE))
+        .where(F.col("is_end"))
+    )
 
 
 def _reason() -> Column:

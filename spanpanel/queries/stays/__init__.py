@@ -30,7 +30,7 @@ def release_survival(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebooking_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often people return to custody within 30, 90 and 365 days."""
-    return stays.rebooking_rates(_clean(spark, folder, c.BOOK_OUT_DATE))
+    return stays.rebooking_rates(clean_columns(spark, folder, *_STAY_FACTS, c.BOOK_OUT_DATE))
 
 
 def outcome_cube(spark: SparkSession, folder: str) -> DataFrame:

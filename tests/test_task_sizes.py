@@ -73,3 +73,8 @@ def test_more_rows_give_the_comparison_of_clean_tables_more_tasks(spark, plans):
 def test_persons_per_area_and_month_are_told_apart_within_those_tasks(plans):
     plan = plans(population.average_daily_population)
     assert not re.search(rf"hashpartitioning\(.*{c.PERSON}.*ENSURE_REQUIREMENTS", plan)
+
+
+def test_the_next_stay_of_a_person_is_found_within_those_tasks(plans):
+    plan = plans(stays.rebooking_rates)
+    assert not re.search(rf"hashpartitioning\(.*{c.PERSON}.*ENSURE_REQUIREMENTS", plan)
